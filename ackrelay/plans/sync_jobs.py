@@ -16,6 +16,7 @@ from ackrelay.operators.updates import (
     final_lock_writes,
     lock_writes,
 )
+from ackrelay.plans import reference_ctes
 from ackrelay.plans.derived import ack_tables
 
 
@@ -99,3 +100,57 @@ def ack_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     duplicates = (t.verdicts.where(~F.col("admitted"))
                   .select("partition", "offset", "arrival_ms", "req_id", F.lit("duplicate").alias("outcome")))
     return bad.unionByName(applied).unionByName(duplicates)
+
+
+# DuckDB restatements of the outputs above, used to check them.
+_BASE = f"WITH RECURSIVE {reference_ctes.VERDICT_CTES},{reference_ctes.CHOSEN_CTE},{reference_ctes.CHANGES_CTE}"
+
+SYNC_LOG_CHANGES_SQL = f"""{_BASE}
+SELECT sync_id, duration, rows_updated FROM changes"""
+
+ACKNOWLEDGED_REQUESTS_SQL = f"""{_BASE}
+SELECT sync_id, 1 AS status, duration FROM changes"""
+
+ACK_SYNC_BACKFILL_SQL = f"""{_BASE}
+SELECT l.sync_id, l.trigger_type, l.trigger_ref, l.machine_id, l.cdt, l.udt,
+       CASE WHEN c.sync_id IS NOT NULL THEN 1 ELSE l.status END AS status,
+       CASE WHEN c.sync_id IS NOT NULL THEN c.duration ELSE l.duration END AS duration
+FROM sync_log l LEFT JOIN changes c USING (sync_id)"""
+
+REQUEST_LOOKUP_SQL = f"""{_BASE}
+SELECT e.req_id, e.kind, e.event_ms, coalesce(c.trigger_type, 0) AS trigger_type,
+       coalesce(c.trigger_ref, 0) AS trigger_ref, coalesce(c.machine_id, 0) AS machine_id,
+       c.cdt, c.udt, c.log_rows
+FROM (SELECT req_id, 'ack' AS kind, arrival_ms AS event_ms FROM admitted
+      UNION ALL SELECT req_id, 'expired', deadline_ms FROM admitted) e
+JOIN chosen c ON c.sync_id = e.req_id"""
+
+UNMATCHED_ACKS_SQL = f"""{_BASE}
+SELECT req_id, "partition", "offset", arrival_ms FROM admitted
+WHERE req_id NOT IN (SELECT sync_id FROM sync_log)"""
+
+MACHINE_LOCK_CHANGES_SQL = f"""{_BASE},{reference_ctes.LOCK_WRITES_CTES}
+SELECT machine_id, is_lock, last_event_ms, writes FROM finals
+WHERE machine_id IN (SELECT machine_id FROM machines)"""
+
+MACHINE_LOCK_STATE_SQL = f"""{_BASE},{reference_ctes.LOCK_WRITES_CTES}
+SELECT m.machine_id, m.serial_no, m.site_code,
+       CASE WHEN f.machine_id IS NOT NULL THEN f.is_lock ELSE m.is_lock END AS is_lock,
+       m.utc_offset, m.zone, m.updated_at
+FROM machines m LEFT JOIN finals f USING (machine_id)"""
+
+REQUEST_DURATIONS_SQL = f"""SELECT sync_id, cdt, udt,
+  CASE WHEN cdt IS NOT NULL AND udt IS NOT NULL THEN {reference_ctes.DURATION_S_SQL} END AS duration_s,
+  {reference_ctes.DURATION_TEXT_SQL} AS duration
+FROM sync_log"""
+
+ACK_OUTCOMES_SQL = f"""{_BASE}
+SELECT "partition", "offset", arrival_ms, NULL AS req_id, status AS outcome FROM decoded WHERE status <> 'ok'
+UNION ALL
+SELECT v."partition", v."offset", v.arrival_ms, v.req_id,
+  CASE WHEN NOT v.admitted THEN 'duplicate'
+       WHEN c.sync_id IS NULL THEN 'unmatched'
+       WHEN c.cdt IS NULL OR c.udt IS NULL THEN 'missing_time'
+       WHEN coalesce(c.trigger_type, 0) = 4 THEN 'applied_lock'
+       ELSE 'applied' END
+FROM verdicts v LEFT JOIN chosen c ON c.sync_id = v.req_id"""
