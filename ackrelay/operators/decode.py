@@ -23,7 +23,7 @@ def _keep_where(decoded: DataFrame, condition, columns: list) -> DataFrame:
     return decoded.select(F.inline(F.when(condition, F.array(F.struct(*columns)))))
 
 
-def decode_acks(records: DataFrame) -> DataFrame:
+def decode_acks(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Decode every raw record, repeats kept.
 
     Output: req_id, structure_id, source_id, license_id, expiry_date, key,
@@ -31,13 +31,17 @@ def decode_acks(records: DataFrame) -> DataFrame:
     object without a usable req_id/reqId member) or 'malformed' (null, empty or
     invalid JSON, not an object, or a field holding an object or array). The
     payload fields are null unless status is 'ok'. key is the record key as UTF-8
-    when present, else the payload's ``key`` member.
+    when present, else the payload's ``key`` member. Columns named in ``keep`` are
+    passed through from the record after these.
     """
     ok = F.col("_d.status") == OK
-    return _decoded(records, "key", "partition", "offset", "arrival_ms").select(
+    passed = [F.col(name).alias(f"_keep_{name}") for name in keep]
+    return _decoded(records.select("*", *passed), "key", "partition", "offset", "arrival_ms",
+                    *[f"_keep_{name}" for name in keep]).select(
         *[F.when(ok, F.col(f"_d.{name}")).alias(name) for name in DUAL_SPELLED_FIELDS],
         F.coalesce(F.col("key").cast("string"), F.col("_d.payload_key")).alias("key"),
         "partition", "offset", "arrival_ms", F.col("_d.status").alias("status"),
+        *[F.col(f"_keep_{name}").alias(name) for name in keep],
     )
 
 

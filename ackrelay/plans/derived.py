@@ -20,6 +20,7 @@ from ackrelay.operators.decode import decode_acks
 from ackrelay.operators.dedup import label_acks, label_instants
 from ackrelay.operators.lookup import chosen_log_rows, lookup_requests
 from ackrelay.operators.updates import KIND_ACK, KIND_DUPLICATE, KIND_EXPIRED
+from ackrelay.schemas import DECODED_ACK_COLUMNS
 from ackrelay.session import checkpoint_dir
 from ackrelay.settings import AckSettings
 from ackrelay.sources import read_ack_records, read_machines, read_sync_log
@@ -58,10 +59,18 @@ class AckTables:
         return read_machines(self.spark, self.data_dir)
 
     # Derived -----------------------------------------------------------------
+    @property
+    def decoded_records(self) -> DataFrame:
+        """decode_acks of every record (repeats kept), parsed once, plus the record's
+        topic, record_ts and raw key (record_key, UTF-8 text)."""
+        return self._memo("decoded", lambda: decode_acks(
+            self.records.withColumn("record_key", F.col("key").cast("string")),
+            keep=("topic", "record_ts", "record_key")))
+
     @property
     def decoded(self) -> DataFrame:
-        """decode_acks of every record (repeats kept), parsed once."""
-        return self._memo("decoded", lambda: decode_acks(self.records))
+        """decode_acks of every record (repeats kept)."""
+        return self.decoded_records.select(*DECODED_ACK_COLUMNS)
 
     @property
     def valid(self) -> DataFrame:
