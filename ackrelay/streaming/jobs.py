@@ -8,6 +8,7 @@ all change sets, which keeps each micro-batch's write proportional to the batch.
 
 from __future__ import annotations
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +24,13 @@ from ackrelay.operators.updates import (
     lock_writes,
 )
 from ackrelay.settings import AckSettings
+from ackrelay.streaming import dedup_state
 from ackrelay.streaming.dedup_state import EVENT_SCHEMA, AckDedupProcessor
 
+# The processor runs in Python workers; shipping its module by value means the
+# executors need only PySpark and pandas, not this package installed.
+cloudpickle.register_pickle_by_value(dedup_state)
+
 TICK_TOPIC = "__clock__"
 DEFAULT_DELAY = "1 hour"
 
@@ -66,10 +72,6 @@ def run_available(query_builder, checkpoint: str) -> None:
     """Run a query over everything available now and wait for it to finish."""
     query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
-    import os
-    if os.environ.get("ACKRELAY_DEBUG"):
-        for p in query.recentProgress:
-            print("PROGRESS", p.batchId, p.numInputRows, p.eventTime)
     if query.exception() is not None:
         raise query.exception()
 
