@@ -33,18 +33,24 @@ from ackrelay.streaming.jobs import (
 _CLOCK_SLACK_MS = 24 * 3_600_000
 
 
-def _replay(spark: SparkSession, data_dir: str, work: str, build_and_run, settings: AckSettings) -> None:
-    """Run ``build_and_run(stream, checkpoint)`` over the table, then again with an end clock record."""
+def _replay(spark: SparkSession, data_dir: str, work: str, build_and_run, settings: AckSettings,
+            records_path: str | None = None, max_files_per_trigger: int | None = None) -> None:
+    """Run ``build_and_run(stream, checkpoint)`` over the records, then again with an end clock record.
+
+    ``records_path`` (a Parquet file or folder with the ack_records columns) replaces
+    the data folder's ack table; ``max_files_per_trigger`` cuts it into micro-batches.
+    """
     configure_state_store(spark)
+    source = records_path or table_path(data_dir, "ack_records")
     ticks = f"{work}/clock"
     spark.createDataFrame([], ACK_RECORD_SCHEMA).write.mode("overwrite").parquet(ticks)
 
     def stream() -> DataFrame:
-        records = read_ack_stream_files(spark, table_path(data_dir, "ack_records"))
+        records = read_ack_stream_files(spark, source, max_files_per_trigger)
         return records.unionByName(read_ack_stream_files(spark, ticks, max_files_per_trigger=1))
 
     build_and_run(stream(), f"{work}/checkpoint")
-    last = read_ack_records(spark, data_dir).agg(F.max("arrival_ms")).first()[0] or 0
+    last = spark.read.schema(ACK_RECORD_SCHEMA).parquet(source).agg(F.max("arrival_ms")).first()[0] or 0
     # A batch runs with the watermark of the batches before it, so the second clock
     # record (its own file, its own batch) is the one that lets the first take effect.
     for step in (1, 2):
@@ -55,7 +61,8 @@ def _replay(spark: SparkSession, data_dir: str, work: str, build_and_run, settin
     build_and_run(stream(), f"{work}/checkpoint")
 
 
-def ack_events_stream(spark: SparkSession, data_dir: str, settings: AckSettings | None = None) -> DataFrame:
+def ack_events_stream(spark: SparkSession, data_dir: str, settings: AckSettings | None = None,
+                      records_path: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming deduplication: acks, duplicates and expiries as the clock advances."""
     settings = settings or AckSettings()
     work = scratch_path(spark, "ack-events-stream")
@@ -65,11 +72,12 @@ def ack_events_stream(spark: SparkSession, data_dir: str, settings: AckSettings
         run_available(events.writeStream.foreachBatch(
             lambda batch, batch_id: _write_partition(batch, f"{work}/events", batch_id)), checkpoint)
 
-    _replay(spark, data_dir, work, run, settings)
+    _replay(spark, data_dir, work, run, settings, records_path, max_files_per_trigger)
     return spark.read.parquet(f"{work}/events").select("req_id", "kind", "event_ms", "partition", "offset")
 
 
-def ack_sync_stream(spark: SparkSession, data_dir: str, settings: AckSettings | None = None) -> DataFrame:
+def ack_sync_stream(spark: SparkSession, data_dir: str, settings: AckSettings | None = None,
+                    records_path: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """The continuous ack job: the sync log as left after the whole stream is processed."""
     settings = (settings or AckSettings()).validate()
     work = scratch_path(spark, "ack-sync-stream")
@@ -78,11 +86,12 @@ def ack_sync_stream(spark: SparkSession, data_dir: str, settings: AckSettings |
     def run(stream: DataFrame, checkpoint: str) -> None:
         run_available(dedup_events(stream, settings).writeStream.foreachBatch(writer), checkpoint)
 
-    _replay(spark, data_dir, work, run, settings)
+    _replay(spark, data_dir, work, run, settings, records_path, max_files_per_trigger)
     return final_sync_log(spark, read_sync_log(spark, data_dir), f"{work}/sinks")
 
 
-def ack_sync_stream_machines(spark: SparkSession, data_dir: str, settings: AckSettings | None = None) -> DataFrame:
+def ack_sync_stream_machines(spark: SparkSession, data_dir: str, settings: AckSettings | None = None,
+                             records_path: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """The machine table as the continuous ack job leaves it."""
     settings = (settings or AckSettings()).validate()
     work = scratch_path(spark, "ack-sync-stream")
@@ -91,11 +100,12 @@ def ack_sync_stream_machines(spark: SparkSession, data_dir: str, settings: AckSe
     def run(stream: DataFrame, checkpoint: str) -> None:
         run_available(dedup_events(stream, settings).writeStream.foreachBatch(writer), checkpoint)
 
-    _replay(spark, data_dir, work, run, settings)
+    _replay(spark, data_dir, work, run, settings, records_path, max_files_per_trigger)
     return final_machines(spark, read_machines(spark, data_dir), f"{work}/sinks")
 
 
-def outcome_counts_stream(spark: SparkSession, data_dir: str, settings: AckSettings | None = None) -> DataFrame:
+def outcome_counts_stream(spark: SparkSession, data_dir: str, settings: AckSettings | None = None,
+                          records_path: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Running totals of record outcomes, kept per batch and summed on read."""
     settings = settings or AckSettings()
     work = scratch_path(spark, "outcome-counts-stream")
@@ -124,13 +134,14 @@ def outcome_counts_stream(spark: SparkSession, data_dir: str, settings: AckSetti
         run_available(dedup_events(stream, settings).writeStream.foreachBatch(count_batch), checkpoint)
         run_available(stream.writeStream.foreachBatch(count_bad), checkpoint + "-bad")
 
-    _replay(spark, data_dir, work, run, settings)
+    _replay(spark, data_dir, work, run, settings, records_path, max_files_per_trigger)
     totals = (spark.read.parquet(f"{work}/valid_counts").unionByName(spark.read.parquet(f"{work}/bad_counts"))
               .groupBy("outcome").agg(F.sum("records").cast("long").alias("records")))
     return totals.where(F.col("records") > 0)
 
 
-def request_ack_state_upsert(spark: SparkSession, data_dir: str, settings: AckSettings | None = None) -> DataFrame:
+def request_ack_state_upsert(spark: SparkSession, data_dir: str, settings: AckSettings | None = None,
+                             records_path: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-request ack state kept current by merging each micro-batch's events into a table."""
     settings = settings or AckSettings()
     work = scratch_path(spark, "request-ack-state")
@@ -146,29 +157,43 @@ def request_ack_state_upsert(spark: SparkSession, data_dir: str, settings: AckSe
     def run(stream: DataFrame, checkpoint: str) -> None:
         run_available(dedup_events(stream, settings).writeStream.foreachBatch(merge), checkpoint)
 
-    _replay(spark, data_dir, work, run, settings)
+    _replay(spark, data_dir, work, run, settings, records_path, max_files_per_trigger)
     return (spark.read.parquet(f"{work}/deltas").groupBy("req_id").agg(
         F.sum("acks").cast("long").alias("acks"), F.sum("admitted").cast("long").alias("admitted"),
         F.min("first_arrival_ms").alias("first_arrival_ms"), F.max("last_arrival_ms").alias("last_arrival_ms"),
         F.max("last_admitted_ms").alias("last_admitted_ms")))
 
 
-def ack_raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the topic in a raw table holding each (topic, partition, offset) once."""
+def ack_raw_ingest(spark: SparkSession, data_dir: str, records_path: str | None = None,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """Land the topic in a raw table holding each (topic, partition, offset) once.
+
+    Each micro-batch is reduced to one row per record before it is written under its
+    batch id, so a replayed batch overwrites its own output; the table is read by
+    combining those rows, which keeps the earliest delivery and sums the deliveries.
+    """
     work = scratch_path(spark, "ack-raw-ingest")
     configure_state_store(spark)
 
+    fields = ("key", "value", "record_ts", "timestamp_type")
+
     def land(batch: DataFrame, batch_id: int) -> None:
+        # Each field keeps its earliest non-null value: a redelivery that carries the
+        # key fills in a delivery that lost it. The (arrival, value) pair is kept so
+        # batches combine with the same min.
         per_record = batch.groupBy("topic", "partition", "offset").agg(
-            F.min_by(F.struct("key", "value", "record_ts", "timestamp_type"), "arrival_ms").alias("_r"),
+            *[F.min(F.when(F.col(f).isNotNull(), F.struct(F.col("arrival_ms").alias("t"), F.col(f).alias("v"))))
+              .alias(f"_{f}") for f in fields],
             F.min("arrival_ms").alias("first_arrival_ms"), F.count(F.lit(1)).alias("deliveries"))
         _write_partition(per_record, f"{work}/raw", batch_id)
 
-    stream = read_ack_stream_files(spark, table_path(data_dir, "ack_records"))
+    stream = read_ack_stream_files(spark, records_path or table_path(data_dir, "ack_records"),
+                                   max_files_per_trigger)
     run_available(stream.writeStream.foreachBatch(land), f"{work}/checkpoint")
     landed = spark.read.parquet(f"{work}/raw")
     return landed.groupBy("topic", "partition", "offset").agg(
-        F.min_by("_r", "first_arrival_ms").alias("_r"), F.min("first_arrival_ms").alias("first_arrival_ms"),
+        *[F.min(f"_{f}").alias(f"_{f}") for f in fields],
+        F.min("first_arrival_ms").alias("first_arrival_ms"),
         F.sum("deliveries").cast("long").alias("deliveries")).select(
-        "topic", "partition", "offset", "_r.key", "_r.value", "_r.record_ts", "_r.timestamp_type",
+        "topic", "partition", "offset", *[F.col(f"_{f}.v").alias(f) for f in fields],
         "first_arrival_ms", "deliveries")

@@ -52,11 +52,14 @@ def dedup_events(records: DataFrame, settings: AckSettings) -> DataFrame:
 
     Clock records (topic ``__clock__``) only advance the watermark.
     """
-    # The condition names the event-time column, so Catalyst keeps it above the
-    # watermark: clock records advance the watermark before they are dropped.
+    # Catalyst pushes a filter (or any conjunct of it) below the watermark unless it
+    # names the event-time column, and a clock record dropped below the watermark
+    # never advances it. So each filter is one comparison that names arrival_ts;
+    # this also keeps the payload parse from running twice.
     clock_record = (F.col("topic") == TICK_TOPIC) & F.col("arrival_ts").isNotNull()
     clocked = with_clock(records).where(~clock_record)
-    valid = (decode_acks(clocked, keep=("arrival_ts",)).where(F.col("status") == OK)
+    usable = F.col("status") == F.when(F.col("arrival_ts").isNotNull(), F.lit(OK))
+    valid = (decode_acks(clocked, keep=("arrival_ts",)).where(usable)
              .select("req_id", "partition", "offset", "arrival_ms", "arrival_ts"))
     return valid.groupBy("req_id").transformWithStateInPandas(
         statefulProcessor=AckDedupProcessor(settings.ttl_ms), outputStructType=EVENT_SCHEMA,
