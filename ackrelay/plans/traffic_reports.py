@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ackrelay.functions.durations import epoch_ms
 from ackrelay.functions.payload import MALFORMED, MISSING_ID, OK
+from ackrelay.plans import reference_ctes
 from ackrelay.plans.derived import ack_tables
 from ackrelay.plans.sync_jobs import ack_outcomes
 
@@ -183,3 +184,108 @@ def sink_write_load_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.when(F.col("kind") == "expired", 1)).alias("replays"),
         F.count(F.when(log_update, 1)).alias("log_updates"),
         F.count(F.when(log_update & F.col("_lock"), 1)).alias("lock_updates"))
+
+
+# DuckDB restatements of the reports above, used to check them.
+_VERDICTS = f"WITH RECURSIVE {reference_ctes.VERDICT_CTES}"
+_OUTCOMES = f"""WITH RECURSIVE {reference_ctes.VERDICT_CTES},{reference_ctes.CHOSEN_CTE},
+outcomes AS (
+  SELECT "partition", "offset", arrival_ms, NULL::VARCHAR AS req_id, status AS outcome FROM decoded WHERE status <> 'ok'
+  UNION ALL
+  SELECT v."partition", v."offset", v.arrival_ms, v.req_id,
+    CASE WHEN NOT v.admitted THEN 'duplicate'
+         WHEN c.sync_id IS NULL THEN 'unmatched'
+         WHEN c.cdt IS NULL OR c.udt IS NULL THEN 'missing_time'
+         WHEN coalesce(c.trigger_type, 0) = 4 THEN 'applied_lock'
+         ELSE 'applied' END
+  FROM verdicts v LEFT JOIN chosen c ON c.sync_id = v.req_id)"""
+
+REQUEST_ACK_SUMMARY_SQL = f"""{_VERDICTS}
+SELECT req_id, count(*) AS acks, count(*) FILTER (WHERE admitted) AS admitted,
+       count(*) FILTER (WHERE NOT admitted) AS duplicates, min(arrival_ms) AS first_arrival_ms,
+       max(arrival_ms) AS last_arrival_ms, max(arrival_ms) FILTER (WHERE admitted) AS last_admitted_ms,
+       req_id IN (SELECT sync_id FROM sync_log) AS matched
+FROM verdicts GROUP BY req_id"""
+
+ACKS_PER_REQUEST_HISTOGRAM_SQL = f"""{_VERDICTS}
+SELECT acks, count(*) AS requests FROM (SELECT req_id, count(*) AS acks FROM valid GROUP BY req_id) GROUP BY acks"""
+
+HOT_REQUEST_IDS_SQL = f"""{_VERDICTS}
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY count(*) DESC, req_id) AS rank, req_id, count(*) AS acks,
+         count(*) FILTER (WHERE admitted) AS admitted
+  FROM verdicts GROUP BY req_id) WHERE rank <= {HOT_REQUEST_LIMIT}"""
+
+PARTITION_OFFSET_SUMMARY_SQL = """
+SELECT topic, "partition", sum(n) AS rows, count(*) AS offsets, min("offset") AS min_offset,
+       max("offset") AS max_offset, max("offset") - min("offset") + 1 - count(*) AS missing_offsets,
+       count(*) FILTER (WHERE n > 1) AS repeated_offsets, min(f) AS first_arrival_ms, max(l) AS last_arrival_ms
+FROM (SELECT topic, "partition", "offset", count(*) AS n, min(arrival_ms) AS f, max(arrival_ms) AS l
+      FROM ack_records GROUP BY ALL)
+GROUP BY topic, "partition\""""
+
+REDELIVERED_RECORDS_SQL = """
+SELECT topic, "partition", "offset", count(*) AS deliveries, count(DISTINCT arrival_ms) AS distinct_arrivals,
+       min(arrival_ms) AS first_arrival_ms, max(arrival_ms) AS last_arrival_ms
+FROM ack_records GROUP BY ALL HAVING count(*) > 1"""
+
+# Copies of a record (equal topic, partition, offset and arrival) decode alike, so each
+# raw row takes the verdict of its position.
+_RECORD_STATUS = f"""WITH {reference_ctes.DECODED_CTES},
+record_status AS (
+  SELECT DISTINCT ON ("partition", "offset", arrival_ms) "partition", "offset", arrival_ms, status, req_id
+  FROM decoded),
+records AS (SELECT r.*, s.status, s.req_id FROM ack_records r JOIN record_status s USING ("partition", "offset", arrival_ms))"""
+
+DEVICE_ACK_COUNTS_SQL = f"""{_RECORD_STATUS}
+SELECT decode(key) AS device, count(*) AS records, count(*) FILTER (WHERE status = 'ok') AS valid,
+       count(DISTINCT req_id) FILTER (WHERE status = 'ok') AS requests,
+       min(arrival_ms) AS first_arrival_ms, max(arrival_ms) AS last_arrival_ms
+FROM records GROUP BY 1"""
+
+LATE_DEVICE_ACKS_SQL = f"""{_RECORD_STATUS}
+SELECT topic, "partition", "offset", min(record_ts) AS record_ts, min(arrival_ms) AS first_arrival_ms,
+       min(arrival_ms) - min(epoch_us(record_ts) // 1000) AS lag_ms,
+       max(CASE WHEN status = 'ok' THEN req_id END) AS req_id
+FROM records GROUP BY topic, "partition", "offset"
+HAVING min(arrival_ms) - min(epoch_us(record_ts) // 1000) > {LATE_AFTER_MS}"""
+
+LICENSE_ACK_COUNTS_SQL = f"""WITH {reference_ctes.DECODED_CTES}
+SELECT license_id, count(*) AS acks, count(DISTINCT req_id) AS requests,
+       count(DISTINCT structure_id) AS structures, count(DISTINCT source_id) AS sources,
+       min(arrival_ms) AS first_arrival_ms, max(arrival_ms) AS last_arrival_ms
+FROM decoded WHERE status = 'ok' GROUP BY license_id"""
+
+ACK_ID_VARIANTS_SQL = f"""{_VERDICTS}
+SELECT v.req_id, min(s.sync_id) AS matched_sync_id, any_value(v.acks) AS acks
+FROM (SELECT req_id, count(*) AS acks FROM valid
+      WHERE req_id NOT IN (SELECT sync_id FROM sync_log) GROUP BY req_id) v
+JOIN sync_log s
+  ON lower(regexp_replace(s.sync_id, '^\\s+|\\s+$', '', 'g')) = lower(regexp_replace(v.req_id, '^\\s+|\\s+$', '', 'g'))
+GROUP BY v.req_id"""
+
+OUTCOME_COUNTS_HOURLY_SQL = f"""{_OUTCOMES}
+SELECT date_trunc('hour', make_timestamp(arrival_ms * 1000)) AS hour_start, outcome, count(*) AS records
+FROM outcomes GROUP BY ALL"""
+
+DAILY_ACK_REPORT_SQL = f"""{_OUTCOMES}
+SELECT make_timestamp(arrival_ms * 1000)::DATE AS day, count(*) AS records,
+       count(*) FILTER (WHERE outcome = 'malformed') AS malformed,
+       count(*) FILTER (WHERE outcome = 'missing_id') AS missing_id,
+       count(*) FILTER (WHERE outcome = 'duplicate') AS duplicates,
+       count(*) FILTER (WHERE outcome = 'unmatched') AS unmatched,
+       count(*) FILTER (WHERE outcome = 'missing_time') AS missing_time,
+       count(*) FILTER (WHERE outcome IN ('applied', 'applied_lock')) AS applied,
+       count(*) FILTER (WHERE outcome = 'applied_lock') AS locks,
+       count(DISTINCT req_id) FILTER (WHERE outcome NOT IN ('malformed', 'missing_id')) AS requests
+FROM outcomes GROUP BY 1"""
+
+SINK_WRITE_LOAD_HOURLY_SQL = f"""{_VERDICTS},{reference_ctes.CHOSEN_CTE},
+events AS (SELECT req_id, 'ack' AS kind, arrival_ms AS event_ms FROM admitted
+           UNION ALL SELECT req_id, 'expired', deadline_ms FROM admitted)
+SELECT date_trunc('hour', make_timestamp(e.event_ms * 1000)) AS hour_start, count(*) AS lookups,
+       count(*) FILTER (WHERE e.kind = 'expired') AS replays,
+       count(*) FILTER (WHERE c.cdt IS NOT NULL AND c.udt IS NOT NULL) AS log_updates,
+       count(*) FILTER (WHERE c.cdt IS NOT NULL AND c.udt IS NOT NULL AND coalesce(c.trigger_type, 0) = 4)
+         AS lock_updates
+FROM events e LEFT JOIN chosen c ON c.sync_id = e.req_id GROUP BY 1"""
