@@ -13,6 +13,7 @@ from ackrelay.operators.updates import (
     final_lock_writes,
     lock_writes,
 )
+from ackrelay.plans import reference_ctes
 from ackrelay.plans.derived import ack_tables
 
 # 2026-03-05 12:00:00 UTC, the default instant of the lock snapshot.
@@ -247,3 +248,130 @@ def site_lock_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.when(F.col("before") == 1, 1)).alias("locked_before"),
         F.count(F.when(F.col("after") == 1, 1)).alias("locked_after"),
         F.count(F.when(~F.col("before").eqNullSafe(F.col("after")), 1)).alias("changed"))
+
+
+# DuckDB restatements of the reports above, used to check them.
+_BASE = f"WITH RECURSIVE {reference_ctes.VERDICT_CTES},{reference_ctes.CHOSEN_CTE},{reference_ctes.CHANGES_CTE}"
+_HISTORY = f"""{_BASE},{reference_ctes.LOCK_WRITES_CTES},
+original AS (SELECT DISTINCT machine_id, is_lock FROM machines),
+history AS (
+  SELECT w.machine_id, row_number() OVER (PARTITION BY w.machine_id ORDER BY w.event_ms, w.rank, w.req_id) AS seq,
+         w.event_ms, w.kind, w.req_id, w.is_lock, o.machine_id IS NOT NULL AS machine_known, o.is_lock AS orig
+  FROM writes w LEFT JOIN original o USING (machine_id)),
+history_prev AS (
+  SELECT *, CASE WHEN seq = 1 THEN orig
+                 ELSE lag(is_lock) OVER (PARTITION BY machine_id ORDER BY seq) END AS previous_is_lock
+  FROM history)"""
+
+DURATION_STATS_BY_TYPE_SQL = f"""{_BASE}
+SELECT trigger_type, count(*) AS requests, min(duration_s) AS min_s, max(duration_s) AS max_s,
+       avg(duration_s) AS avg_s
+FROM changes GROUP BY trigger_type"""
+
+LONG_RUNNING_REQUESTS_SQL = f"""{_BASE}
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY duration_s DESC, sync_id) AS rank, sync_id, duration_s, duration,
+         machine_id, trigger_type FROM changes) WHERE rank <= {LONG_RUNNING_LIMIT}"""
+
+INVERTED_REQUEST_TIMES_SQL = """
+SELECT sync_id, cdt, udt, epoch_us(cdt) // 1000 - epoch_us(udt) // 1000 AS gap_ms
+FROM sync_log WHERE udt < cdt"""
+
+FIRST_ACK_LATENCY_SQL = f"""{_BASE}
+SELECT c.sync_id, c.cdt, f.first_ack_ms, f.first_ack_ms - epoch_us(c.cdt) // 1000 AS latency_ms
+FROM changes c JOIN (SELECT req_id, min(arrival_ms) AS first_ack_ms FROM valid GROUP BY req_id) f
+  ON f.req_id = c.sync_id"""
+
+SYNC_LOG_LOOKUP_ROWS_SQL = f"""{_BASE}
+SELECT sync_id, trigger_type, trigger_ref, machine_id, cdt, udt FROM sync_log
+WHERE sync_id IN (SELECT req_id FROM valid)"""
+
+SYNC_LOG_REPEATED_IDS_SQL = """
+SELECT sync_id, count(*) AS log_rows,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM sync_log d WHERE d.sync_id = s.sync_id)) AS distinct_rows,
+       count(DISTINCT machine_id) AS machines
+FROM sync_log s GROUP BY sync_id HAVING count(*) > 1"""
+
+PENDING_REQUESTS_SQL = f"""{_BASE}
+SELECT c.sync_id,
+       CASE WHEN c.sync_id IN (SELECT req_id FROM valid) THEN 'missing_time' ELSE 'no_ack' END AS reason,
+       c.log_rows, c.status, c.cdt
+FROM chosen c WHERE c.sync_id NOT IN (SELECT sync_id FROM changes)"""
+
+MACHINE_REQUEST_BACKLOG_SQL = f"""{_BASE},
+pending AS (
+  SELECT c.machine_id, c.sync_id IN (SELECT req_id FROM valid) AS has_ack
+  FROM chosen c WHERE c.sync_id NOT IN (SELECT sync_id FROM changes))
+SELECT machine_id, count(*) AS pending, count(*) FILTER (WHERE NOT has_ack) AS no_ack,
+       count(*) FILTER (WHERE has_ack) AS missing_time
+FROM pending GROUP BY machine_id"""
+
+MACHINE_ACK_ACTIVITY_SQL = f"""{_BASE}
+SELECT coalesce(machine_id, 0) AS machine_id, count(*) AS requests,
+       count(*) FILTER (WHERE coalesce(trigger_type, 0) = 4) AS lock_requests,
+       coalesce(machine_id, 0) IN (SELECT machine_id FROM machines) AS machine_known
+FROM changes GROUP BY 1"""
+
+LOCK_REQUESTS_SQL = f"""{_BASE}
+SELECT c.sync_id, coalesce(c.machine_id, 0) AS machine_id, coalesce(c.trigger_ref, 0) AS is_lock,
+       coalesce(c.machine_id, 0) IN (SELECT machine_id FROM machines) AS machine_known,
+       (SELECT max(a.deadline_ms) FROM admitted a WHERE a.req_id = c.sync_id) AS last_event_ms
+FROM changes c WHERE coalesce(c.trigger_type, 0) = 4"""
+
+LOCK_WRITE_HISTORY_SQL = f"""{_HISTORY}
+SELECT machine_id, seq, event_ms, kind, req_id, is_lock, previous_is_lock, machine_known FROM history_prev"""
+
+LOCK_REQUEST_CONFLICTS_SQL = f"""{_HISTORY},
+requests AS (
+  SELECT coalesce(machine_id, 0) AS machine_id, coalesce(trigger_ref, 0) AS is_lock FROM changes
+  WHERE coalesce(trigger_type, 0) = 4)
+SELECT r.machine_id, count(*) AS requests, count(DISTINCT r.is_lock) AS distinct_values,
+       (SELECT arg_max(h.is_lock, h.seq) FROM history h WHERE h.machine_id = r.machine_id) AS final_is_lock,
+       r.machine_id IN (SELECT machine_id FROM machines) AS machine_known
+FROM requests r GROUP BY r.machine_id HAVING count(DISTINCT r.is_lock) >= 2"""
+
+MACHINE_LOCK_INTERVALS_SQL = f"""{_HISTORY},
+changes_only AS (
+  SELECT machine_id, event_ms, is_lock,
+         row_number() OVER (PARTITION BY machine_id ORDER BY seq) + 1 AS segment
+  FROM history_prev WHERE machine_known AND is_lock IS DISTINCT FROM previous_is_lock),
+segments AS (
+  SELECT o.machine_id, 1 AS segment, NULL::BIGINT AS valid_from_ms, o.is_lock
+  FROM original o WHERE o.machine_id IN (SELECT machine_id FROM history)
+  UNION ALL
+  SELECT machine_id, segment, event_ms, is_lock FROM changes_only)
+SELECT machine_id, segment, valid_from_ms,
+       lead(valid_from_ms) OVER (PARTITION BY machine_id ORDER BY segment) AS valid_to_ms, is_lock
+FROM segments"""
+
+MACHINE_LOCK_AS_OF_SQL = f"""{_HISTORY}
+SELECT o.machine_id,
+       CASE WHEN count(h.seq) > 0 THEN arg_max(h.is_lock, h.seq) ELSE any_value(o.is_lock) END AS is_lock,
+       count(h.seq) AS writes
+FROM original o LEFT JOIN history h ON h.machine_id = o.machine_id AND h.event_ms <= {DEFAULT_AS_OF_MS}
+GROUP BY o.machine_id"""
+
+LOCK_REPLAY_REVERSIONS_SQL = f"""{_HISTORY}
+SELECT h.machine_id, h.event_ms, h.req_id, h.is_lock, p.req_id AS overwritten_req_id,
+       p.is_lock AS overwritten_is_lock
+FROM history h JOIN history p ON p.machine_id = h.machine_id AND p.seq = h.seq - 1
+WHERE h.kind = 'expired' AND h.machine_known AND h.seq > 1
+  AND p.req_id <> h.req_id AND h.is_lock IS DISTINCT FROM p.is_lock"""
+
+_BEFORE_AFTER = f"""{_BASE},{reference_ctes.LOCK_WRITES_CTES},
+original AS (SELECT DISTINCT machine_id, is_lock, site_code FROM machines),
+both_states AS (
+  SELECT o.machine_id, o.site_code, o.is_lock AS before,
+         CASE WHEN f.machine_id IS NOT NULL THEN f.is_lock ELSE o.is_lock END AS after
+  FROM original o LEFT JOIN finals f USING (machine_id))"""
+
+LOCK_STATE_SUMMARY_SQL = f"""{_BEFORE_AFTER}
+SELECT is_lock, sum(b) AS machines_before, sum(a) AS machines_after FROM (
+  SELECT before AS is_lock, 1 AS b, 0 AS a FROM both_states
+  UNION ALL SELECT after, 0, 1 FROM both_states) GROUP BY is_lock"""
+
+SITE_LOCK_SUMMARY_SQL = f"""{_BEFORE_AFTER}
+SELECT site_code, count(*) AS machines, count(*) FILTER (WHERE before = 1) AS locked_before,
+       count(*) FILTER (WHERE after = 1) AS locked_after,
+       count(*) FILTER (WHERE before IS DISTINCT FROM after) AS changed
+FROM both_states GROUP BY site_code"""

@@ -23,6 +23,23 @@ CASES = {
     "daily_ack_report": (traffic_reports.daily_ack_report, traffic_reports.DAILY_ACK_REPORT_SQL),
     "sink_write_load_hourly": (traffic_reports.sink_write_load_hourly,
                                traffic_reports.SINK_WRITE_LOAD_HOURLY_SQL),
+    "duration_stats_by_type": (request_reports.duration_stats_by_type, request_reports.DURATION_STATS_BY_TYPE_SQL),
+    "long_running_requests": (request_reports.long_running_requests, request_reports.LONG_RUNNING_REQUESTS_SQL),
+    "inverted_request_times": (request_reports.inverted_request_times, request_reports.INVERTED_REQUEST_TIMES_SQL),
+    "first_ack_latency": (request_reports.first_ack_latency, request_reports.FIRST_ACK_LATENCY_SQL),
+    "sync_log_lookup_rows": (request_reports.sync_log_lookup_rows, request_reports.SYNC_LOG_LOOKUP_ROWS_SQL),
+    "sync_log_repeated_ids": (request_reports.sync_log_repeated_ids, request_reports.SYNC_LOG_REPEATED_IDS_SQL),
+    "pending_requests": (request_reports.pending_requests, request_reports.PENDING_REQUESTS_SQL),
+    "machine_request_backlog": (request_reports.machine_request_backlog, request_reports.MACHINE_REQUEST_BACKLOG_SQL),
+    "machine_ack_activity": (request_reports.machine_ack_activity, request_reports.MACHINE_ACK_ACTIVITY_SQL),
+    "lock_requests": (request_reports.lock_requests, request_reports.LOCK_REQUESTS_SQL),
+    "lock_write_history": (request_reports.lock_write_history, request_reports.LOCK_WRITE_HISTORY_SQL),
+    "lock_request_conflicts": (request_reports.lock_request_conflicts, request_reports.LOCK_REQUEST_CONFLICTS_SQL),
+    "machine_lock_intervals": (request_reports.machine_lock_intervals, request_reports.MACHINE_LOCK_INTERVALS_SQL),
+    "machine_lock_as_of": (request_reports.machine_lock_as_of, request_reports.MACHINE_LOCK_AS_OF_SQL),
+    "lock_replay_reversions": (request_reports.lock_replay_reversions, request_reports.LOCK_REPLAY_REVERSIONS_SQL),
+    "lock_state_summary": (request_reports.lock_state_summary, request_reports.LOCK_STATE_SUMMARY_SQL),
+    "site_lock_summary": (request_reports.site_lock_summary, request_reports.SITE_LOCK_SUMMARY_SQL),
 }
 
 
