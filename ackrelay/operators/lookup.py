@@ -38,6 +38,17 @@ def chosen_log_rows(sync_log: DataFrame) -> DataFrame:
                     F.col("_c.status").alias("status"), "log_rows"))
 
 
+def chosen_rows_for(sync_log: DataFrame, ids: DataFrame) -> DataFrame:
+    """chosen_log_rows restricted to the request ids in ``ids`` (column req_id).
+
+    The semi-join runs before the aggregate, so a micro-batch aggregates only the log
+    rows of its own requests instead of the whole log; the id side is one batch's
+    distinct ids, which adaptive execution broadcasts when its measured size is small.
+    """
+    wanted = ids.select(F.col("req_id").alias("sync_id")).distinct()
+    return chosen_log_rows(sync_log.join(wanted, "sync_id", "left_semi"))
+
+
 def with_durations(chosen: DataFrame) -> DataFrame:
     """Add duration_s and duration (H:MM:SS) of the chosen row's cdt and udt."""
     seconds = duration_seconds(F.col("cdt"), F.col("udt"))

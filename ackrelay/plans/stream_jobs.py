@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ackrelay.operators.decode import decode_acks
+from ackrelay.operators.lookup import chosen_rows_for
 from ackrelay.schemas import ACK_RECORD_SCHEMA
 from ackrelay.session import scratch_path
 from ackrelay.settings import AckSettings
@@ -112,18 +113,22 @@ def outcome_counts_stream(spark: SparkSession, data_dir: str, settings: AckSetti
     log = read_sync_log(spark, data_dir)
 
     def count_batch(batch: DataFrame, batch_id: int) -> None:
-        from ackrelay.operators.lookup import chosen_log_rows
-        chosen = chosen_log_rows(log).select(
+        # Only admitted acks are looked up: at most one per TTL per request, so a
+        # request that floods the topic does not flood one join partition.
+        batch = batch.persist()
+        admitted = batch.where(F.col("kind") == "ack")
+        chosen = chosen_rows_for(log, admitted).select(
             F.col("sync_id").alias("req_id"), F.lit(True).alias("_known"),
             (F.col("cdt").isNull() | F.col("udt").isNull()).alias("_no_time"),
             (F.coalesce("trigger_type", F.lit(0)) == F.lit(settings.lock_type)).alias("_lock"))
-        events = batch.where(F.col("kind") != "expired").join(chosen, "req_id", "left")
-        outcome = (F.when(F.col("kind") == "duplicate", F.lit("duplicate"))
-                   .when(F.col("_known").isNull(), F.lit("unmatched"))
+        outcome = (F.when(F.col("_known").isNull(), F.lit("unmatched"))
                    .when(F.col("_no_time"), F.lit("missing_time"))
                    .when(F.col("_lock"), F.lit("applied_lock")).otherwise(F.lit("applied")))
-        _write_partition(events.groupBy(outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("records")),
-                         f"{work}/valid_counts", batch_id)
+        applied = admitted.join(chosen, "req_id", "left").select(outcome.alias("outcome"))
+        duplicates = batch.where(F.col("kind") == "duplicate").select(F.lit("duplicate").alias("outcome"))
+        counts = applied.unionByName(duplicates).groupBy("outcome").agg(F.count(F.lit(1)).alias("records"))
+        _write_partition(counts, f"{work}/valid_counts", batch_id)
+        batch.unpersist()
 
     def count_bad(batch: DataFrame, batch_id: int) -> None:
         bad = (decode_acks(batch.where(F.col("topic") != TICK_TOPIC)).where(F.col("status") != "ok")

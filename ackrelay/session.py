@@ -38,20 +38,19 @@ def build_session(master: str = "local[*]", app_name: str = "ackrelay",
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's shared checkpoint folder.
 
-    On a cluster this is the shared folder named by ``spark.checkpoint.dir``. Only
-    when the setting is absent (a local run or a test) is a fresh folder created
-    and registered, so checkpoints never land on one machine's disk in production.
+    This is the folder named by ``spark.checkpoint.dir``, which on a cluster must be
+    shared storage that every executor and the driver can reach. Only a local-mode
+    session (a test or a single-machine run) without the setting gets a fresh folder
+    of its own; a cluster session without it is refused, because checkpoints on one
+    machine's disk would not survive the loss of that machine.
     """
     sc = spark.sparkContext
-    configured = sc.getConf().get("spark.checkpoint.dir", None) or _runtime_conf(spark)
-    if not configured:
-        configured = sc.getCheckpointDir()
+    configured = sc.getConf().get("spark.checkpoint.dir", None) or _runtime_conf(spark) or sc.getCheckpointDir()
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a shared folder for the ack jobs")
         configured = tempfile.mkdtemp(prefix="ackrelay-ckpt-")
-        try:
-            spark.conf.set("spark.checkpoint.dir", configured)
-        except Exception:
-            pass
+        spark.conf.set("spark.checkpoint.dir", configured)
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(configured)
     return configured

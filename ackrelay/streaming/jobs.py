@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ackrelay.functions.payload import OK
 from ackrelay.operators.decode import decode_acks
-from ackrelay.operators.lookup import chosen_log_rows, lookup_requests
+from ackrelay.operators.lookup import chosen_rows_for, lookup_requests
 from ackrelay.operators.updates import (
     KIND_ACK,
     KIND_EXPIRED,
@@ -100,7 +100,7 @@ def sync_batch_writer(spark: SparkSession, data_dir: str, out_dir: str, settings
         if not settings.replay_expired:
             applied = applied.where(F.col("kind") == KIND_ACK)
         applied = applied.persist()
-        chosen = chosen_log_rows(read_sync_log(spark, data_dir))
+        chosen = chosen_rows_for(read_sync_log(spark, data_dir), applied)
         changes = acknowledged_changes(applied.select("req_id").distinct(), chosen)
         _write_partition(changes.select("sync_id", "duration"), f"{out_dir}/log_changes", batch_id)
         writes = lock_writes(lookup_requests(applied, chosen), settings.lock_type)
