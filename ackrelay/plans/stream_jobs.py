@@ -26,7 +26,9 @@ from ackrelay.streaming.jobs import (
     dedup_events,
     final_machines,
     final_sync_log,
+    live_dedup_events,
     run_available,
+    run_until_caught_up,
     sync_batch_writer,
 )
 
@@ -91,6 +93,26 @@ def ack_sync_stream(spark: SparkSession, data_dir: str, settings: AckSettings |
     return final_sync_log(spark, read_sync_log(spark, data_dir), f"{work}/sinks")
 
 
+def ack_sync_live_clock(spark: SparkSession, data_dir: str, settings: AckSettings | None = None,
+                        records_path: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The continuous ack job on the wall clock: TTL and expiries in processing time.
+
+    Returns the sync log once the stream has caught up with the ack table. The log's
+    changes do not depend on the clock (every acked request is marked once its first
+    ack is applied); the lock writes and expiry replays do, and keep firing in a
+    deployed job.
+    """
+    settings = (settings or AckSettings()).validate()
+    configure_state_store(spark)
+    work = scratch_path(spark, "ack-sync-live")
+    writer = sync_batch_writer(spark, data_dir, f"{work}/sinks", settings)
+    records = read_ack_stream_files(spark, records_path or table_path(data_dir, "ack_records"),
+                                    max_files_per_trigger)
+    run_until_caught_up(live_dedup_events(records, settings).writeStream.foreachBatch(writer),
+                        f"{work}/checkpoint")
+    return final_sync_log(spark, read_sync_log(spark, data_dir), f"{work}/sinks")
+
+
 def ack_sync_stream_machines(spark: SparkSession, data_dir: str, settings: AckSettings | None = None,
                              records_path: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """The machine table as the continuous ack job leaves it."""

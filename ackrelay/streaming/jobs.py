@@ -24,12 +24,14 @@ from ackrelay.operators.updates import (
     lock_writes,
 )
 from ackrelay.settings import AckSettings
-from ackrelay.streaming import dedup_state
+from ackrelay.streaming import dedup_state, live_dedup
 from ackrelay.streaming.dedup_state import EVENT_SCHEMA, AckDedupProcessor
+from ackrelay.streaming.live_dedup import LiveAckDedupProcessor
 
-# The processor runs in Python workers; shipping its module by value means the
+# The processors run in Python workers; shipping their modules by value means the
 # executors need only PySpark and pandas, not this package installed.
 cloudpickle.register_pickle_by_value(dedup_state)
+cloudpickle.register_pickle_by_value(live_dedup)
 
 TICK_TOPIC = "__clock__"
 DEFAULT_DELAY = "1 hour"
@@ -66,6 +68,41 @@ def dedup_events(records: DataFrame, settings: AckSettings) -> DataFrame:
         outputMode="Append", timeMode="EventTime")
 
 
+def live_dedup_events(records: DataFrame, settings: AckSettings) -> DataFrame:
+    """Labelled dedup events on the wall clock: TTL and expiries in processing time."""
+    valid = (decode_acks(records).where(F.col("status") == OK)
+             .select("req_id", "partition", "offset", "arrival_ms"))
+    return valid.groupBy("req_id").transformWithStateInPandas(
+        statefulProcessor=LiveAckDedupProcessor(settings.ttl_ms), outputStructType=EVENT_SCHEMA,
+        outputMode="Append", timeMode="ProcessingTime")
+
+
+def run_until_caught_up(query_builder, checkpoint: str, trigger_interval: str = "1 second",
+                        poll_seconds: float = 0.5) -> None:
+    """Start a query on a fixed trigger interval and stop it once it has caught up.
+
+    Processing-time timers keep a query scheduling batches even without new data, so
+    ``processAllAvailable`` would not return; the query is caught up once its source
+    reports no new data after a completed batch. A deployed job simply keeps running.
+    """
+    import time
+
+    query = (query_builder.option("checkpointLocation", checkpoint)
+             .trigger(processingTime=trigger_interval).start())
+    try:
+        while query.isActive:
+            status = query.status
+            # Once the input is committed, the batches that follow only fire timers;
+            # stopping aborts such a batch, which a restart reruns from the checkpoint.
+            if query.lastProgress is not None and not status["isDataAvailable"]:
+                break
+            time.sleep(poll_seconds)
+    finally:
+        query.stop()
+    if query.exception() is not None:
+        raise query.exception()
+
+
 def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
     (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))

@@ -81,3 +81,39 @@ def test_raw_ingest_holds_each_record_once(spark, odd_dir, split_records):
     got = stream_jobs.ack_raw_ingest(spark, odd_dir, records_path=split_records, max_files_per_trigger=1)
     assert_same_rows(spark_rows(got), duck_rows(duck(odd_dir), RAW_INGEST_SQL), "ack_raw_ingest")
     assert got.groupBy("topic", "partition", "offset").count().where(F.col("count") > 1).isEmpty()
+
+
+def test_live_clock_job_marks_the_same_requests(spark, odd_dir):
+    got = stream_jobs.ack_sync_live_clock(spark, odd_dir)
+    assert_same_rows(spark_rows(got), spark_rows(sync_jobs.ack_sync_backfill(spark, odd_dir)), "ack_sync_live_clock")
+
+
+def test_wall_clock_expiry_fires_once_per_admission(spark, tmp_path):
+    import time
+
+    from ackrelay.schemas import ACK_RECORD_SCHEMA
+    from ackrelay.settings import AckSettings
+    from ackrelay.sources.stream import read_ack_stream_files
+    from ackrelay.streaming.jobs import configure_state_store, live_dedup_events
+
+    # Made-up acks: request a three times (one admission), b once, c with no usable id.
+    rows = [(None, b'{"req_id":"a"}', "acks", 0, i, None, 0, 1000 + i) for i in range(3)]
+    rows += [(None, b'{"req_id":"b"}', "acks", 1, 7, None, 0, 2000), (None, b"{}", "acks", 1, 8, None, 0, 2001)]
+    spark.createDataFrame(rows, ACK_RECORD_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "in"))
+    configure_state_store(spark)
+    events = live_dedup_events(read_ack_stream_files(spark, str(tmp_path / "in")), AckSettings(ttl_ms=2000))
+    query = (events.writeStream.format("memory").queryName("live_expiry_check")
+             .option("checkpointLocation", str(tmp_path / "ck")).trigger(processingTime="500 milliseconds").start())
+    try:
+        deadline = time.time() + 90
+        while time.time() < deadline:
+            if spark.sql("SELECT count(*) FROM live_expiry_check WHERE kind = 'expired'").first()[0] >= 2:
+                break
+            time.sleep(0.5)
+    finally:
+        query.stop()
+    got = sorted((r.req_id, r.kind) for r in spark.sql("SELECT * FROM live_expiry_check").collect())
+    assert got == [("a", "ack"), ("a", "duplicate"), ("a", "duplicate"), ("a", "expired"),
+                   ("b", "ack"), ("b", "expired")]
+    expiry = spark.sql("SELECT event_ms - admitted_ms AS ttl FROM live_expiry_check WHERE kind = 'expired'")
+    assert {r.ttl for r in expiry.collect()} == {2000}
