@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ackrelay.operators.decode import quarantine_records
-from ackrelay.plans import reference_ctes
+from ackrelay.plans import duckdb_ctes
 from ackrelay.plans.derived import ack_tables
 
 # 2026-03-04 00:00 to 2026-03-05 00:00 UTC, the default backfill day.
@@ -77,36 +77,36 @@ def dedup_state_as_of(spark: SparkSession, data_dir: str, as_of_ms: int = DEFAUL
 
 
 # DuckDB restatements of the outputs above, used to check them.
-DECODE_ACKS_SQL = f"""WITH {reference_ctes.DECODED_CTES}
+DECODE_ACKS_SQL = f"""WITH {duckdb_ctes.DECODED_CTES}
 SELECT req_id, structure_id, source_id, license_id, expiry_date, key, "partition", "offset", arrival_ms, status
 FROM decoded"""
 
-ACK_QUARANTINE_SQL = f"""WITH {reference_ctes.DECODED_CTES}
+ACK_QUARANTINE_SQL = f"""WITH {duckdb_ctes.DECODED_CTES}
 SELECT d."partition", d."offset", d.arrival_ms, r.key, r.value, d.status AS reason
 FROM decoded d JOIN (SELECT DISTINCT "partition", "offset", arrival_ms, key, value FROM ack_records) r
   USING ("partition", "offset", arrival_ms)
 WHERE d.status <> 'ok'"""
 
-DEDUP_ACKS_SQL = f"""WITH RECURSIVE {reference_ctes.VERDICT_CTES}
+DEDUP_ACKS_SQL = f"""WITH RECURSIVE {duckdb_ctes.VERDICT_CTES}
 SELECT req_id, "partition", "offset", arrival_ms, deadline_ms FROM admitted"""
 
-DUPLICATE_ACKS_SQL = f"""WITH RECURSIVE {reference_ctes.VERDICT_CTES}
+DUPLICATE_ACKS_SQL = f"""WITH RECURSIVE {duckdb_ctes.VERDICT_CTES}
 SELECT req_id, "partition", "offset", arrival_ms, admitted_ms FROM verdicts WHERE NOT admitted"""
 
-EXPIRY_EVENTS_SQL = f"""WITH RECURSIVE {reference_ctes.VERDICT_CTES}
+EXPIRY_EVENTS_SQL = f"""WITH RECURSIVE {duckdb_ctes.VERDICT_CTES}
 SELECT req_id, arrival_ms AS admitted_ms, deadline_ms AS event_ms FROM admitted"""
 
-ACK_EVENTS_SQL = f"""WITH RECURSIVE {reference_ctes.VERDICT_CTES}
+ACK_EVENTS_SQL = f"""WITH RECURSIVE {duckdb_ctes.VERDICT_CTES}
 SELECT req_id, CASE WHEN admitted THEN 'ack' ELSE 'duplicate' END AS kind, arrival_ms AS event_ms,
        "partition", "offset" FROM verdicts
 UNION ALL
 SELECT req_id, 'expired', deadline_ms, NULL, NULL FROM admitted"""
 
-ACK_BACKFILL_RANGE_SQL = f"""WITH RECURSIVE {reference_ctes.VERDICT_CTES}
+ACK_BACKFILL_RANGE_SQL = f"""WITH RECURSIVE {duckdb_ctes.VERDICT_CTES}
 SELECT req_id, "partition", "offset", arrival_ms, deadline_ms FROM admitted
 WHERE arrival_ms >= {DEFAULT_BACKFILL_START_MS} AND arrival_ms < {DEFAULT_BACKFILL_END_MS}"""
 
-DEDUP_STATE_AS_OF_SQL = f"""WITH RECURSIVE {reference_ctes.VERDICT_CTES}
+DEDUP_STATE_AS_OF_SQL = f"""WITH RECURSIVE {duckdb_ctes.VERDICT_CTES}
 SELECT a.req_id, a.arrival_ms AS admitted_ms, a.deadline_ms,
        (SELECT count(*) FROM verdicts v WHERE NOT v.admitted AND v.req_id = a.req_id
           AND v.admitted_ms = a.arrival_ms AND v.arrival_ms <= {DEFAULT_AS_OF_MS}) AS suppressed

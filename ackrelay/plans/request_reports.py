@@ -13,7 +13,7 @@ from ackrelay.operators.updates import (
     final_lock_writes,
     lock_writes,
 )
-from ackrelay.plans import reference_ctes
+from ackrelay.plans import duckdb_ctes
 from ackrelay.plans.derived import ack_tables
 
 # 2026-03-05 12:00:00 UTC, the default instant of the lock snapshot.
@@ -251,8 +251,8 @@ def site_lock_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # DuckDB restatements of the reports above, used to check them.
-_BASE = f"WITH RECURSIVE {reference_ctes.VERDICT_CTES},{reference_ctes.CHOSEN_CTE},{reference_ctes.CHANGES_CTE}"
-_HISTORY = f"""{_BASE},{reference_ctes.LOCK_WRITES_CTES},
+_BASE = f"WITH RECURSIVE {duckdb_ctes.VERDICT_CTES},{duckdb_ctes.CHOSEN_CTE},{duckdb_ctes.CHANGES_CTE}"
+_HISTORY = f"""{_BASE},{duckdb_ctes.LOCK_WRITES_CTES},
 original AS (SELECT DISTINCT machine_id, is_lock FROM machines),
 history AS (
   SELECT w.machine_id, row_number() OVER (PARTITION BY w.machine_id ORDER BY w.event_ms, w.rank, w.req_id) AS seq,
@@ -358,7 +358,7 @@ FROM history h JOIN history p ON p.machine_id = h.machine_id AND p.seq = h.seq -
 WHERE h.kind = 'expired' AND h.machine_known AND h.seq > 1
   AND p.req_id <> h.req_id AND h.is_lock IS DISTINCT FROM p.is_lock"""
 
-_BEFORE_AFTER = f"""{_BASE},{reference_ctes.LOCK_WRITES_CTES},
+_BEFORE_AFTER = f"""{_BASE},{duckdb_ctes.LOCK_WRITES_CTES},
 original AS (SELECT DISTINCT machine_id, is_lock, site_code FROM machines),
 both_states AS (
   SELECT o.machine_id, o.site_code, o.is_lock AS before,

@@ -16,7 +16,7 @@ from ackrelay.operators.updates import (
     final_lock_writes,
     lock_writes,
 )
-from ackrelay.plans import reference_ctes
+from ackrelay.plans import duckdb_ctes
 from ackrelay.plans.derived import ack_tables
 
 
@@ -103,7 +103,7 @@ def ack_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # DuckDB restatements of the outputs above, used to check them.
-_BASE = f"WITH RECURSIVE {reference_ctes.VERDICT_CTES},{reference_ctes.CHOSEN_CTE},{reference_ctes.CHANGES_CTE}"
+_BASE = f"WITH RECURSIVE {duckdb_ctes.VERDICT_CTES},{duckdb_ctes.CHOSEN_CTE},{duckdb_ctes.CHANGES_CTE}"
 
 SYNC_LOG_CHANGES_SQL = f"""{_BASE}
 SELECT sync_id, duration, rows_updated FROM changes"""
@@ -129,19 +129,19 @@ UNMATCHED_ACKS_SQL = f"""{_BASE}
 SELECT req_id, "partition", "offset", arrival_ms FROM admitted
 WHERE req_id NOT IN (SELECT sync_id FROM sync_log)"""
 
-MACHINE_LOCK_CHANGES_SQL = f"""{_BASE},{reference_ctes.LOCK_WRITES_CTES}
+MACHINE_LOCK_CHANGES_SQL = f"""{_BASE},{duckdb_ctes.LOCK_WRITES_CTES}
 SELECT machine_id, is_lock, last_event_ms, writes FROM finals
 WHERE machine_id IN (SELECT machine_id FROM machines)"""
 
-MACHINE_LOCK_STATE_SQL = f"""{_BASE},{reference_ctes.LOCK_WRITES_CTES}
+MACHINE_LOCK_STATE_SQL = f"""{_BASE},{duckdb_ctes.LOCK_WRITES_CTES}
 SELECT m.machine_id, m.serial_no, m.site_code,
        CASE WHEN f.machine_id IS NOT NULL THEN f.is_lock ELSE m.is_lock END AS is_lock,
        m.utc_offset, m.zone, m.updated_at
 FROM machines m LEFT JOIN finals f USING (machine_id)"""
 
 REQUEST_DURATIONS_SQL = f"""SELECT sync_id, cdt, udt,
-  CASE WHEN cdt IS NOT NULL AND udt IS NOT NULL THEN {reference_ctes.DURATION_S_SQL} END AS duration_s,
-  {reference_ctes.DURATION_TEXT_SQL} AS duration
+  CASE WHEN cdt IS NOT NULL AND udt IS NOT NULL THEN {duckdb_ctes.DURATION_S_SQL} END AS duration_s,
+  {duckdb_ctes.DURATION_TEXT_SQL} AS duration
 FROM sync_log"""
 
 ACK_OUTCOMES_SQL = f"""{_BASE}

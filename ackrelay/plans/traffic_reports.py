@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ackrelay.functions.durations import epoch_ms
 from ackrelay.functions.payload import MALFORMED, MISSING_ID, OK
-from ackrelay.plans import reference_ctes
+from ackrelay.plans import duckdb_ctes
 from ackrelay.plans.derived import ack_tables
 from ackrelay.plans.sync_jobs import ack_outcomes
 
@@ -187,8 +187,8 @@ def sink_write_load_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # DuckDB restatements of the reports above, used to check them.
-_VERDICTS = f"WITH RECURSIVE {reference_ctes.VERDICT_CTES}"
-_OUTCOMES = f"""WITH RECURSIVE {reference_ctes.VERDICT_CTES},{reference_ctes.CHOSEN_CTE},
+_VERDICTS = f"WITH RECURSIVE {duckdb_ctes.VERDICT_CTES}"
+_OUTCOMES = f"""WITH RECURSIVE {duckdb_ctes.VERDICT_CTES},{duckdb_ctes.CHOSEN_CTE},
 outcomes AS (
   SELECT "partition", "offset", arrival_ms, NULL::VARCHAR AS req_id, status AS outcome FROM decoded WHERE status <> 'ok'
   UNION ALL
@@ -231,7 +231,7 @@ FROM ack_records GROUP BY ALL HAVING count(*) > 1"""
 
 # Copies of a record (equal topic, partition, offset and arrival) decode alike, so each
 # raw row takes the verdict of its position.
-_RECORD_STATUS = f"""WITH {reference_ctes.DECODED_CTES},
+_RECORD_STATUS = f"""WITH {duckdb_ctes.DECODED_CTES},
 record_status AS (
   SELECT DISTINCT ON ("partition", "offset", arrival_ms) "partition", "offset", arrival_ms, status, req_id
   FROM decoded),
@@ -250,7 +250,7 @@ SELECT topic, "partition", "offset", min(record_ts) AS record_ts, min(arrival_ms
 FROM records GROUP BY topic, "partition", "offset"
 HAVING min(arrival_ms) - min(epoch_us(record_ts) // 1000) > {LATE_AFTER_MS}"""
 
-LICENSE_ACK_COUNTS_SQL = f"""WITH {reference_ctes.DECODED_CTES}
+LICENSE_ACK_COUNTS_SQL = f"""WITH {duckdb_ctes.DECODED_CTES}
 SELECT license_id, count(*) AS acks, count(DISTINCT req_id) AS requests,
        count(DISTINCT structure_id) AS structures, count(DISTINCT source_id) AS sources,
        min(arrival_ms) AS first_arrival_ms, max(arrival_ms) AS last_arrival_ms
@@ -280,7 +280,7 @@ SELECT make_timestamp(arrival_ms * 1000)::DATE AS day, count(*) AS records,
        count(DISTINCT req_id) FILTER (WHERE outcome NOT IN ('malformed', 'missing_id')) AS requests
 FROM outcomes GROUP BY 1"""
 
-SINK_WRITE_LOAD_HOURLY_SQL = f"""{_VERDICTS},{reference_ctes.CHOSEN_CTE},
+SINK_WRITE_LOAD_HOURLY_SQL = f"""{_VERDICTS},{duckdb_ctes.CHOSEN_CTE},
 events AS (SELECT req_id, 'ack' AS kind, arrival_ms AS event_ms FROM admitted
            UNION ALL SELECT req_id, 'expired', deadline_ms FROM admitted)
 SELECT date_trunc('hour', make_timestamp(e.event_ms * 1000)) AS hour_start, count(*) AS lookups,
