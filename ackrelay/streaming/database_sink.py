@@ -12,6 +12,7 @@ rather than increment them, so a rerun repairs a half-applied batch.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,12 +87,13 @@ def _stage_and_update(spark: SparkSession, changes: DataFrame, target: JdbcTarge
         connection.close()
 
 
-def database_batch_writer(spark: SparkSession, sync_log: DataFrame, log_target: JdbcTarget,
-                          machines_target: JdbcTarget, settings: AckSettings):
+def database_batch_writer(spark: SparkSession, sync_log: DataFrame | Callable[[], DataFrame],
+                          log_target: JdbcTarget, machines_target: JdbcTarget, settings: AckSettings):
     """A ``foreachBatch`` function applying one batch of ack and expiry events to both databases.
 
-    ``sync_log`` is read afresh for every batch (a JDBC or Parquet DataFrame), so a
-    request logged after its first ack is found by its expiry replay.
+    ``sync_log`` is a DataFrame (re-evaluated by every batch) or a function that
+    builds one; either way each batch reads the current log, so a request logged
+    after its first ack is found by its expiry replay.
     """
     settings = settings.validate()
 
@@ -99,7 +101,8 @@ def database_batch_writer(spark: SparkSession, sync_log: DataFrame, log_target:
         kinds = [KIND_ACK, KIND_EXPIRED] if settings.replay_expired else [KIND_ACK]
         applied = events.where(F.col("kind").isin(*kinds)).persist()
         try:
-            chosen = chosen_rows_for(sync_log, applied)
+            log = sync_log() if callable(sync_log) else sync_log
+            chosen = chosen_rows_for(log, applied)
             log_changes = acknowledged_changes(applied.select("req_id").distinct(), chosen)
             _stage_and_update(spark, log_changes.select("sync_id", "duration"), log_target,
                               log_update_sql(log_target.dialect, log_target.table, log_target.staging_table))

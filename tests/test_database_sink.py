@@ -32,3 +32,19 @@ def test_unknown_dialect_is_refused():
 
 def test_staging_table_sits_beside_its_target():
     assert JdbcTarget("jdbc:mysql://db/fleet", "machines", MYSQL).staging_table == "machines_ack_staging"
+
+
+def test_the_live_job_checks_its_settings_before_start():
+    from ackrelay.settings import AckSettings
+    from ackrelay.streaming.deploy import validate_job
+
+    good = {"kafka.bootstrap.servers": "broker:9093", "subscribe": "acks"}
+    assert validate_job(good, AckSettings(), "/shared/ack-job", "processing").lock_type == 4
+    with pytest.raises(ValueError, match="subscribe"):
+        validate_job({"kafka.bootstrap.servers": "broker:9093"}, AckSettings(), "/shared/ack-job", "processing")
+    with pytest.raises(ValueError, match="lock_type"):
+        validate_job(good, None, "/shared/ack-job", "processing")
+    with pytest.raises(ValueError, match="checkpoint_root"):
+        validate_job(good, AckSettings(), "", "processing")
+    with pytest.raises(ValueError, match="clock"):
+        validate_job(good, AckSettings(), "/shared/ack-job", "sundial")
