@@ -44,3 +44,37 @@ def read_machines(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_terminal_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Device terminal times for zone conversion."""
     return _read(spark, table_path(data_dir, "terminal_times"), TERMINAL_TIMES_SCHEMA)
+
+
+# Per-dialect expression giving a non-negative integer hash of the sync_id column.
+_ID_HASH = {
+    "postgresql": "abs(hashtext(sync_id)::bigint)",
+    "mysql": "crc32(sync_id)",
+}
+
+
+def sync_log_partition_predicates(dialect: str, partitions: int) -> list[str]:
+    """WHERE clauses that split the log into ``partitions`` disjoint slices by a hash of sync_id.
+
+    Rows with a null sync_id fall into the first slice, so every row is read once.
+    """
+    if dialect not in _ID_HASH:
+        raise ValueError(f"unsupported dialect {dialect!r}")
+    if partitions < 1:
+        raise ValueError("partitions must be at least 1")
+    slices = [f"{_ID_HASH[dialect]} % {partitions} = {i}" for i in range(partitions)]
+    slices[0] = f"({slices[0]} OR sync_id IS NULL)"
+    return slices
+
+
+def read_sync_log_jdbc(spark: SparkSession, url: str, table: str, dialect: str, partitions: int,
+                       properties: dict | None = None) -> DataFrame:
+    """The sync log read over JDBC in parallel slices, with the fixed schema.
+
+    Each of ``partitions`` tasks reads one hash slice of sync_id; Spark pushes the
+    column projection and literal filters (such as ``isin`` on sync_id) into every
+    slice's query.
+    """
+    df = spark.read.jdbc(url, table, predicates=sync_log_partition_predicates(dialect, partitions),
+                         properties={k: str(v) for k, v in (properties or {}).items()})
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SYNC_LOG_SCHEMA.fields])

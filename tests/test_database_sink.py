@@ -48,3 +48,14 @@ def test_the_live_job_checks_its_settings_before_start():
         validate_job(good, AckSettings(), "", "processing")
     with pytest.raises(ValueError, match="clock"):
         validate_job(good, AckSettings(), "/shared/ack-job", "sundial")
+
+
+def test_jdbc_log_slices_are_disjoint_and_cover_null_ids():
+    from ackrelay.sources.tables import sync_log_partition_predicates
+
+    slices = sync_log_partition_predicates("postgresql", 3)
+    assert slices == ["(abs(hashtext(sync_id)::bigint) % 3 = 0 OR sync_id IS NULL)",
+                      "abs(hashtext(sync_id)::bigint) % 3 = 1", "abs(hashtext(sync_id)::bigint) % 3 = 2"]
+    assert sync_log_partition_predicates("mysql", 1) == ["(crc32(sync_id) % 1 = 0 OR sync_id IS NULL)"]
+    with pytest.raises(ValueError):
+        sync_log_partition_predicates("mysql", 0)
