@@ -111,3 +111,38 @@ def test_rejects_and_daily_counts(spark, root, folder):
     assert_same_rows(spark_rows(time_jobs.terminal_time_rejects(spark, data_dir)), rejects, "rejects")
     assert_same_rows(spark_rows(time_jobs.terminal_times_daily(spark, data_dir)),
                      [(m, d, n) for (m, d), n in daily.items()], "daily")
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_machine_offsets_follow_the_offset_rule(spark, root, folder):
+    machines = pq.read_table(f"{root}/{folder}/machines.parquet").to_pylist()
+    want = {(m["machine_id"], m["utc_offset"], ref.offset_s(m["utc_offset"])) for m in machines}
+    got = spark_rows(time_jobs.machine_offset_seconds(spark, f"{root}/{folder}"))
+    assert len(got) == len({m["machine_id"] for m in machines})
+    assert set(got) == want
+
+
+def test_duration_text_to_interval(spark):
+    import datetime as dt
+
+    from ackrelay.functions.durations import duration_interval
+    df = spark.createDataFrame([("00:00:01",), ("01:01:01",), ("100:00:00",), (None,)], "d string")
+    got = [r.i for r in df.select(duration_interval(F.col("d")).alias("i")).collect()]
+    assert got == [dt.timedelta(seconds=1), dt.timedelta(seconds=3661), dt.timedelta(days=4, hours=4), None]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_duration_intervals_equal_elapsed_seconds(spark, root, folder):
+    from ackrelay.plans import sync_jobs
+    data_dir = f"{root}/{folder}"
+    seconds = {r.sync_id: r.duration_s for r in _acknowledged_seconds(spark, data_dir)}
+    got = sync_jobs.duration_intervals(spark, data_dir).collect()
+    assert len(got) == len(seconds)
+    assert all(r.duration_interval.total_seconds() == seconds[r.sync_id] for r in got)
+
+
+def _acknowledged_seconds(spark, data_dir):
+    from ackrelay.operators.updates import acknowledged_changes
+    from ackrelay.plans.derived import ack_tables
+    t = ack_tables(spark, data_dir)
+    return acknowledged_changes(t.acked_ids, t.chosen).select("sync_id", "duration_s").collect()
