@@ -17,7 +17,7 @@ from ackrelay.operators.lookup import chosen_rows_for
 from ackrelay.schemas import ACK_RECORD_SCHEMA
 from ackrelay.session import scratch_path
 from ackrelay.settings import AckSettings
-from ackrelay.sources import read_ack_records, read_machines, read_sync_log, table_path
+from ackrelay.sources import read_machines, read_sync_log, table_path
 from ackrelay.sources.stream import read_ack_stream_files
 from ackrelay.streaming.jobs import (
     TICK_TOPIC,
