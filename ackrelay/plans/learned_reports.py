@@ -112,8 +112,9 @@ def request_features(chosen: DataFrame, acknowledged: DataFrame, machines: DataF
                     share.alias("machine_acked_share"),
                     F.log1p(others.cast("double")).alias("machine_other_requests"),
                     F.coalesce("machine_known", F.lit(0.0)).alias("machine_known"),
-                    F.hour("cdt").alias("cdt_hour"),
-                    F.dayofweek("cdt").alias("cdt_weekday"),
+                    # UTC hour of day and day of week (0 = Thursday), whatever the session zone.
+                    F.pmod(F.floor(cdt_ms / F.lit(3_600_000)), F.lit(24)).cast("int").alias("cdt_hour"),
+                    F.pmod(F.floor(cdt_ms / F.lit(86_400_000)), F.lit(7)).cast("int").alias("cdt_weekday"),
                     (cdt_ms / F.lit(86_400_000.0)).alias("cdt_day")))
 
 

@@ -20,8 +20,19 @@ HEAVY_HITTER_SHARE = 0.01
 DISTINCT_RSD = 0.01
 
 
+HOUR_MS = 3_600_000
+DAY_MS = 86_400_000
+
+
 def _hour(ms_col: str) -> F.Column:
-    return F.date_trunc("hour", F.timestamp_millis(F.col(ms_col))).alias("hour_start")
+    """The UTC hour of an epoch-millisecond column, whatever the session time zone."""
+    ms = F.col(ms_col)
+    return F.timestamp_millis(ms - F.pmod(ms, F.lit(HOUR_MS))).alias("hour_start")
+
+
+def _utc_day(ms_col: str) -> F.Column:
+    """The UTC calendar date of an epoch-millisecond column, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.col(ms_col) / F.lit(DAY_MS)).cast("int"))
 
 
 def request_ack_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,7 +174,7 @@ def daily_ack_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.count(F.when(F.col("outcome").isin(*names), 1))
 
     usable = ~F.col("outcome").isin(MALFORMED, MISSING_ID)
-    return outcomes.groupBy(F.to_date(F.timestamp_millis(F.col("arrival_ms"))).alias("day")).agg(
+    return outcomes.groupBy(_utc_day("arrival_ms").alias("day")).agg(
         F.count(F.lit(1)).alias("records"), n(MALFORMED).alias("malformed"), n(MISSING_ID).alias("missing_id"),
         n("duplicate").alias("duplicates"), n("unmatched").alias("unmatched"),
         n("missing_time").alias("missing_time"), n("applied", "applied_lock").alias("applied"),
