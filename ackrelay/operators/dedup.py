@@ -171,3 +171,25 @@ def label_acks(valid: DataFrame, ttl_ms: int, instants: DataFrame | None = None)
     admitted = F.col("_adm") & (F.col("_rn") == 1)
     return joined.select("req_id", "partition", "offset", "arrival_ms", admitted.alias("admitted"),
                          F.col("_adm_ms").alias("admitted_ms"))
+
+
+def admitted_acks_from_state(valid: DataFrame, carried: DataFrame, ttl_ms: int,
+                             start_ms: int, end_ms: int) -> DataFrame:
+    """Admissions among the acks in [start_ms, end_ms), given the admissions before start_ms.
+
+    ``carried`` (req_id, admitted_ms) holds earlier admissions, such as a previous
+    run's output; only each request's latest one matters. The state at start_ms is
+    fully set by that admission when its TTL is still open: it suppresses acks until
+    admitted_ms + ttl, and the rule runs on from there. So it enters as its
+    request's first ack (hence admitted), the range's acks follow, and it is left
+    out of the result. Only the range's acks are read, so a day is reprocessed in
+    time proportional to the day, not to the history.
+    """
+    window = valid.where((F.col("arrival_ms") >= F.lit(start_ms)) & (F.col("arrival_ms") < F.lit(end_ms)))
+    still_open = (carried.where(F.col("admitted_ms") < F.lit(start_ms))
+                  .groupBy("req_id").agg(F.max("admitted_ms").alias("arrival_ms"))
+                  .where(F.col("arrival_ms") > F.lit(start_ms - ttl_ms)))
+    seeds = still_open.select("req_id", F.lit(-1).alias("partition"), F.lit(-1).cast("long").alias("offset"),
+                              "arrival_ms")
+    admitted = admitted_acks(window.select("req_id", "partition", "offset", "arrival_ms").unionByName(seeds), ttl_ms)
+    return admitted.where(F.col("arrival_ms") >= F.lit(start_ms))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ackrelay.operators.decode import quarantine_records
+from ackrelay.operators.dedup import admitted_acks_from_state
 from ackrelay.plans import duckdb_ctes
 from ackrelay.plans.derived import ack_tables
 
@@ -61,6 +62,18 @@ def ack_backfill_range(spark: SparkSession, data_dir: str,
         (F.col("arrival_ms") >= F.lit(start_ms)) & (F.col("arrival_ms") < F.lit(end_ms)))
 
 
+def ack_backfill_from_state(spark: SparkSession, data_dir: str, carried: DataFrame,
+                            start_ms: int = DEFAULT_BACKFILL_START_MS,
+                            end_ms: int = DEFAULT_BACKFILL_END_MS) -> DataFrame:
+    """Admissions in [start_ms, end_ms) from that range's acks and the admissions carried in.
+
+    ``carried`` (req_id, admitted_ms) is the dedup output of earlier runs; the result
+    equals :func:`ack_backfill_range` without reading the acks before start_ms.
+    """
+    t = ack_tables(spark, data_dir)
+    return admitted_acks_from_state(t.valid, carried, t.settings.ttl_ms, start_ms, end_ms)
+
+
 def dedup_state_as_of(spark: SparkSession, data_dir: str, as_of_ms: int = DEFAULT_AS_OF_MS) -> DataFrame:
     """Requests inside their TTL window at ``as_of_ms``, with the suppressed acks so far."""
     t = ack_tables(spark, data_dir)

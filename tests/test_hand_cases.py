@@ -159,3 +159,25 @@ def test_a_repeated_sync_id_updates_every_row_alike(spark, scratch_dir):
     folder = _write_tables(spark, scratch_dir, acks, rows, MACHINES)
     got = [(r.machine_id, r.status, r.duration) for r in sync_jobs.ack_sync_backfill(spark, folder).collect()]
     assert sorted(got) == [(10, 1, "00:00:10"), (11, 1, "00:00:10")]
+
+
+def test_backfill_carries_an_open_admission_in(spark, scratch_dir):
+    start = BASE_MS + 3_600_000
+    # Made-up acks: one 10 s before the range (the carried admission) and two inside it.
+    acks = _records(spark, ['{"req_id":"r"}'] * 3, arrivals_ms=[start - 10_000, start + 5_000, start + 115_000])
+    folder = _write_tables(spark, scratch_dir, acks)
+    carried = spark.createDataFrame([("r", start - 10_000), ("r", start - 500_000), ("gone", start - 200_000)],
+                                    "req_id string, admitted_ms long")
+    got = dedup_jobs.ack_backfill_from_state(spark, folder, carried, start, start + 3_600_000)
+    assert [r.arrival_ms - start for r in got.collect()] == [115_000]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_backfill_from_state_equals_full_history(spark, root, folder):
+    data_dir = f"{root}/{folder}"
+    start, end = dedup_jobs.DEFAULT_BACKFILL_START_MS, dedup_jobs.DEFAULT_BACKFILL_END_MS
+    earlier = (dedup_jobs.dedup_acks(spark, data_dir).where(F.col("arrival_ms") < start)
+               .select("req_id", F.col("arrival_ms").alias("admitted_ms")))
+    got = dedup_jobs.ack_backfill_from_state(spark, data_dir, earlier, start, end)
+    want = dedup_jobs.ack_backfill_range(spark, data_dir, start, end)
+    assert sorted(got.collect()) == sorted(want.collect())
