@@ -8,6 +8,8 @@ from dataclasses import dataclass
 DEFAULT_TTL_MS = 120_000
 # Request type whose acknowledgement writes the machine's lock value.
 DEFAULT_LOCK_TYPE = 4
+# Disorder of arrival times that the arrival-clock stream waits for before deciding acks.
+DEFAULT_MAX_DISORDER = "1 hour"
 
 
 @dataclass(frozen=True)
@@ -18,11 +20,16 @@ class AckSettings:
     lock_type: the trigger_type of lock requests.
     replay_expired: apply each admission a second time when its TTL ends, as the
         deployed job does (the expiry event goes through the same sink).
+    max_disorder: the arrival-clock stream's watermark delay. Acks are decided in
+        arrival order once the watermark passes them, so records that reach the
+        stream up to this much out of order (across topic partitions) give the same
+        verdicts as the batch job; later ones are decided on arrival.
     """
 
     ttl_ms: int = DEFAULT_TTL_MS
     lock_type: int = DEFAULT_LOCK_TYPE
     replay_expired: bool = True
+    max_disorder: str = DEFAULT_MAX_DISORDER
 
     def validate(self) -> "AckSettings":
         if not isinstance(self.ttl_ms, int) or self.ttl_ms <= 0:

@@ -23,7 +23,7 @@ from ackrelay.operators.updates import (
     apply_log_changes,
     lock_writes,
 )
-from ackrelay.settings import AckSettings
+from ackrelay.settings import DEFAULT_MAX_DISORDER, AckSettings
 from ackrelay.streaming import dedup_state, live_dedup
 from ackrelay.streaming.dedup_state import EVENT_SCHEMA, AckDedupProcessor
 from ackrelay.streaming.live_dedup import LiveAckDedupProcessor
@@ -34,7 +34,6 @@ cloudpickle.register_pickle_by_value(dedup_state)
 cloudpickle.register_pickle_by_value(live_dedup)
 
 TICK_TOPIC = "__clock__"
-DEFAULT_DELAY = "1 hour"
 
 
 def configure_state_store(spark: SparkSession) -> None:
@@ -43,7 +42,7 @@ def configure_state_store(spark: SparkSession) -> None:
                    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
 
 
-def with_clock(records: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
+def with_clock(records: DataFrame, delay: str = DEFAULT_MAX_DISORDER) -> DataFrame:
     """Add the arrival clock column and a watermark that tolerates ``delay`` of disorder."""
     return (records.withColumn("arrival_ts", F.timestamp_millis(F.col("arrival_ms")))
             .withWatermark("arrival_ts", delay))
@@ -59,7 +58,7 @@ def dedup_events(records: DataFrame, settings: AckSettings) -> DataFrame:
     # never advances it. So each filter is one comparison that names arrival_ts;
     # this also keeps the payload parse from running twice.
     clock_record = (F.col("topic") == TICK_TOPIC) & F.col("arrival_ts").isNotNull()
-    clocked = with_clock(records).where(~clock_record)
+    clocked = with_clock(records, settings.max_disorder).where(~clock_record)
     usable = F.col("status") == F.when(F.col("arrival_ts").isNotNull(), F.lit(OK))
     valid = (decode_acks(clocked, keep=("arrival_ts",)).where(usable)
              .select("req_id", "partition", "offset", "arrival_ms", "arrival_ts"))
