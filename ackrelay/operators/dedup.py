@@ -115,8 +115,8 @@ def bucket_states(instants: DataFrame) -> DataFrame:
         pending = new.where(F.col("s").isNull()).select("req_id", "b", "m")
         if pending.isEmpty():
             break
-        pool = _checkpoint(pool.where(F.col("s").isNotNull())
-                           .unionByName(new.select("req_id", "b", F.col("m"), "s")))
+        # A union of checkpointed pieces: its lineage stays one level deep.
+        pool = pool.where(F.col("s").isNotNull()).unionByName(new.select("req_id", "b", F.col("m"), "s"))
         step *= 2
     else:
         raise RuntimeError("deduplication did not converge")
