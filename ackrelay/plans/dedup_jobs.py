@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ackrelay.operators.decode import quarantine_records
-from ackrelay.operators.dedup import admitted_acks_from_state
+from ackrelay.operators.dedup import admitted_acks, admitted_acks_from_state
 from ackrelay.plans import duckdb_ctes
 from ackrelay.plans.derived import ack_tables
 
@@ -15,6 +15,8 @@ DEFAULT_BACKFILL_START_MS = 1772582400000
 DEFAULT_BACKFILL_END_MS = 1772668800000
 # 2026-03-05 12:00:00 UTC, the default snapshot instant.
 DEFAULT_AS_OF_MS = 1772712000000
+# TTLs compared by the sensitivity report: one, two (the job's) and five minutes.
+SENSITIVITY_TTLS_MS = (60_000, 120_000, 300_000)
 
 
 def decode_acks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +76,34 @@ def ack_backfill_from_state(spark: SparkSession, data_dir: str, carried: DataFra
     return admitted_acks_from_state(t.valid, carried, t.settings.ttl_ms, start_ms, end_ms)
 
 
+def dedup_ttl_sensitivity(spark: SparkSession, data_dir: str,
+                          ttls_ms: tuple[int, ...] = SENSITIVITY_TTLS_MS) -> DataFrame:
+    """Admissions, suppressed acks and database writes the job would make under each TTL.
+
+    Each admission is looked up and written twice (at once and at its expiry), so
+    writes = 2 * admissions of logged requests; a longer TTL trades fewer writes for
+    a longer wait before a retried request is applied again. Output: ttl_ms,
+    admissions, suppressed, requests, lookups, log_writes.
+    """
+    t = ack_tables(spark, data_dir)
+    logged = t.chosen.where(F.col("cdt").isNotNull() & F.col("udt").isNotNull()).select(
+        F.col("sync_id").alias("req_id"), F.lit(True).alias("_writes"))
+    rows = []
+    for ttl in ttls_ms:
+        admitted = admitted_acks(t.valid, ttl).join(logged, "req_id", "left")
+        rows.append(admitted.agg(
+            F.lit(ttl).cast("long").alias("ttl_ms"), F.count(F.lit(1)).alias("admissions"),
+            F.count_distinct("req_id").alias("requests"),
+            (F.count(F.lit(1)) * 2).alias("lookups"),
+            (F.count(F.when(F.col("_writes"), 1)) * 2).alias("log_writes")))
+    valid_acks = t.valid.count()
+    out = rows[0]
+    for part in rows[1:]:
+        out = out.unionByName(part)
+    return out.select("ttl_ms", "admissions", (F.lit(valid_acks) - F.col("admissions")).alias("suppressed"),
+                      "requests", "lookups", "log_writes")
+
+
 def dedup_state_as_of(spark: SparkSession, data_dir: str, as_of_ms: int = DEFAULT_AS_OF_MS) -> DataFrame:
     """Requests inside their TTL window at ``as_of_ms``, with the suppressed acks so far."""
     t = ack_tables(spark, data_dir)

@@ -181,3 +181,21 @@ def test_backfill_from_state_equals_full_history(spark, root, folder):
     got = dedup_jobs.ack_backfill_from_state(spark, data_dir, earlier, start, end)
     want = dedup_jobs.ack_backfill_range(spark, data_dir, start, end)
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_ttl_sensitivity_counts(spark, scratch_dir):
+    # Made-up acks of one logged request: at 0, 70, 130 and 400 s.
+    acks = _records(spark, ['{"req_id":"r1"}'] * 4, arrivals_ms=[BASE_MS + s * 1000 for s in (0, 70, 130, 400)])
+    folder = _write_tables(spark, scratch_dir, acks, [_log("r1", 1, 0, 10, 5)], MACHINES)
+    got = {r.ttl_ms: (r.admissions, r.suppressed, r.requests, r.lookups, r.log_writes)
+           for r in dedup_jobs.dedup_ttl_sensitivity(spark, folder).collect()}
+    # 60 s: 0, 70, 130, 400 admitted; 120 s: 0, 130, 400; 300 s: 0, 400.
+    assert got == {60_000: (4, 0, 1, 8, 8), 120_000: (3, 1, 1, 6, 6), 300_000: (2, 2, 1, 4, 4)}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01"])
+def test_ttl_sensitivity_matches_dedup_at_the_job_ttl(spark, root, folder):
+    data_dir = f"{root}/{folder}"
+    rows = {r.ttl_ms: r for r in dedup_jobs.dedup_ttl_sensitivity(spark, data_dir).collect()}
+    assert rows[120_000].admissions == dedup_jobs.dedup_acks(spark, data_dir).count()
+    assert rows[60_000].admissions >= rows[120_000].admissions >= rows[300_000].admissions
