@@ -72,9 +72,10 @@ def hot_request_ids(spark: SparkSession, data_dir: str, limit: int = HOT_REQUEST
 def hot_request_ids_approx(spark: SparkSession, data_dir: str, share: float = HEAVY_HITTER_SHARE) -> DataFrame:
     """Request ids holding at least ``share`` of all valid acks, with their counts.
 
-    Counts come from a partial aggregate whose per-task state is bounded by the
-    distinct ids a task sees; they are exact, so every id at or above the share is
-    reported and none below it.
+    Counts come from a partial aggregate: each task combines its own rows first and
+    Spark's hash aggregation spills to disk rather than growing without bound, so
+    no task holds every id in memory. The counts are exact, which meets any error
+    bound: every id at or above the share is reported and none below it.
     """
     per_request = ack_tables(spark, data_dir).valid.groupBy("req_id").agg(F.count(F.lit(1)).alias("acks_estimate"))
     total = per_request.agg(F.sum("acks_estimate")).scalar()
