@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ackrelay.operators.decode import decode_acks
 from ackrelay.operators.lookup import chosen_rows_for
+from ackrelay.plans import duckdb_ctes, traffic_reports
 from ackrelay.schemas import ACK_RECORD_SCHEMA
 from ackrelay.session import scratch_path
 from ackrelay.settings import AckSettings
@@ -224,3 +225,22 @@ def ack_raw_ingest(spark: SparkSession, data_dir: str, records_path: str | None
         F.sum("deliveries").cast("long").alias("deliveries")).select(
         "topic", "partition", "offset", *[F.col(f"_{f}.v").alias(f) for f in fields],
         "first_arrival_ms", "deliveries")
+
+
+# DuckDB restatements of the final tables above, used to check them.
+ACK_RAW_INGEST_SQL = """
+SELECT topic, "partition", "offset", arg_min(key, (arrival_ms, key)) AS key,
+       arg_min(value, (arrival_ms, value)) AS value, arg_min(record_ts, (arrival_ms, record_ts)) AS record_ts,
+       arg_min(timestamp_type, (arrival_ms, timestamp_type)) AS timestamp_type,
+       min(arrival_ms) AS first_arrival_ms, count(*) AS deliveries
+FROM ack_records
+GROUP BY ALL"""
+
+OUTCOME_COUNTS_STREAM_SQL = f"""{traffic_reports.OUTCOMES_CTES}
+SELECT outcome, count(*) AS records FROM outcomes GROUP BY outcome"""
+
+REQUEST_ACK_STATE_UPSERT_SQL = f"""WITH RECURSIVE {duckdb_ctes.VERDICT_CTES}
+SELECT req_id, count(*) AS acks, count(*) FILTER (WHERE admitted) AS admitted,
+       min(arrival_ms) AS first_arrival_ms, max(arrival_ms) AS last_arrival_ms,
+       max(arrival_ms) FILTER (WHERE admitted) AS last_admitted_ms
+FROM verdicts GROUP BY req_id"""

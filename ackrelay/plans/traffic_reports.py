@@ -200,7 +200,7 @@ def sink_write_load_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # DuckDB restatements of the reports above, used to check them.
 _VERDICTS = f"WITH RECURSIVE {duckdb_ctes.VERDICT_CTES}"
-_OUTCOMES = f"""WITH RECURSIVE {duckdb_ctes.VERDICT_CTES},{duckdb_ctes.CHOSEN_CTE},
+OUTCOMES_CTES = f"""WITH RECURSIVE {duckdb_ctes.VERDICT_CTES},{duckdb_ctes.CHOSEN_CTE},
 outcomes AS (
   SELECT "partition", "offset", arrival_ms, NULL::VARCHAR AS req_id, status AS outcome FROM decoded WHERE status <> 'ok'
   UNION ALL
@@ -276,11 +276,11 @@ JOIN sync_log s
   ON lower(regexp_replace(s.sync_id, '^\\s+|\\s+$', '', 'g')) = lower(regexp_replace(v.req_id, '^\\s+|\\s+$', '', 'g'))
 GROUP BY v.req_id"""
 
-OUTCOME_COUNTS_HOURLY_SQL = f"""{_OUTCOMES}
+OUTCOME_COUNTS_HOURLY_SQL = f"""{OUTCOMES_CTES}
 SELECT date_trunc('hour', make_timestamp(arrival_ms * 1000)) AS hour_start, outcome, count(*) AS records
 FROM outcomes GROUP BY ALL"""
 
-DAILY_ACK_REPORT_SQL = f"""{_OUTCOMES}
+DAILY_ACK_REPORT_SQL = f"""{OUTCOMES_CTES}
 SELECT make_timestamp(arrival_ms * 1000)::DATE AS day, count(*) AS records,
        count(*) FILTER (WHERE outcome = 'malformed') AS malformed,
        count(*) FILTER (WHERE outcome = 'missing_id') AS missing_id,

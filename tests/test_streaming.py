@@ -68,18 +68,11 @@ def test_state_upsert_equals_summary(spark, odd_dir, split_records):
     assert_same_rows(spark_rows(got.select(*want.columns)), spark_rows(want), "request_ack_state_upsert")
 
 
-RAW_INGEST_SQL = """
-SELECT topic, "partition", "offset", arg_min(key, (arrival_ms, key)) AS key,
-       arg_min(value, (arrival_ms, value)) AS value, arg_min(record_ts, (arrival_ms, record_ts)) AS record_ts,
-       arg_min(timestamp_type, (arrival_ms, timestamp_type)) AS timestamp_type,
-       min(arrival_ms) AS first_arrival_ms, count(*) AS deliveries
-FROM ack_records
-GROUP BY ALL"""
 
 
 def test_raw_ingest_holds_each_record_once(spark, odd_dir, split_records):
     got = stream_jobs.ack_raw_ingest(spark, odd_dir, records_path=split_records, max_files_per_trigger=1)
-    assert_same_rows(spark_rows(got), duck_rows(duck(odd_dir), RAW_INGEST_SQL), "ack_raw_ingest")
+    assert_same_rows(spark_rows(got), duck_rows(duck(odd_dir), stream_jobs.ACK_RAW_INGEST_SQL), "ack_raw_ingest")
     assert got.groupBy("topic", "partition", "offset").count().where(F.col("count") > 1).isEmpty()
 
 
