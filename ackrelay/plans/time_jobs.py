@@ -93,3 +93,20 @@ def machine_offset_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each machine's configured offset in signed seconds (device sign rule), null if unusable."""
     machines = read_machines(spark, data_dir).dropDuplicates(["machine_id"])
     return machines.select("machine_id", "utc_offset", offset_seconds(F.col("utc_offset")).alias("offset_s"))
+
+
+# DuckDB restatements of the offset jobs above, used to check them.
+def _offset_sql(column: str, iso_sign: bool) -> str:
+    parts = f"regexp_split_to_array({column}, '[+\\-:]')"
+    hours, minutes = f"{parts}[2]", f"{parts}[3]"
+    total = f"(TRY_CAST({hours} AS HUGEINT) * 3600 + TRY_CAST({minutes} AS HUGEINT) * 60)"
+    positive = (f"regexp_extract({column}, '[+-]') = '+'" if iso_sign else f"starts_with({column}, 'UTC+')")
+    return (f"CASE WHEN regexp_full_match(coalesce({hours}, ''), '[0-9]+') "
+            f"AND regexp_full_match(coalesce({minutes}, ''), '[0-9]+') AND {total} <= 64800 "
+            f"THEN CAST(CASE WHEN {positive} THEN {total} ELSE -{total} END AS INTEGER) END")
+
+
+UTC_OFFSET_SECONDS_SQL = f"SELECT id, utc_offset, {_offset_sql('utc_offset', False)} AS offset_s FROM terminal_times"
+UTC_OFFSET_SECONDS_ISO_SQL = f"SELECT id, utc_offset, {_offset_sql('utc_offset', True)} AS offset_s FROM terminal_times"
+MACHINE_OFFSET_SECONDS_SQL = (f"SELECT machine_id, utc_offset, {_offset_sql('utc_offset', False)} AS offset_s "
+                              "FROM (SELECT DISTINCT machine_id, utc_offset FROM machines)")

@@ -146,3 +146,23 @@ def _acknowledged_seconds(spark, data_dir):
     from ackrelay.plans.derived import ack_tables
     t = ack_tables(spark, data_dir)
     return acknowledged_changes(t.acked_ids, t.chosen).select("sync_id", "duration_s").collect()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", ["utc_offset_seconds", "utc_offset_seconds_iso", "machine_offset_seconds"])
+def test_offset_jobs_match_duckdb(spark, root, folder, name):
+    from tests.compare import duck, duck_rows
+    data_dir = f"{root}/{folder}"
+    want = duck_rows(duck(data_dir), getattr(time_jobs, f"{name.upper()}_SQL"))
+    assert_same_rows(spark_rows(getattr(time_jobs, name)(spark, data_dir)), want, f"{name}@{folder}")
+
+
+def test_offset_sql_hand_cases():
+    import duckdb
+    con = duckdb.connect()
+    con.execute("CREATE TABLE terminal_times AS SELECT * FROM (VALUES "
+                + ", ".join(f"({i}, {'NULL' if t is None else repr(t)})" for i, (t, _, _) in enumerate(OFFSET_CASES))
+                + ") v(id, utc_offset)")
+    device = dict(con.execute(time_jobs.UTC_OFFSET_SECONDS_SQL.replace("utc_offset, ", "", 1)).fetchall())
+    iso = dict(con.execute(time_jobs.UTC_OFFSET_SECONDS_ISO_SQL.replace("utc_offset, ", "", 1)).fetchall())
+    assert [(t, device[i], iso[i]) for i, (t, _, _) in enumerate(OFFSET_CASES)] == OFFSET_CASES
