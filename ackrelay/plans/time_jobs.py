@@ -110,3 +110,44 @@ UTC_OFFSET_SECONDS_SQL = f"SELECT id, utc_offset, {_offset_sql('utc_offset', Fal
 UTC_OFFSET_SECONDS_ISO_SQL = f"SELECT id, utc_offset, {_offset_sql('utc_offset', True)} AS offset_s FROM terminal_times"
 MACHINE_OFFSET_SECONDS_SQL = (f"SELECT machine_id, utc_offset, {_offset_sql('utc_offset', False)} AS offset_s "
                               "FROM (SELECT DISTINCT machine_id, utc_offset FROM machines)")
+
+
+# local_utc: each terminal-time row with utc_ts, its local time shifted by the row's
+# offset (device sign rule), or null when either input is rejected.
+_LOCAL_GROUPS = "['y', 'mo', 'd', 'h', 'mi', 's', 'dot', 'frac']"
+LOCAL_UTC_CTE = f"""
+local_fields AS (
+  SELECT *, regexp_extract(local_time, '{LOCAL_TIME_PATTERN}', {_LOCAL_GROUPS}) AS f,
+         regexp_matches(local_time, '{LOCAL_TIME_PATTERN}') AS shaped,
+         {_offset_sql('utc_offset', False)} AS offset_s
+  FROM terminal_times),
+local_values AS (
+  SELECT *, TRY_CAST(f.y AS INT) AS y, TRY_CAST(f.mo AS INT) AS mo, TRY_CAST(f.d AS INT) AS d,
+         TRY_CAST(f.h AS INT) AS h, TRY_CAST(f.mi AS INT) AS mi, TRY_CAST(f.s AS INT) AS s,
+         CASE WHEN f.frac = '' THEN 0 ELSE TRY_CAST(rpad(f.frac, 6, '0') AS INT) END AS micros
+  FROM local_fields),
+local_parsed AS (
+  SELECT *, CASE WHEN coalesce(shaped, false) AND y >= 1 AND mo BETWEEN 1 AND 12 AND d BETWEEN 1 AND 31
+                      AND mi BETWEEN 0 AND 59 AND s BETWEEN 0 AND 59
+                      AND (h BETWEEN 0 AND 23 OR (h = 24 AND mi = 0 AND s = 0 AND micros = 0))
+            THEN CAST(make_date(y, mo, 1)
+                      + to_days(least(d, day(last_day(make_date(y, mo, 1)))) - 1 + CASE WHEN h = 24 THEN 1 ELSE 0 END)
+                      AS DATE)
+                 + make_time(h % 24, mi, s + micros / 1000000.0) END AS local_ts
+  FROM local_values),
+local_utc AS (
+  SELECT *, CASE WHEN offset_s IS NOT NULL THEN local_ts - to_seconds(offset_s) END AS utc_ts
+  FROM local_parsed)"""
+
+TERMINAL_TIME_TO_UTC_SQL = f"""WITH {LOCAL_UTC_CTE}
+SELECT id, strftime(utc_ts, '%Y-%m-%d %H:%M:%S.%g') AS utc_time_ms FROM local_utc"""
+
+TERMINAL_DATE_UTC_SQL = f"""WITH {LOCAL_UTC_CTE}
+SELECT id, strftime(utc_ts, '%Y-%m-%d') AS utc_date FROM local_utc"""
+
+TERMINAL_TIME_CHECKED_SQL = f"""WITH {LOCAL_UTC_CTE}
+SELECT id, CASE WHEN utc_ts IS NOT NULL THEN local_time END AS local_time_checked FROM local_utc"""
+
+TERMINAL_TIMES_DAILY_SQL = f"""WITH {LOCAL_UTC_CTE}
+SELECT machine_id, strftime(utc_ts, '%Y-%m-%d') AS utc_date, count(*) AS records
+FROM local_utc WHERE utc_ts IS NOT NULL GROUP BY ALL"""
