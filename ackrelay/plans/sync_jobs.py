@@ -139,6 +139,9 @@ SELECT m.machine_id, m.serial_no, m.site_code,
        m.utc_offset, m.zone, m.updated_at
 FROM machines m LEFT JOIN finals f USING (machine_id)"""
 
+DURATION_INTERVALS_SQL = f"""{_BASE}
+SELECT sync_id, duration, to_seconds(duration_s) AS duration_interval FROM changes"""
+
 REQUEST_DURATIONS_SQL = f"""SELECT sync_id, cdt, udt,
   CASE WHEN cdt IS NOT NULL AND udt IS NOT NULL THEN {duckdb_ctes.DURATION_S_SQL} END AS duration_s,
   {duckdb_ctes.DURATION_TEXT_SQL} AS duration

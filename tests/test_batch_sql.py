@@ -24,6 +24,7 @@ CASES = {
     "machine_lock_changes": (sync_jobs.machine_lock_changes, sync_jobs.MACHINE_LOCK_CHANGES_SQL),
     "machine_lock_state": (sync_jobs.machine_lock_state, sync_jobs.MACHINE_LOCK_STATE_SQL),
     "request_durations": (sync_jobs.request_durations, sync_jobs.REQUEST_DURATIONS_SQL),
+    "duration_intervals": (sync_jobs.duration_intervals, sync_jobs.DURATION_INTERVALS_SQL),
     "ack_outcomes": (sync_jobs.ack_outcomes, sync_jobs.ACK_OUTCOMES_SQL),
 }
 
