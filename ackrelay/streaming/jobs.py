@@ -147,8 +147,13 @@ def sync_batch_writer(spark: SparkSession, data_dir: str, out_dir: str, settings
 
 
 def final_sync_log(spark: SparkSession, sync_log: DataFrame, out_dir: str) -> DataFrame:
-    """The sync log with every stored change set applied (update-only)."""
-    changes = spark.read.parquet(f"{out_dir}/log_changes").select("sync_id", "duration").dropDuplicates(["sync_id"])
+    """The sync log with every stored change set applied (update-only).
+
+    A request changed by several batches (its ack, then its expiry replay) holds
+    the value of the latest batch, as the target table would.
+    """
+    changes = (spark.read.parquet(f"{out_dir}/log_changes").groupBy("sync_id")
+               .agg(F.max_by("duration", "batch_id").alias("duration")))
     return apply_log_changes(sync_log, changes)
 
 
