@@ -24,15 +24,20 @@ OFFSET_ZONE_PATTERN = r"^(UTC|GMT|UT)?[+-]([0-9]{1,2}|[0-9]{2}:?[0-9]{2}|[0-9]{2
 UTC_ZONE_IDS = ("Z", "UTC", "GMT", "UT")
 
 
-def _int(text: Column, pattern: str, group: int) -> Column:
-    return F.regexp_extract(text, pattern, group).try_cast("int")
+def _field(text: Column, position: int, length: int) -> Column:
+    return F.substring(text, position, length).try_cast("int")
 
 
 def lenient_timestamp(text: Column, pattern: str) -> Column:
-    """TIMESTAMP_NTZ of a text in ``pattern`` (groups 1-6 date and time, 8 fraction), else null."""
-    year, month, day = (_int(text, pattern, g) for g in (1, 2, 3))
-    hour, minute, second = (_int(text, pattern, g) for g in (4, 5, 6))
-    fraction = F.regexp_extract(text, pattern, 8)
+    """TIMESTAMP_NTZ of a text in ``pattern``, else null.
+
+    Both accepted layouts are 'yyyy-MM-dd HH:mm:ss' plus an optional '.' and
+    fraction digits, so once the anchored pattern matches, every field sits at a
+    fixed position and is read with a substring instead of another regex match.
+    """
+    year, month, day = _field(text, 1, 4), _field(text, 6, 2), _field(text, 9, 2)
+    hour, minute, second = _field(text, 12, 2), _field(text, 15, 2), _field(text, 18, 2)
+    fraction = F.when(F.length(text) > 20, F.substring(text, 21, 6)).otherwise(F.lit(""))
     micros = F.when(fraction == "", F.lit(0)).otherwise(F.rpad(fraction, 6, "0").try_cast("int"))
     in_range = (text.rlike(pattern) & (year >= 1) & month.between(1, 12) & day.between(1, 31)
                 & minute.between(0, 59) & second.between(0, 59)
