@@ -74,4 +74,6 @@ def zone_is_valid(zone: Column, region_ids: list[str] | None = None) -> Column:
     ss = F.when(F.length(digits) == 6, F.substring(digits, 5, 2)).otherwise(F.lit("0")).try_cast("int")
     offset_ok = (zone.rlike(OFFSET_ZONE_PATTERN) & (hh <= 18) & (mm <= 59) & (ss <= 59)
                  & (hh * 3600 + mm * 60 + ss <= 18 * 3600))
-    return F.coalesce(zone.isin(*UTC_ZONE_IDS) | zone.isin(*ids) | offset_ok, F.lit(False))
+    # Most rows name a region: a hash-set lookup settles them before any regex runs.
+    return F.when(zone.isin(*UTC_ZONE_IDS) | zone.isin(*ids), F.lit(True)).otherwise(
+        F.coalesce(offset_ok, F.lit(False)))
