@@ -199,3 +199,18 @@ def test_ttl_sensitivity_matches_dedup_at_the_job_ttl(spark, root, folder):
     rows = {r.ttl_ms: r for r in dedup_jobs.dedup_ttl_sensitivity(spark, data_dir).collect()}
     assert rows[120_000].admissions == dedup_jobs.dedup_acks(spark, data_dir).count()
     assert rows[60_000].admissions >= rows[120_000].admissions >= rows[300_000].admissions
+
+
+def test_backfill_job_writes_each_result_once(spark, root, tmp_path):
+    from pyspark.errors import AnalysisException
+
+    from ackrelay.plans.backfill_job import run_backfill
+    data_dir = f"{root}/odd"
+    paths = run_backfill(spark, data_dir, str(tmp_path / "out"))
+    from tests.compare import assert_same_rows, spark_rows
+    log = spark.read.parquet(paths["sync_log"])
+    assert_same_rows(spark_rows(log), spark_rows(sync_jobs.ack_sync_backfill(spark, data_dir)), "written log")
+    assert spark.read.parquet(paths["ack_outcomes"]).count() == spark.read.parquet(
+        f"{data_dir}/ack_records.parquet").count()
+    with pytest.raises(AnalysisException):
+        run_backfill(spark, data_dir, str(tmp_path / "out"))
