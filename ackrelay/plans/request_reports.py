@@ -52,6 +52,8 @@ def long_running_requests(spark: SparkSession, data_dir: str, limit: int = LONG_
     """The acknowledged requests that took longest (ties by id)."""
     acked = _acknowledged(ack_tables(spark, data_dir))
     order = [F.col("duration_s").desc(), F.col("sync_id").asc()]
+    # orderBy + limit plans as a distributed top-k; the unpartitioned window then
+    # numbers only the ``limit`` rows it kept.
     top = acked.orderBy(*order).limit(limit)
     return (top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
             .select("rank", "sync_id", "duration_s", "duration", "machine_id", "trigger_type"))

@@ -64,6 +64,7 @@ def hot_request_ids(spark: SparkSession, data_dir: str, limit: int = HOT_REQUEST
         F.count(F.lit(1)).alias("acks"), F.count(F.when(F.col("admitted"), 1)).alias("admitted"))
     # orderBy + limit plans as a distributed top-k (per-partition top-k, then a merge).
     top = per_request.orderBy(F.col("acks").desc(), F.col("req_id").asc()).limit(limit)
+    # The unpartitioned window numbers only the ``limit`` rows the top-k kept.
     ranked = top.withColumn("rank", F.row_number().over(
         Window.orderBy(F.col("acks").desc(), F.col("req_id").asc())).cast("int"))
     return ranked.select("rank", "req_id", "acks", "admitted")
