@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from ackrelay.functions.clock import (
     LOCAL_TIME_PATTERN,
+    OFFSET_ZONE_PATTERN,
     UTC_TIME_PATTERN,
+    UTC_ZONE_IDS,
     lenient_timestamp,
+    region_zone_ids,
     zone_is_valid,
 )
 from ackrelay.functions.offsets import offset_seconds
@@ -151,3 +154,34 @@ SELECT id, CASE WHEN utc_ts IS NOT NULL THEN local_time END AS local_time_checke
 TERMINAL_TIMES_DAILY_SQL = f"""WITH {LOCAL_UTC_CTE}
 SELECT machine_id, strftime(utc_ts, '%Y-%m-%d') AS utc_date, count(*) AS records
 FROM local_utc WHERE utc_ts IS NOT NULL GROUP BY ALL"""
+
+
+def _zone_ok_sql(column: str) -> str:
+    """Zone validity in DuckDB: the ids of :func:`zone_is_valid`, the region list from this process."""
+    regions = ", ".join(f"'{zone}'" for zone in region_zone_ids())
+    utc_ids = ", ".join(f"'{zone}'" for zone in UTC_ZONE_IDS)
+    digits = f"replace(regexp_extract({column}, '{OFFSET_ZONE_PATTERN}', 2), ':', '')"
+    hh = f"TRY_CAST(CASE WHEN length({digits}) <= 2 THEN {digits} ELSE substr({digits}, 1, 2) END AS INT)"
+    mm = f"TRY_CAST(CASE WHEN length({digits}) >= 4 THEN substr({digits}, 3, 2) ELSE '0' END AS INT)"
+    ss = f"TRY_CAST(CASE WHEN length({digits}) = 6 THEN substr({digits}, 5, 2) ELSE '0' END AS INT)"
+    offset_ok = (f"(regexp_matches({column}, '{OFFSET_ZONE_PATTERN}') AND {hh} <= 18 AND {mm} <= 59 "
+                 f"AND {ss} <= 59 AND {hh} * 3600 + {mm} * 60 + {ss} <= 64800)")
+    return f"coalesce({column} IN ({utc_ids}) OR {column} IN ({regions}) OR {offset_ok}, false)"
+
+
+def _utc_time_ok_sql(column: str) -> str:
+    """Whether a UTC time text parses: exact layout and in-range fields, lenient calendar as for local times."""
+    f = f"regexp_extract({column}, '{UTC_TIME_PATTERN}', ['y', 'mo', 'd', 'h', 'mi', 's', 'dot', 'frac'])"
+    return (f"coalesce(regexp_matches({column}, '{UTC_TIME_PATTERN}') AND TRY_CAST({f}.y AS INT) >= 1 "
+            f"AND TRY_CAST({f}.mo AS INT) BETWEEN 1 AND 12 AND TRY_CAST({f}.d AS INT) BETWEEN 1 AND 31 "
+            f"AND TRY_CAST({f}.mi AS INT) BETWEEN 0 AND 59 AND TRY_CAST({f}.s AS INT) BETWEEN 0 AND 59 "
+            f"AND (TRY_CAST({f}.h AS INT) BETWEEN 0 AND 23 OR (TRY_CAST({f}.h AS INT) = 24 "
+            f"AND TRY_CAST({f}.mi AS INT) = 0 AND TRY_CAST({f}.s AS INT) = 0 AND {f}.frac = '0')), false)")
+
+
+TERMINAL_TIME_REJECTS_SQL = f"""WITH {LOCAL_UTC_CTE},
+flags AS (
+  SELECT id, machine_id, local_ts IS NULL AS bad_local_time, offset_s IS NULL AS bad_offset,
+         NOT {_utc_time_ok_sql('utc_time')} AS bad_utc_time, NOT {_zone_ok_sql('zone')} AS bad_zone
+  FROM local_utc)
+SELECT * FROM flags WHERE bad_local_time OR bad_offset OR bad_utc_time OR bad_zone"""

@@ -151,7 +151,7 @@ def _acknowledged_seconds(spark, data_dir):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", ["utc_offset_seconds", "utc_offset_seconds_iso", "machine_offset_seconds",
                                   "terminal_time_to_utc", "terminal_date_utc", "terminal_time_checked",
-                                  "terminal_times_daily"])
+                                  "terminal_times_daily", "terminal_time_rejects"])
 def test_time_jobs_match_duckdb(spark, root, folder, name):
     from tests.compare import duck, duck_rows
     data_dir = f"{root}/{folder}"
