@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
 import unicodedata
 from collections.abc import Iterator
 
@@ -29,6 +30,9 @@ WORD_END = "</w>"
 BLANKS = r"\t-\r \x85\xa0  -     　"
 WORDS = rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}++|\p{{N}}|[^{BLANKS}\p{{L}}\p{{N}}]++"
 
+#: The same for lower-case ASCII text, which the standard library matches faster.
+PLAIN_WORDS = r"[a-z]+|'(?:[stmd]|re|ve|ll)|[0-9]|[^\t-\r a-z0-9]+"
+
 
 def byte_letters() -> list[str]:
     """The printable character that stands for each byte: itself, or one from 256 on for blanks and controls."""
@@ -48,9 +52,8 @@ class WordEncoder:
             spec = json.load(file)
         ids = spec["model"]["vocab"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.tokens = np.empty(max([*ids.values(), *self.special.values()]) + 1, dtype=object)
-        for token, i in [*ids.items(), *self.special.items()]:
-            self.tokens[i] = token
+        named = {i: token for token, i in [*ids.items(), *self.special.items()]}
+        self.tokens = [named.get(i, "") for i in range(max(named) + 1)]
         letters = byte_letters()
         self.inner = np.array([ids[c] for c in letters])
         self.last = np.array([ids[c + WORD_END] for c in letters])
@@ -61,12 +64,13 @@ class WordEncoder:
         self.merged = np.array([ids[a + b] for a, b in merges])
         self.words = regex.compile(WORDS)
         self.cut = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
-        self.known: dict[str, tuple[str, str, int]] = {}
+        self.plain_words = re.compile(PLAIN_WORDS)
+        self._forget()
 
     def _key(self, left, right):
         return left * len(self.tokens) + right
 
-    def merge(self, words: list[str]) -> list[np.ndarray]:
+    def merge(self, words: list[str]) -> list[list[int]]:
         """The token ids of every word."""
         raw = [w.encode() for w in words]
         sizes = np.array([len(r) for r in raw])
@@ -95,12 +99,13 @@ class WordEncoder:
                 going[hit + 1] = False
             symbols, word = symbols[going], word[going]
         word = np.concatenate(done_words)
-        order = np.argsort(word, kind="stable")
-        return np.split(np.concatenate(done_ids)[order], np.cumsum(np.bincount(word, minlength=len(raw)))[:-1])
+        ids = np.concatenate(done_ids)[np.argsort(word, kind="stable")].tolist()
+        stops = np.cumsum(np.bincount(word, minlength=len(raw))).tolist()
+        return [ids[start:stop] for start, stop in zip([0, *stops], stops)]
 
-    def decode(self, ids) -> str:
+    def decode(self, ids: list[int]) -> str:
         """The tokens' texts joined by blanks, which is how this vocabulary is written out."""
-        return " ".join(self.tokens[np.asarray(ids, dtype=np.int64)])
+        return " ".join([self.tokens[i] for i in ids])
 
     def split(self, text: str) -> list[str]:
         """The text's words and special tokens: composed characters, lower case, white space dropped."""
@@ -109,7 +114,10 @@ class WordEncoder:
             if part in self.special:
                 found.append(part)
                 continue
-            part = part if part.isascii() else unicodedata.normalize("NFC", part)
+            if part.isascii():
+                found += self.plain_words.findall(part.lower())
+                continue
+            part = unicodedata.normalize("NFC", part)
             # Letter by letter, for a capital sigma has another small form at a word's end.
             part = "".join(map(str.lower, part)) if "Σ" in part else part.lower()
             found += self.words.findall(part)
@@ -118,16 +126,20 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> Iterator[tuple[str, str, int]]:
         """For every text its ids and its decoded tokens, each joined by blanks, and their number."""
         split = [self.split(t) for t in texts]
-        if len(self.known) > CACHED_WORDS:
-            self.known = {}
-        new = list({w for words in split for w in words if w not in self.known and w not in self.special})
-        self.known |= {t: (str(i), t, 1) for t, i in self.special.items()}
+        if len(self.ids) > CACHED_WORDS:
+            self._forget()
+        new = list(set().union(*split).difference(self.ids))
         if new:
             for word, ids in zip(new, self.merge(new)):
-                self.known[word] = " ".join(map(str, ids.tolist())), self.decode(ids), len(ids)
+                self.ids[word], self.decoded[word] = " ".join(map(str, ids)), self.decode(ids)
         for words in split:
-            parts = [self.known[w] for w in words]
-            yield " ".join([p[0] for p in parts]), " ".join([p[1] for p in parts]), sum([p[2] for p in parts])
+            ids = " ".join(map(self.ids.__getitem__, words))
+            yield ids, " ".join(map(self.decoded.__getitem__, words)), ids.count(" ") + bool(ids)
+
+    def _forget(self) -> None:
+        """Start the stores of encoded and decoded words with the special tokens alone."""
+        self.ids = {t: str(i) for t, i in self.special.items()}
+        self.decoded = {t: t for t in self.special}
 
 
 def _portions(texts: list[str]) -> Iterator[list[str]]:
