@@ -23,13 +23,19 @@ def joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def window_hashes(symbols: np.ndarray, length: int) -> np.ndarray:
-    """The hash of the ``length`` symbols from every position on, by doubling; shorter by ``length - 1``."""
+    """The hash of the ``length`` symbols from every position on, by doubling; shorter by ``length - 1``.
+
+    A polynomial in the symbols, which should be well mixed numbers themselves. The last
+    step may overlap; the symbols in the overlap then count twice.
+    """
     hashes, size = symbols, 1
     while size < length:
         step = min(size, length - size)
-        hashes = joined(hashes[:len(hashes) - step], hashes[step:]) if len(hashes) > step else hashes[:0]
+        if len(hashes) <= step:
+            return hashes[:0]
+        hashes = hashes[:-step] * np.uint64(pow(int(_A), step, 2**64)) + hashes[step:]
         size += step
-    return hashes
+    return mixed(hashes)
 
 
 def lowest(values: np.ndarray, width: int) -> np.ndarray:
