@@ -31,6 +31,8 @@ BLOCK_DOCS = 1024
 BUCKET_BYTES = 32_000_000
 #: Text bytes that are hashed at once in a task.
 PORTION_BYTES = 200_000
+#: Segments that are sorted together, unless one key has more.
+COLLECTION = 2_000
 
 _LOW = np.uint64(2**40 - 1)
 _SYMBOLS = mixed(np.arange(1, 257, dtype=np.uint64))
@@ -209,25 +211,50 @@ def suffix_order(flat: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return at
 
 
+def _window_owners(flat: np.ndarray, bounds: np.ndarray, ids: np.ndarray, window: int) -> np.ndarray:
+    """For each string's windows in turn, the smallest id of the strings that have the window."""
+    at = suffix_order(flat, bounds)[len(ids):]
+    string = np.searchsorted(bounds, at, side="right") - 1
+    long = bounds[string + 1] - at >= window
+    string, at = string[long], at[long]
+    same = np.ones(len(at) - 1, bool)
+    for i in range(window):  # the common prefix with the suffix before
+        same &= flat[at[1:] + i] == flat[at[:-1] + i]
+    first = np.flatnonzero(np.append(True, ~same))
+    places = np.append(0, np.cumsum(np.diff(bounds) - window + 1))
+    owners = np.empty(len(at), np.int64)
+    owners[places[string] + at - bounds[string]] = np.repeat(
+        np.minimum.reduceat(ids[string], first), np.diff(np.append(first, len(at))))
+    return owners
+
+
 def _owned(window: int):
-    """For every segment of a collection the smallest id that has each of its windows."""
+    """For every distinct segment the smallest id that has each of its windows.
+
+    A segment that shares no window with another one owns all of its windows already. The
+    others are sorted in collections that hold every segment of their keys.
+    """
     def run(rows: pa.Table) -> pa.Table:
-        column = rows.column("segment").combine_chunks()
+        rows = rows.sort_by("key").combine_chunks()
+        column, keys, ids = rows.column("segment").combine_chunks(), rows.column("key").to_numpy(), rows.column("owner").to_numpy()
         flat, bounds = _bytes(column)
-        ids = rows.column("owner").to_numpy()
-        at = suffix_order(flat, bounds)[len(ids):]
-        string = np.searchsorted(bounds, at, side="right") - 1
-        long = bounds[string + 1] - at >= window
-        string, at = string[long], at[long]
-        same = np.ones(max(0, len(at) - 1), bool)
-        for i in range(window):  # the common prefix with the suffix before
-            same &= flat[at[1:] + i] == flat[at[:-1] + i]
-        first = np.flatnonzero(np.append(True, ~same))
-        owner = np.repeat(np.minimum.reduceat(ids[string], first), np.diff(np.append(first, len(at))))
-        counts = np.diff(bounds) - window + 1
-        places = np.append(0, np.cumsum(counts))
-        owners = np.empty(len(at), np.int64)
-        owners[places[string] + at - bounds[string]] = owner
+        places = np.append(0, np.cumsum(np.diff(bounds) - window + 1))
+        owners = np.repeat(ids, np.diff(places))
+
+        hashes = window_hashes(_SYMBOLS[flat], window)[np.flatnonzero(window_starts(bounds, window))]
+        order = np.argsort(hashes)
+        twin = np.append(hashes[order][1:] == hashes[order][:-1], False)
+        shared = np.zeros(len(hashes), bool)
+        shared[order] = twin | np.append(False, twin[:-1])
+        sorting = np.flatnonzero(np.logical_or.reduceat(shared, places[:-1]))
+
+        new = np.append(True, keys[sorting][1:] != keys[sorting][:-1])[:len(sorting)]
+        group = (np.maximum.accumulate(np.where(new, np.arange(len(sorting)), 0))) // COLLECTION
+        for part in np.split(sorting, np.flatnonzero(np.diff(group)) + 1) if len(sorting) else []:
+            few, edges = _bytes(column.take(pa.array(part)))
+            counts = places[part + 1] - places[part]
+            into = np.arange(counts.sum()) + np.repeat(places[part] - np.append(0, np.cumsum(counts)[:-1]), counts)
+            owners[into] = _window_owners(few, edges, ids[part], window)
         return pa.table({"segment": column, "owners": pa.ListArray.from_arrays(places.astype(np.int32), owners)})
 
     return run
