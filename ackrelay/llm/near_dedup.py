@@ -66,7 +66,7 @@ def similarity_sketches(shingles: np.ndarray, bounds: np.ndarray, size: int) ->
     for turn in range(2 * size):
         drawn = mixed(shingles + mixed(np.uint64([turn + 1])))
         place = (drawn >> np.uint64(40)).astype(np.int64) % size if turn < size else turn - size
-        np.minimum.at(sketch, doc * size + place, (mixed(drawn) >> np.uint64(10)) | np.uint64(turn << 54))
+        np.minimum.at(sketch, doc * size + place, (mixed(drawn) >> np.uint64(12)) | np.uint64(turn << 52))
         open_docs = (sketch.reshape(-1, size) == _NONE).any(axis=1)
         going = open_docs[doc]
         shingles, doc = shingles[going], doc[going]

@@ -160,7 +160,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     whole = results[0]
     for part in results[1:]:
         whole = whole.unionByName(part)
-    return whole.withColumnRenamed("id", id_col)
+    return whole.select(F.col("id").alias(id_col), "n_words", "n_removed", "kept_sha256", *(["kept_text"] if with_text else []))
 
 
 def _hashed(docs: DataFrame) -> DataFrame:
