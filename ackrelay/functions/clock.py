@@ -14,14 +14,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # 'yyyy-MM-dd HH:mm:ss' with no fraction or exactly 3 or 6 fraction digits.
-LOCAL_TIME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})(\.([0-9]{3}|[0-9]{6}))?$"
+LOCAL_TIME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})(\.([0-9]{3}|[0-9]{6}))?\z"
 # 'yyyy-MM-dd HH:mm:ss.S' with exactly one fraction digit.
-UTC_TIME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})(\.([0-9]))$"
+UTC_TIME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})(\.([0-9]))\z"
 # Fixed-offset zone ids: optional UTC/GMT/UT prefix, a sign, then h, hh, hh:mm,
 # hhmm, hh:mm:ss or hhmmss.
-OFFSET_ZONE_PATTERN = r"^(UTC|GMT|UT)?[+-]([0-9]{1,2}|[0-9]{2}:?[0-9]{2}|[0-9]{2}:[0-9]{2}:[0-9]{2}|[0-9]{6})$"
+OFFSET_ZONE_PATTERN = r"^(UTC|GMT|UT)?[+-]([0-9]{1,2}|[0-9]{2}:?[0-9]{2}|[0-9]{2}:[0-9]{2}:[0-9]{2}|[0-9]{6})\z"
 # Zone ids that name UTC itself.
 UTC_ZONE_IDS = ("Z", "UTC", "GMT", "UT")
+# Names in the time-zone database that Java, and so Spark, cannot convert to.
+NOT_REGIONS = {"Factory", "ROC", "localtime", "posixrules"}
 
 
 def _field(text: Column, position: int, length: int) -> Column:
@@ -51,6 +53,18 @@ def lenient_timestamp(text: Column, pattern: str) -> Column:
     return F.when(in_range, stamp)
 
 
+def clock_text(stamp: Column, fraction_digits: int = 0) -> Column:
+    """'yyyy-MM-dd HH:mm:ss' of a TIMESTAMP_NTZ, with up to 6 fraction digits.
+
+    ``date_format`` would read the stamp as a time in the session's zone, where it may not exist.
+    """
+    text = stamp.cast("string")
+    whole = F.substring(text, 1, 19)
+    if not fraction_digits:
+        return whole
+    return F.concat(whole, F.lit("."), F.rpad(F.substring(text, 21, fraction_digits), fraction_digits, "0"))
+
+
 def local_time_accepted(text: Column) -> Column:
     """True when a local terminal time parses (see :data:`LOCAL_TIME_PATTERN`)."""
     return F.coalesce(lenient_timestamp(text, LOCAL_TIME_PATTERN).isNotNull(), F.lit(False))
@@ -58,7 +72,7 @@ def local_time_accepted(text: Column) -> Column:
 
 def region_zone_ids() -> list[str]:
     """Region ids of the standard time-zone database available to this process."""
-    return sorted(zoneinfo.available_timezones())
+    return sorted(zoneinfo.available_timezones() - NOT_REGIONS)
 
 
 def zone_is_valid(zone: Column, region_ids: list[str] | None = None) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Largest absolute offset accepted, in seconds (18 hours).
 MAX_OFFSET_S = 18 * 3600
-_DIGITS = "^[0-9]+$"
+_DIGITS = r"^[0-9]+\z"
 
 
 def offset_seconds(text: Column, iso_sign: bool = False) -> Column:

@@ -28,8 +28,8 @@ DUAL_SPELLED_FIELDS = {
 # Single-spelled payload member that supplies the device key when the record has none.
 PAYLOAD_KEY_MEMBER = "key"
 
-# Strict JSON: single-quoted strings are not JSON.
-JSON_OPTIONS = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
+# Strict JSON: single-quoted strings and NaN are not JSON.
+JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
 
 MALFORMED = "malformed"
 MISSING_ID = "missing_id"

@@ -10,6 +10,8 @@ from ackrelay.functions.payload import DUAL_SPELLED_FIELDS, OK, decode_payload
 
 def _decoded(records: DataFrame, *keep: str) -> DataFrame:
     """Parse each payload once into the struct column ``_d`` (see :func:`decode_payload`)."""
+    # A name repeated inside an unused member must not make the whole payload malformed.
+    records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return records.select(*keep, decode_payload(F.col("value").cast("string")).alias("_d"))
 
 

@@ -1,10 +1,9 @@
 """The ack job as Structured Streaming queries over the ack table, run to completion.
 
-Each job reads ``ack_records`` as a file stream on the arrival clock, writes its
-sinks and checkpoint under a fresh folder in the shared checkpoint directory, and
-returns the final table read back. A finite replay ends by restarting from the
-checkpoint with one clock record past the last deadline, so every expiry fires
-(a live stream's clock simply keeps moving); the restart also exercises recovery.
+Each job reads ``ack_records`` as a file stream, writes its sinks and checkpoint under
+a fresh folder in the shared checkpoint directory, and returns the final table read
+back. Requests are decided anew whenever a micro-batch brings acks of theirs, so the
+result is the batch job's in whatever order the records reach the stream.
 """
 
 from __future__ import annotations
@@ -15,54 +14,32 @@ from pyspark.sql import functions as F
 from ackrelay.operators.decode import decode_acks
 from ackrelay.operators.lookup import chosen_rows_for
 from ackrelay.plans import duckdb_ctes, traffic_reports
-from ackrelay.schemas import ACK_RECORD_SCHEMA
 from ackrelay.session import scratch_path
 from ackrelay.settings import AckSettings
 from ackrelay.sources import read_machines, read_sync_log, table_path
 from ackrelay.sources.stream import read_ack_stream_files
 from ackrelay.streaming.jobs import (
-    TICK_TOPIC,
-    _write_partition,
     configure_state_store,
-    dedup_events,
     final_machines,
     final_sync_log,
     live_dedup_events,
     run_available,
     run_until_caught_up,
     sync_batch_writer,
+    write_batch,
 )
+from ackrelay.streaming.recompute import latest, request_batches
 
-# Slack added past the last deadline when the replay clock is advanced at the end.
-_CLOCK_SLACK_MS = 24 * 3_600_000
-
-
-def _replay(spark: SparkSession, data_dir: str, work: str, build_and_run, settings: AckSettings,
-            records_path: str | None = None, max_files_per_trigger: int | None = None) -> None:
-    """Run ``build_and_run(stream, checkpoint)`` over the records, then again with an end clock record.
+def _run(spark: SparkSession, data_dir: str, work: str, settings: AckSettings, sink,
+         records_path: str | None, max_files_per_trigger: int | None) -> None:
+    """Read all records as a stream and give ``sink`` the events of the requests in each micro-batch.
 
     ``records_path`` (a Parquet file or folder with the ack_records columns) replaces
     the data folder's ack table; ``max_files_per_trigger`` cuts it into micro-batches.
     """
-    configure_state_store(spark)
-    source = records_path or table_path(data_dir, "ack_records")
-    ticks = f"{work}/clock"
-    spark.createDataFrame([], ACK_RECORD_SCHEMA).write.mode("overwrite").parquet(ticks)
-
-    def stream() -> DataFrame:
-        records = read_ack_stream_files(spark, source, max_files_per_trigger)
-        return records.unionByName(read_ack_stream_files(spark, ticks, max_files_per_trigger=1))
-
-    build_and_run(stream(), f"{work}/checkpoint")
-    last = spark.read.schema(ACK_RECORD_SCHEMA).parquet(source).agg(F.max("arrival_ms")).first()[0] or 0
-    # A batch runs with the watermark of the batches before it, so the second clock
-    # record (its own file, its own batch) is the one that lets the first take effect.
-    for step in (1, 2):
-        tick = spark.createDataFrame(
-            [(None, None, TICK_TOPIC, -1, -step, None, 0, last + settings.ttl_ms + step * _CLOCK_SLACK_MS)],
-            ACK_RECORD_SCHEMA)
-        tick.coalesce(1).write.mode("append").parquet(ticks)
-    build_and_run(stream(), f"{work}/checkpoint")
+    records = read_ack_stream_files(spark, records_path or table_path(data_dir, "ack_records"), max_files_per_trigger)
+    run_available(records.writeStream.foreachBatch(request_batches(spark, work, settings.ttl_ms, sink)),
+                  f"{work}/checkpoint")
 
 
 def ack_events_stream(spark: SparkSession, data_dir: str, settings: AckSettings | None = None,
@@ -71,13 +48,9 @@ def ack_events_stream(spark: SparkSession, data_dir: str, settings: AckSettings
     settings = settings or AckSettings()
     work = scratch_path(spark, "ack-events-stream")
 
-    def run(stream: DataFrame, checkpoint: str) -> None:
-        events = dedup_events(stream, settings)
-        run_available(events.writeStream.foreachBatch(
-            lambda batch, batch_id: _write_partition(batch, f"{work}/events", batch_id)), checkpoint)
-
-    _replay(spark, data_dir, work, run, settings, records_path, max_files_per_trigger)
-    return spark.read.parquet(f"{work}/events").select("req_id", "kind", "event_ms", "partition", "offset")
+    _run(spark, data_dir, work, settings, lambda batch, batch_id: write_batch(batch, f"{work}/events", batch_id),
+         records_path, max_files_per_trigger)
+    return latest(spark.read.parquet(f"{work}/events")).select("req_id", "kind", "event_ms", "partition", "offset")
 
 
 def ack_sync_stream(spark: SparkSession, data_dir: str, settings: AckSettings | None = None,
@@ -87,10 +60,7 @@ def ack_sync_stream(spark: SparkSession, data_dir: str, settings: AckSettings |
     work = scratch_path(spark, "ack-sync-stream")
     writer = sync_batch_writer(spark, data_dir, f"{work}/sinks", settings)
 
-    def run(stream: DataFrame, checkpoint: str) -> None:
-        run_available(dedup_events(stream, settings).writeStream.foreachBatch(writer), checkpoint)
-
-    _replay(spark, data_dir, work, run, settings, records_path, max_files_per_trigger)
+    _run(spark, data_dir, work, settings, writer, records_path, max_files_per_trigger)
     return final_sync_log(spark, read_sync_log(spark, data_dir), f"{work}/sinks")
 
 
@@ -121,10 +91,7 @@ def ack_sync_stream_machines(spark: SparkSession, data_dir: str, settings: AckSe
     work = scratch_path(spark, "ack-sync-stream")
     writer = sync_batch_writer(spark, data_dir, f"{work}/sinks", settings)
 
-    def run(stream: DataFrame, checkpoint: str) -> None:
-        run_available(dedup_events(stream, settings).writeStream.foreachBatch(writer), checkpoint)
-
-    _replay(spark, data_dir, work, run, settings, records_path, max_files_per_trigger)
+    _run(spark, data_dir, work, settings, writer, records_path, max_files_per_trigger)
     return final_machines(spark, read_machines(spark, data_dir), f"{work}/sinks")
 
 
@@ -147,23 +114,21 @@ def outcome_counts_stream(spark: SparkSession, data_dir: str, settings: AckSetti
         outcome = (F.when(F.col("_known").isNull(), F.lit("unmatched"))
                    .when(F.col("_no_time"), F.lit("missing_time"))
                    .when(F.col("_lock"), F.lit("applied_lock")).otherwise(F.lit("applied")))
-        applied = admitted.join(chosen, "req_id", "left").select(outcome.alias("outcome"))
-        duplicates = batch.where(F.col("kind") == "duplicate").select(F.lit("duplicate").alias("outcome"))
-        counts = applied.unionByName(duplicates).groupBy("outcome").agg(F.count(F.lit(1)).alias("records"))
-        _write_partition(counts, f"{work}/valid_counts", batch_id)
+        applied = admitted.join(chosen, "req_id", "left").select("req_id", outcome.alias("outcome"))
+        duplicates = batch.where(F.col("kind") == "duplicate").select("req_id", F.lit("duplicate").alias("outcome"))
+        counts = applied.unionByName(duplicates).groupBy("req_id", "outcome").agg(F.count(F.lit(1)).alias("records"))
+        write_batch(counts, f"{work}/valid_counts", batch_id)
         batch.unpersist()
 
     def count_bad(batch: DataFrame, batch_id: int) -> None:
-        bad = (decode_acks(batch.where(F.col("topic") != TICK_TOPIC)).where(F.col("status") != "ok")
+        bad = (decode_acks(batch).where(F.col("status") != "ok")
                .groupBy(F.col("status").alias("outcome")).agg(F.count(F.lit(1)).alias("records")))
-        _write_partition(bad, f"{work}/bad_counts", batch_id)
+        write_batch(bad, f"{work}/bad_counts", batch_id)
 
-    def run(stream: DataFrame, checkpoint: str) -> None:
-        run_available(dedup_events(stream, settings).writeStream.foreachBatch(count_batch), checkpoint)
-        run_available(stream.writeStream.foreachBatch(count_bad), checkpoint + "-bad")
-
-    _replay(spark, data_dir, work, run, settings, records_path, max_files_per_trigger)
-    totals = (spark.read.parquet(f"{work}/valid_counts").unionByName(spark.read.parquet(f"{work}/bad_counts"))
+    _run(spark, data_dir, work, settings, count_batch, records_path, max_files_per_trigger)
+    records = read_ack_stream_files(spark, records_path or table_path(data_dir, "ack_records"), max_files_per_trigger)
+    run_available(records.writeStream.foreachBatch(count_bad), f"{work}/checkpoint-bad")
+    totals = (latest(spark.read.parquet(f"{work}/valid_counts")).drop("req_id").unionByName(spark.read.parquet(f"{work}/bad_counts").drop("batch_id"))
               .groupBy("outcome").agg(F.sum("records").cast("long").alias("records")))
     return totals.where(F.col("records") > 0)
 
@@ -176,20 +141,14 @@ def request_ack_state_upsert(spark: SparkSession, data_dir: str, settings: AckSe
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         acks = batch.where(F.col("kind") != "expired")
-        delta = acks.groupBy("req_id").agg(
+        state = acks.groupBy("req_id").agg(
             F.count(F.lit(1)).alias("acks"), F.count(F.when(F.col("kind") == "ack", 1)).alias("admitted"),
             F.min("event_ms").alias("first_arrival_ms"), F.max("event_ms").alias("last_arrival_ms"),
             F.max(F.when(F.col("kind") == "ack", F.col("event_ms"))).alias("last_admitted_ms"))
-        _write_partition(delta, f"{work}/deltas", batch_id)
-
-    def run(stream: DataFrame, checkpoint: str) -> None:
-        run_available(dedup_events(stream, settings).writeStream.foreachBatch(merge), checkpoint)
+        write_batch(state, f"{work}/states", batch_id)
 
-    _replay(spark, data_dir, work, run, settings, records_path, max_files_per_trigger)
-    return (spark.read.parquet(f"{work}/deltas").groupBy("req_id").agg(
-        F.sum("acks").cast("long").alias("acks"), F.sum("admitted").cast("long").alias("admitted"),
-        F.min("first_arrival_ms").alias("first_arrival_ms"), F.max("last_arrival_ms").alias("last_arrival_ms"),
-        F.max("last_admitted_ms").alias("last_admitted_ms")))
+    _run(spark, data_dir, work, settings, merge, records_path, max_files_per_trigger)
+    return latest(spark.read.parquet(f"{work}/states"))
 
 
 def ack_raw_ingest(spark: SparkSession, data_dir: str, records_path: str | None = None,
@@ -213,7 +172,7 @@ def ack_raw_ingest(spark: SparkSession, data_dir: str, records_path: str | None
             *[F.min(F.when(F.col(f).isNotNull(), F.struct(F.col("arrival_ms").alias("t"), F.col(f).alias("v"))))
               .alias(f"_{f}") for f in fields],
             F.min("arrival_ms").alias("first_arrival_ms"), F.count(F.lit(1)).alias("deliveries"))
-        _write_partition(per_record, f"{work}/raw", batch_id)
+        write_batch(per_record, f"{work}/raw", batch_id)
 
     stream = read_ack_stream_files(spark, records_path or table_path(data_dir, "ack_records"),
                                    max_files_per_trigger)

@@ -9,6 +9,7 @@ from ackrelay.functions.clock import (
     LOCAL_TIME_PATTERN,
     OFFSET_ZONE_PATTERN,
     UTC_TIME_PATTERN,
+    clock_text,
     UTC_ZONE_IDS,
     lenient_timestamp,
     region_zone_ids,
@@ -42,13 +43,13 @@ def utc_offset_seconds_iso(spark: SparkSession, data_dir: str) -> DataFrame:
 def terminal_time_to_utc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Local terminal times to UTC 'yyyy-MM-dd HH:mm:ss.SSS' using each row's offset."""
     return _utc_of_local(read_terminal_times(spark, data_dir)).select(
-        "id", F.date_format("utc_ts", "yyyy-MM-dd HH:mm:ss.SSS").alias("utc_time_ms"))
+        "id", clock_text(F.col("utc_ts"), 3).alias("utc_time_ms"))
 
 
 def terminal_date_utc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The UTC calendar date of each local terminal time."""
     return _utc_of_local(read_terminal_times(spark, data_dir)).select(
-        "id", F.date_format("utc_ts", "yyyy-MM-dd").alias("utc_date"))
+        "id", F.to_date("utc_ts").cast("string").alias("utc_date"))
 
 
 def terminal_time_checked(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +70,7 @@ def _local_of_utc(times: DataFrame) -> DataFrame:
 def utc_to_local_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """UTC times rendered in each row's zone as 'yyyy-MM-dd HH:mm:ss'."""
     return _local_of_utc(read_terminal_times(spark, data_dir)).select(
-        "id", F.date_format("zone_ts", "yyyy-MM-dd HH:mm:ss").alias("local_text"))
+        "id", clock_text(F.col("zone_ts")).alias("local_text"))
 
 
 def terminal_time_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +88,7 @@ def terminal_time_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def terminal_times_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Terminal times per machine and UTC day, rejected rows left out."""
     dated = _utc_of_local(read_terminal_times(spark, data_dir)).select(
-        "machine_id", F.date_format("utc_ts", "yyyy-MM-dd").alias("utc_date"))
+        "machine_id", F.to_date("utc_ts").cast("string").alias("utc_date"))
     return (dated.where(F.col("utc_date").isNotNull())
             .groupBy("machine_id", "utc_date").agg(F.count(F.lit(1)).alias("records")))
 

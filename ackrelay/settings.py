@@ -20,10 +20,9 @@ class AckSettings:
     lock_type: the trigger_type of lock requests.
     replay_expired: apply each admission a second time when its TTL ends, as the
         deployed job does (the expiry event goes through the same sink).
-    max_disorder: the arrival-clock stream's watermark delay. Acks are decided in
-        arrival order once the watermark passes them, so records that reach the
-        stream up to this much out of order (across topic partitions) give the same
-        verdicts as the batch job; later ones are decided on arrival.
+    max_disorder: the watermark delay of a live job on the arrival clock. Such a job
+        stamps records as it reads them, so they are hardly ever late; Spark drops a
+        record that is later than this. Replays of stored records use no watermark.
     """
 
     ttl_ms: int = DEFAULT_TTL_MS

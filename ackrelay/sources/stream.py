@@ -12,14 +12,15 @@ REQUIRED_KAFKA_SETTINGS = ("kafka.bootstrap.servers", "subscribe")
 
 
 def kafka_options(bootstrap_servers: str, topic: str, security: dict | None = None,
-                  max_offsets_per_trigger: int | None = None) -> dict:
+                  max_offsets_per_trigger: int | None = None, fail_on_data_loss: bool = True) -> dict:
     """Reader options for the ack topic: start at the checkpointed position, else the earliest.
 
     ``security`` carries ``kafka.*`` client settings such as SASL and TLS. Offsets
-    are tracked in the query checkpoint, not committed to the consumer group.
+    are tracked in the query checkpoint, not committed to the consumer group. A job whose
+    offsets were deleted before it read them fails, unless ``fail_on_data_loss`` is off.
     """
     options = {"kafka.bootstrap.servers": bootstrap_servers, "subscribe": topic,
-               "startingOffsets": "earliest", "failOnDataLoss": "false"}
+               "startingOffsets": "earliest", "failOnDataLoss": str(fail_on_data_loss).lower()}
     if max_offsets_per_trigger:
         options["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
     for key, value in (security or {}).items():

@@ -102,7 +102,8 @@ def run_until_caught_up(query_builder, checkpoint: str, trigger_interval: str =
         raise query.exception()
 
 
-def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Store the rows under their batch id; a batch that runs again replaces its own rows."""
     (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
 
@@ -118,7 +119,7 @@ def run_available(query_builder, checkpoint: str) -> None:
 def start_event_sink(events: DataFrame, out_path: str, checkpoint: str) -> None:
     """Append the event stream into a Parquet table, one partition per batch id."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        _write_partition(batch, out_path, batch_id)
+        write_batch(batch, out_path, batch_id)
 
     run_available(events.writeStream.foreachBatch(write), checkpoint)
 
@@ -138,9 +139,9 @@ def sync_batch_writer(spark: SparkSession, data_dir: str, out_dir: str, settings
         applied = applied.persist()
         chosen = chosen_rows_for(read_sync_log(spark, data_dir), applied)
         changes = acknowledged_changes(applied.select("req_id").distinct(), chosen)
-        _write_partition(changes.select("sync_id", "duration"), f"{out_dir}/log_changes", batch_id)
+        write_batch(changes.select("sync_id", "duration"), f"{out_dir}/log_changes", batch_id)
         writes = lock_writes(lookup_requests(applied, chosen), settings.lock_type)
-        _write_partition(writes, f"{out_dir}/lock_writes", batch_id)
+        write_batch(writes, f"{out_dir}/lock_writes", batch_id)
         applied.unpersist()
 
     return write
@@ -158,7 +159,8 @@ def final_sync_log(spark: SparkSession, sync_log: DataFrame, out_dir: str) -> Da
 
 
 def final_machines(spark: SparkSession, machines: DataFrame, out_dir: str) -> DataFrame:
-    """The machine table with the winning lock write of all change sets applied."""
+    """The machine table with the winning lock write of each request's latest change set applied."""
     from ackrelay.operators.updates import final_lock_writes
-    writes = spark.read.parquet(f"{out_dir}/lock_writes").drop("batch_id")
+    from ackrelay.streaming.recompute import latest
+    writes = latest(spark.read.parquet(f"{out_dir}/lock_writes"))
     return apply_lock_changes(machines, final_lock_writes(writes))

@@ -1,0 +1,54 @@
+"""Deduplication of a replayed ack stream that no cut into micro-batches can change.
+
+An ack can reach the stream long after later acks of its request, for topic partitions
+are read at different speeds. A watermark would drop it. Here every micro-batch lands its
+acks, and the requests it touches are decided anew from all their landed acks with the
+batch rule. Sinks store the result under the batch id, and for each request only its
+latest batch counts. A batch that runs again overwrites its own output.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ackrelay.operators.decode import valid_acks
+from ackrelay.operators.dedup import label_acks, label_instants
+from ackrelay.operators.updates import KIND_ACK, KIND_DUPLICATE, KIND_EXPIRED
+from ackrelay.session import checkpoint_dir
+from ackrelay.streaming.jobs import write_batch
+
+
+def labelled_events(valid: DataFrame, ttl_ms: int) -> DataFrame:
+    """Acks, duplicates and expiries of valid acks: req_id, kind, event_ms, partition, offset."""
+    verdicts = label_acks(valid, ttl_ms, label_instants(valid, ttl_ms))
+    acks = verdicts.select("req_id", F.when(F.col("admitted"), KIND_ACK).otherwise(KIND_DUPLICATE).alias("kind"),
+                           F.col("arrival_ms").alias("event_ms"), "partition", "offset")
+    expiries = verdicts.where("admitted").select(
+        "req_id", F.lit(KIND_EXPIRED).alias("kind"), (F.col("arrival_ms") + ttl_ms).alias("event_ms"),
+        F.lit(None).cast("int").alias("partition"), F.lit(None).cast("long").alias("offset"))
+    return acks.unionByName(expiries)
+
+
+def request_batches(spark: SparkSession, work: str, ttl_ms: int,
+                    sink: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """A foreachBatch function that gives ``sink`` all events of the requests in each batch."""
+    checkpoint_dir(spark)
+
+    def write(records: DataFrame, batch_id: int) -> None:
+        write_batch(valid_acks(records), f"{work}/acks", batch_id)
+        landed = (spark.read.schema("req_id string, partition int, offset long, arrival_ms long, batch_id int")
+                  .parquet(f"{work}/acks").where(F.col("batch_id") <= batch_id))
+        touched = landed.where(F.col("batch_id") == batch_id).select("req_id").distinct()
+        affected = landed.drop("batch_id").join(touched, "req_id", "left_semi")
+        sink(labelled_events(affected, ttl_ms), batch_id)
+
+    return write
+
+
+def latest(stored: DataFrame) -> DataFrame:
+    """Of rows stored with ``req_id`` and ``batch_id``, those of each request's latest batch."""
+    newest = stored.groupBy("req_id").agg(F.max("batch_id").alias("batch_id"))
+    return stored.join(newest, ["req_id", "batch_id"]).drop("batch_id")

@@ -1,8 +1,7 @@
 """The streaming ack jobs equal their batch forms, however the stream is cut into micro-batches.
 
-The odd tables (nulls, repeated rows and keys) are replayed from three files cut by
-arrival time, one file per micro-batch, and each job also restarts once from its
-checkpoint before the clock passes the last deadline.
+The odd tables (nulls, repeated rows and keys) are replayed one file per micro-batch,
+from files cut by arrival time in reverse and from files cut by topic partition.
 """
 
 from __future__ import annotations
@@ -26,15 +25,18 @@ def odd_dir(root):
     return f"{root}/odd"
 
 
-@pytest.fixture(scope="module")
-def split_records(odd_dir, tmp_path_factory):
-    """The odd ack table as three Parquet files in arrival order."""
+@pytest.fixture(scope="module", params=["newest first", "by partition"])
+def split_records(odd_dir, tmp_path_factory, request):
+    """The odd ack table as Parquet files that the stream reads far out of arrival order."""
     table = pq.read_table(f"{odd_dir}/ack_records.parquet")
-    table = table.take(pc.sort_indices(table, sort_keys=[("arrival_ms", "ascending")]))
+    order = [("arrival_ms", "descending")] if request.param == "newest first" else [("partition", "ascending")]
+    table = table.take(pc.sort_indices(table, sort_keys=order))
     folder = tmp_path_factory.mktemp("split-records")
     step = -(-table.num_rows // PIECES)
     for i in range(PIECES):
-        pq.write_table(table.slice(i * step, step), os.path.join(folder, f"part-{i}.parquet"))
+        path = os.path.join(folder, f"part-{i}.parquet")
+        pq.write_table(table.slice(i * step, step), path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))  # the order in which the stream takes the files
     return str(folder)
 
 
