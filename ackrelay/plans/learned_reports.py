@@ -137,9 +137,14 @@ def _risk() -> F.Column:
 
 
 def score_open_requests(features: DataFrame) -> DataFrame:
-    """Fit on every logged request and score the ones still open (status other than 1)."""
-    model = risk_pipeline().fit(features)
-    open_requests = features.where(F.col("label") == F.lit(1.0))
+    """Fit on the logged requests and score those still open.
+
+    A request with status 1 that no ack explains was acknowledged before, so it is
+    neither open nor an example of one that stays unacknowledged.
+    """
+    explained = features.where((F.col("label") == F.lit(0.0)) | (F.col("status") != 1))
+    model = risk_pipeline().fit(explained)
+    open_requests = explained.where(F.col("label") == F.lit(1.0))
     scored = model.transform(open_requests)
     return scored.select("sync_id", "machine_id", "trigger_type", "cdt", "status",
                          _risk().alias("risk"))

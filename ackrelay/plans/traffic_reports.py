@@ -16,6 +16,8 @@ LATE_AFTER_MS = 3_600_000
 HOT_REQUEST_LIMIT = 20
 # Heavy-hitter share: every id with at least this share of valid acks is reported.
 HEAVY_HITTER_SHARE = 0.01
+# Request ids the heavy-hitter sketch tracks; its error is about 3.5 / this share of all acks.
+HEAVY_HITTER_TRACKED = 20_000
 # Relative standard deviation asked of the distinct-count sketch.
 DISTINCT_RSD = 0.01
 
@@ -71,17 +73,17 @@ def hot_request_ids(spark: SparkSession, data_dir: str, limit: int = HOT_REQUEST
 
 
 def hot_request_ids_approx(spark: SparkSession, data_dir: str, share: float = HEAVY_HITTER_SHARE) -> DataFrame:
-    """Request ids holding at least ``share`` of all valid acks, with their counts.
+    """Request ids holding at least ``share`` of all valid acks, with estimated counts.
 
-    Counts come from a partial aggregate: each task combines its own rows first and
-    Spark's hash aggregation spills to disk rather than growing without bound, so
-    no task holds every id in memory. The counts are exact, which meets any error
-    bound: every id at or above the share is reported and none below it.
+    A frequent-items sketch tracks a fixed number of ids, whatever the number of
+    requests, and its counts are off by well under a tenth of ``share``. Ids that close
+    below the share may be reported too.
     """
-    per_request = ack_tables(spark, data_dir).valid.groupBy("req_id").agg(F.count(F.lit(1)).alias("acks_estimate"))
-    total = per_request.agg(F.sum("acks_estimate")).scalar()
-    return (per_request.where(F.col("acks_estimate") >= F.lit(share) * total)
-            .select("req_id", "acks_estimate"))
+    valid = ack_tables(spark, data_dir).valid
+    sketch = valid.agg(F.count(F.lit(1)).alias("total"),
+                       F.expr(f"approx_top_k(req_id, {int(2 / share)}, {HEAVY_HITTER_TRACKED})").alias("top"))
+    return (sketch.select("total", F.inline("top")).where(F.col("count") >= F.lit(0.9 * share) * F.col("total"))
+            .select(F.col("item").alias("req_id"), F.col("count").alias("acks_estimate")))
 
 
 def distinct_requests_hourly_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,3 +24,8 @@ def test_library_and_tests_import_neither_entry_nor_checks():
     files = list((ROOT / "ackrelay").rglob("*.py")) + list((ROOT / "tests").glob("*.py"))
     offenders = {str(f.relative_to(ROOT)) for f in files if _imported_modules(f) & FORBIDDEN}
     assert not offenders
+
+
+def test_the_core_does_not_depend_on_the_text_operators():
+    files = [f for f in (ROOT / "ackrelay").rglob("*.py") if "llm" not in f.relative_to(ROOT).parts]
+    assert not [f.name for f in files if "ackrelay.llm" in f.read_text() or "corpus_pipeline" in f.read_text()]
