@@ -4,7 +4,8 @@ Only strings that may be repeated are sorted. Every string of the window's lengt
 represented by the lowest hash of its shorter substrings, so equal strings have equal
 representatives. Tasks exchange the representatives of blocks of documents, packed, and
 learn which ones occur twice. The strings around those are cut out as short segments, and
-segments with equal representatives meet in one task.
+segments with equal representatives meet in one task, which answers each block with the
+windows that are gone. Whatever travels is compressed first.
 
 There the segments form a collection whose suffixes are ordered column by column: each
 round puts one more symbol in front of every segment, and the transform of the round
@@ -19,9 +20,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ackrelay.llm.tables import read_table, stored
+from ackrelay.llm.tables import read_table
 from ackrelay.llm.windows import lowest, mixed, window_hashes, window_starts
 
 WINDOW_BYTES = 50
@@ -31,10 +33,10 @@ BLOCK_DOCS = 1024
 BUCKET_BYTES = 32_000_000
 #: Text bytes that are hashed at once in a task.
 PORTION_BYTES = 200_000
-#: Segments that are sorted together, unless one key has more.
-COLLECTION = 2_000
+#: Segments that are compared by hash together, and those that are sorted together, unless one key has more.
+COMPARED, COLLECTION = 50_000, 2_000
 
-_LOW = np.uint64(2**40 - 1)
+_LOW = np.uint64(2**32 - 1)
 _SYMBOLS = mixed(np.arange(1, 257, dtype=np.uint64))
 
 
@@ -81,23 +83,36 @@ def _runs(column: pa.Array, window: int) -> tuple[np.ndarray, np.ndarray, np.nda
 
 
 def _packed(values: np.ndarray) -> np.ndarray:
-    """Five bytes for each number below 2 ** 40."""
-    return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5])
+    """Four bytes for each number: tasks tell apart by them what one bucket holds."""
+    return values.astype("<u4").view(np.uint8)
 
 
 def _unpacked(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     flat, bounds = _bytes(column)
-    wide = np.zeros((len(flat) // 5, 8), np.uint8)
-    wide[:, :5] = flat.reshape(-1, 5)
-    return wide.view("<u8").ravel(), bounds // 5
+    return np.frombuffer(flat.tobytes(), "<u4").astype(np.uint64), bounds // 4
 
 
 def _binary(flat: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(flat))])
 
 
+def _squeezed(*numbers: np.ndarray) -> bytes:
+    """Columns of equal length, compressed; bytes of one rank stand together, as the high ones are mostly zero."""
+    table = np.stack([x.astype(np.int64) for x in numbers])
+    return zstandard.compress(table.view(np.uint8).reshape(-1, 8).T.tobytes())
+
+
+def _loosened(packed: list[bytes], columns: int) -> tuple[np.ndarray, np.ndarray]:
+    """The columns of all packed tables behind each other, and the tables' lengths."""
+    tables = [np.zeros((columns, 0), np.int64)]
+    for data in packed:
+        ranks = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1)
+        tables.append(np.ascontiguousarray(ranks.T).view(np.int64).reshape(columns, -1))
+    return np.concatenate(tables, axis=1), np.array([t.shape[1] for t in tables[1:]], np.int64)
+
+
 def _bucket(representative: np.ndarray, buckets: int) -> np.ndarray:
-    return (representative >> np.uint64(40)) % np.uint64(buckets)
+    return (representative >> np.uint64(32)) % np.uint64(buckets)
 
 
 def _sent(window: int, buckets: int):
@@ -117,7 +132,7 @@ def _sent(window: int, buckets: int):
                 value, block, bucket = value[keep] & _LOW, block[keep], bucket[keep]
                 first = np.flatnonzero(np.append(True, (block[1:] != block[:-1]) | (bucket[1:] != bucket[:-1]))[:len(value)])
                 yield pa.record_batch({"bucket": bucket[first].astype(np.int32), "block": block[first],
-                                       "packed": _binary(_packed(value), 5 * np.append(first, len(value)))})
+                                       "packed": _binary(_packed(value), 4 * np.append(first, len(value)))})
 
     return run
 
@@ -129,65 +144,83 @@ def _answered(rows: pa.Table) -> pa.Table:
     found, counts = np.unique(values, return_counts=True)
     again = counts[np.searchsorted(found, values)] > 1
     kept = np.append(0, np.cumsum(again))[bounds]
-    return pa.table({"bucket": rows.column("bucket"), "block": rows.column("block"), "packed": _binary(_packed(values[again]), 5 * kept)})
-
-
-def _judged(window: int, buckets: int):
-    """Reads each block's answers, then its texts; passes on the texts and where they may be repeated."""
-    import zstandard
-
+    return pa.table({"bucket": rows.column("bucket"), "block": rows.column("block"), "packed": _binary(_packed(values[again]), 4 * kept)})
+
+
+def _shrunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The texts, compressed, as rows that stand behind the answers to their block."""
+    pack = zstandard.ZstdCompressor(3).compress
+    for rows in batches:
+        zeros = np.zeros(len(rows), np.int32)
+        yield pa.record_batch({"block": rows.column("id").to_numpy() // BLOCK_DOCS, "kind": zeros + 1, "bucket": zeros, "id": rows.column("id"),
+                               "packed": pa.array([pack(x.as_py().encode()) for x in rows.column("text")], pa.binary())})
+
+
+def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[pa.RecordBatch], np.ndarray, pa.Array]]:
+    """Of rows in the order of block and kind: each block, its answers, and the ids and texts of some of its documents."""
+    unpack = zstandard.ZstdDecompressor().decompress
+    current, answers = None, []
+    for rows in batches:
+        blocks, kinds = rows.column("block").to_numpy(), rows.column("kind").to_numpy()
+        edges = np.flatnonzero(np.append(True, (blocks[1:] != blocks[:-1]) | (kinds[1:] != kinds[:-1]))[:len(blocks)])
+        for start, stop in zip(edges, np.append(edges[1:], len(blocks))):
+            part = rows.slice(start, stop - start)
+            if blocks[start] != current:
+                current, answers = blocks[start], []
+            if kinds[start] == 0:
+                answers.append(part)
+            else:
+                yield current, answers, part.column("id").to_numpy(), pa.array([unpack(x.as_py()) for x in part.column("packed")], pa.binary())
+
+
+def _least(codes: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """The smallest id of every code."""
+    least = np.full(codes.max(initial=-1) + 1, np.iinfo(np.int64).max)
+    np.minimum.at(least, codes, ids)
+    return least
+
+
+def _suspects(texts: pa.Array, known: np.ndarray, window: int, buckets: int) -> Iterator[tuple[pa.Array, ...]]:
+    """``(segments, text, start, windows, representative)``: the bytes of every run of windows that may be repeated."""
+    for low, high in _portions(texts):
+        part = texts.slice(low, high - low)
+        doc, start, count, value = _runs(part, window)
+        wanted = (value & _LOW) | _bucket(value, buckets) << np.uint64(32)
+        again = known[np.searchsorted(known, wanted)] == wanted
+        doc, start, count, value = doc[again], start[again], count[again], value[again]
+        flat, bounds = _bytes(part)
+        edges = np.append(0, np.cumsum(count + window - 1))
+        at = np.arange(edges[-1]) + np.repeat(bounds[doc] + start - edges[:-1], np.diff(edges))
+        yield _binary(flat[at], edges), low + doc, start, count, value
+
+
+def _segments(window: int, buckets: int):
+    """``(bucket, block, packed, segments)``: what each block asks of each bucket.
+
+    ``packed`` holds id, start, number of windows and representative of the segments. Where
+    a smaller id of the same block has a segment too, all its windows are gone: those rows
+    have no ``segments``, need no answer, and go to any bucket, so that a segment that very
+    many documents share does not gather in one.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unpack = zstandard.ZstdDecompressor().decompress
-        current, answers, known = None, [], None
-        for rows in batches:
-            blocks, kinds = rows.column("block").to_numpy(), rows.column("kind").to_numpy()
-            edges = np.flatnonzero(np.append(True, (blocks[1:] != blocks[:-1]) | (kinds[1:] != kinds[:-1])))
-            for start, stop in zip(edges, np.append(edges[1:], len(blocks))):
-                part = rows.slice(start, stop - start)
-                if blocks[start] != current:
-                    current, answers, known = blocks[start], [], None
-                if kinds[start] == 0:
-                    values, bounds = _unpacked(part.column("packed"))
-                    bucket = np.repeat(part.column("bucket").to_numpy().astype(np.uint64), np.diff(bounds))
-                    answers.append(values | bucket << np.uint64(40))
-                    continue
-                if known is None:
-                    known = np.unique(np.concatenate([*answers, np.array([2**64 - 1], np.uint64)]))
-                texts = pa.array([unpack(x.as_py()) for x in part.column("packed")], pa.binary())
-                for low, high in _portions(texts):
-                    yield _suspects(part.column("id").slice(low, high - low), texts.slice(low, high - low), known, window, buckets)
-
-    return run
-
-
-def _suspects(ids: pa.Array, texts: pa.Array, known: np.ndarray, window: int, buckets: int) -> pa.RecordBatch:
-    doc, start, count, value = _runs(texts, window)
-    wanted = (value & _LOW) | _bucket(value, buckets) << np.uint64(40)
-    again = known[np.searchsorted(known, wanted)] == wanted
-    bounds = np.append(0, np.cumsum(np.bincount(doc[again], minlength=len(texts)))).astype(np.int32)
-    lists = {"starts": start[again].astype(np.int32), "counts": count[again].astype(np.int32), "keys": value[again].view(np.int64)}
-    clean = np.diff(bounds) == 0
-    data = texts.to_pylist()
-    return pa.record_batch({
-        "id": ids, "n_bytes": pa.array([len(t) for t in data], pa.int64()),
-        "text": pa.array([None if c else t for t, c in zip(data, clean)], pa.binary()),
-        "kept_sha256": pa.array([hashlib.sha256(t).hexdigest() if c else None for t, c in zip(data, clean)], pa.string()),
-        **{k: pa.ListArray.from_arrays(bounds, v) for k, v in lists.items()}})
-
-
-def _segments(window: int):
-    """``(key, segment, id, start)``: the bytes of every run of windows that may be repeated."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            for low, high in _portions(rows.column("text")):
-                part = rows.slice(low, high - low)
-                flat, bounds = _bytes(part.column("text"))
-                starts, counts, keys = (part.column(c).flatten().to_numpy() for c in ("starts", "counts", "keys"))
-                doc = np.repeat(np.arange(len(part)), part.column("starts").value_lengths().to_numpy())
-                ends = np.cumsum(counts.astype(np.int64) + window - 1)
-                edges = np.append(0, ends)
-                at = np.arange(edges[-1]) + np.repeat(bounds[doc] + starts - edges[:-1], np.diff(edges))
-                yield pa.record_batch({"key": keys, "segment": _binary(flat[at], edges), "id": part.column("id").take(pa.array(doc)), "start": starts})
+        for block, answers, ids, texts in _met(batches):
+            known = [np.array([2**64 - 1], np.uint64)]
+            for part in answers:
+                values, bounds = _unpacked(part.column("packed"))
+                known.append(values | np.repeat(part.column("bucket").to_numpy().astype(np.uint64), np.diff(bounds)) << np.uint64(32))
+            segments, *numbers = zip(*_suspects(texts, np.unique(np.concatenate(known)), window, buckets))
+            segments, (doc, start, count, value) = pa.concat_arrays(segments), map(np.concatenate, numbers)
+            codes, owner = segments.dictionary_encode().indices.to_numpy(), ids[doc]
+            gone = owner > _least(codes, owner)[codes]
+            rows = [(block % buckets, _squeezed(owner[gone], start[gone], count[gone]), None)] if gone.any() else []
+            asked = np.flatnonzero(~gone)
+            bucket = _bucket(value[asked], buckets).astype(np.int64)
+            order = np.argsort(bucket, kind="stable")
+            for some in np.split(asked[order], np.flatnonzero(np.diff(bucket[order])) + 1) if len(asked) else []:
+                rows.append((int(_bucket(value[some[0]], buckets)), _squeezed(owner[some], start[some], count[some], value[some] & _LOW),
+                             zstandard.compress(_bytes(segments.take(pa.array(some)))[0].tobytes())))
+            yield pa.record_batch({"bucket": pa.array([r[0] for r in rows], pa.int32()), "block": pa.array([block] * len(rows), pa.int64()),
+                                   "packed": pa.array([r[1] for r in rows], pa.binary()), "segments": pa.array([r[2] for r in rows], pa.binary())})
 
     return run
 
@@ -228,52 +261,90 @@ def _window_owners(flat: np.ndarray, bounds: np.ndarray, ids: np.ndarray, window
     return owners
 
 
-def _owned(window: int):
-    """For every distinct segment the smallest id that has each of its windows.
+def _whole_keys(rows: np.ndarray, keys: np.ndarray, size: int) -> list[np.ndarray]:
+    """Rows in the order of their keys, in stretches of about ``size`` that hold all rows of their keys."""
+    if not len(rows):
+        return []
+    new = np.append(True, keys[rows][1:] != keys[rows][:-1])
+    group = np.maximum.accumulate(np.where(new, np.arange(len(rows)), 0)) // size
+    return np.split(rows, np.flatnonzero(np.diff(group)) + 1)
+
+
+def _owners(segments: pa.Array, keys: np.ndarray, ids: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """For the windows of distinct segments in turn the smallest id that has each, and where each segment's begin.
 
     A segment that shares no window with another one owns all of its windows already. The
     others are sorted in collections that hold every segment of their keys.
     """
-    def run(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("key").combine_chunks()
-        column, keys, ids = rows.column("segment").combine_chunks(), rows.column("key").to_numpy(), rows.column("owner").to_numpy()
-        flat, bounds = _bytes(column)
-        places = np.append(0, np.cumsum(np.diff(bounds) - window + 1))
-        owners = np.repeat(ids, np.diff(places))
-
-        hashes = window_hashes(_SYMBOLS[flat], window)[np.flatnonzero(window_starts(bounds, window))]
+    _, bounds = _bytes(segments)
+    places = np.append(0, np.cumsum(np.diff(bounds) - window + 1))
+    owners = np.repeat(ids, np.diff(places))
+    for some in _whole_keys(np.argsort(keys, kind="stable"), keys, COMPARED):
+        flat, edges = _bytes(segments.take(pa.array(some)))
+        hashes = window_hashes(_SYMBOLS[flat], window)[np.flatnonzero(window_starts(edges, window))]
         order = np.argsort(hashes)
         twin = np.append(hashes[order][1:] == hashes[order][:-1], False)
         shared = np.zeros(len(hashes), bool)
         shared[order] = twin | np.append(False, twin[:-1])
-        sorting = np.flatnonzero(np.logical_or.reduceat(shared, places[:-1]))
-
-        new = np.append(True, keys[sorting][1:] != keys[sorting][:-1])[:len(sorting)]
-        group = (np.maximum.accumulate(np.where(new, np.arange(len(sorting)), 0))) // COLLECTION
-        for part in np.split(sorting, np.flatnonzero(np.diff(group)) + 1) if len(sorting) else []:
-            few, edges = _bytes(column.take(pa.array(part)))
+        first = np.append(0, np.cumsum(np.diff(edges) - window + 1))[:-1]
+        for part in _whole_keys(some[np.logical_or.reduceat(shared, first)], keys, COLLECTION):
+            few, edges = _bytes(segments.take(pa.array(part)))
             counts = places[part + 1] - places[part]
             into = np.arange(counts.sum()) + np.repeat(places[part] - np.append(0, np.cumsum(counts)[:-1]), counts)
             owners[into] = _window_owners(few, edges, ids[part], window)
-        return pa.table({"segment": column, "owners": pa.ListArray.from_arrays(places.astype(np.int32), owners)})
+    return owners, places
+
+
+def _judged(window: int):
+    """Answers every block of one bucket with the runs of windows that are gone: id, first start and number."""
+    def run(rows: pa.Table) -> pa.Table:
+        decided = rows.filter(rows.column("segments").is_null()).drop_columns("segments")
+        rows = rows.filter(rows.column("segments").is_valid())
+        (ids, starts, counts, keys), sizes = _loosened(rows.column("packed").to_pylist(), 4)
+        flat = np.frombuffer(b"".join(map(zstandard.decompress, rows.column("segments").to_pylist())), np.uint8)
+        coded = _binary(flat, np.append(0, np.cumsum(counts + window - 1))).dictionary_encode()
+        codes = coded.indices.to_numpy()
+        key = np.zeros(len(coded.dictionary), np.int64)
+        key[codes] = keys
+        owners, places = _owners(coded.dictionary, key, _least(codes, ids), window)
+
+        edges = np.append(0, np.cumsum(counts))
+        gone = owners[np.arange(edges[-1]) + np.repeat(places[codes] - edges[:-1], counts)] < np.repeat(ids, counts)
+        new = gone.copy()
+        new[1:] &= ~gone[:-1]
+        new[edges[:-1]] = gone[edges[:-1]]
+        first = np.flatnonzero(new)
+        stops = np.flatnonzero(np.append(~gone | new, True))
+        length = stops[np.searchsorted(stops, first, side="right")] - first
+        segment = np.searchsorted(edges, first, side="right") - 1
+        runs = np.stack([ids[segment], starts[segment] + first - edges[segment], length])
+        frames = np.searchsorted(segment, np.append(0, np.cumsum(sizes)))
+        packed = [_squeezed(*runs[:, a:b]) if b > a else None for a, b in zip(frames[:-1], frames[1:])]
+        answers = pa.table({"bucket": rows.column("bucket"), "block": rows.column("block"), "packed": pa.array(packed, pa.binary())})
+        return pa.concat_tables([decided, answers.filter(answers.column("packed").is_valid())])
 
     return run
 
 
 def _cut(window: int, with_kept: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
+        for _, answers, ids, texts in _met(batches):
+            (owner, start, count), _ = _loosened([x for part in answers for x in part.column("packed").to_pylist()], 3)
+            order = np.argsort(owner, kind="stable")
+            owner, start, stop = owner[order], start[order], (start + count + window - 1)[order]
             out = []
-            for text, starts in zip(rows.column("text"), rows.column("gone")):
-                data, starts = np.frombuffer(text.as_py(), np.uint8), starts.values.to_numpy()
-                change = np.bincount(starts, minlength=len(data) + 1) - np.bincount(starts + window, minlength=len(data) + 1)
-                covered = np.cumsum(change[:-1]) > 0
-                kept = data[~covered].tobytes()
-                spans = int(np.count_nonzero(covered[1:] & ~covered[:-1]) + covered[:1].sum())
-                out.append((len(data), int(covered.sum()), spans, hashlib.sha256(kept).hexdigest(), kept))
+            for text, low, high in zip(texts, np.searchsorted(owner, ids), np.searchsorted(owner, ids, side="right")):
+                kept, size, removed, spans = text.as_py(), len(text.as_py()), 0, 0
+                if high > low:
+                    data = np.frombuffer(kept, np.uint8)
+                    change = np.bincount(start[low:high], minlength=size + 1) - np.bincount(stop[low:high], minlength=size + 1)
+                    covered = np.cumsum(change[:-1]) > 0
+                    kept, removed = data[~covered].tobytes(), int(covered.sum())
+                    spans = int(np.count_nonzero(covered[1:] & ~covered[:-1]) + covered[0])
+                out.append((size, removed, spans, hashlib.sha256(kept).hexdigest(), kept))
             columns = [pa.array([x[i] for x in out], t) for i, t in enumerate([pa.int64()] * 3 + [pa.string(), pa.binary()])]
             names = ["n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"][:5 if with_kept else 4]
-            yield pa.record_batch({"id": rows.column("id"), **dict(zip(names, columns))})
+            yield pa.record_batch({"id": ids, **dict(zip(names, columns))})
 
     return run
 
@@ -289,47 +360,21 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     row that is repeated as a whole gets the same result each time. Other columns are not
     read. An empty table gives an empty result.
     """
-    import zstandard
-
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text")).alias("size")).first()["size"] or 0
     buckets = 1 + size // BUCKET_BYTES
+    small = texts.mapInArrow(_shrunk, "block long, kind int, bucket int, id long, packed binary")
 
-    packed = "bucket int, block long, packed binary"
-    answers = texts.mapInArrow(_sent(window, buckets), packed).groupBy("bucket").applyInArrow(_answered, packed)
+    def with_texts(answers: DataFrame) -> DataFrame:
+        return (answers.select("block", F.lit(0).alias("kind"), "bucket", F.lit(None).cast("long").alias("id"), "packed")
+                .unionByName(small).repartition("block").sortWithinPartitions("block", "kind"))
 
-    def shrunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pack = zstandard.ZstdCompressor(3).compress
-        for rows in batches:
-            yield pa.record_batch({"id": rows.column("id"), "packed": pa.array([pack(x.as_py().encode()) for x in rows.column("text")], pa.binary())})
-
-    small = texts.mapInArrow(shrunk, "id long, packed binary")
-    met = (answers.select("block", F.lit(0).alias("kind"), "bucket", F.lit(None).cast("long").alias("id"), "packed")
-           .unionByName(small.select(F.floor(F.col("id") / BLOCK_DOCS).cast("long").alias("block"), F.lit(1).alias("kind"),
-                                     F.lit(0).alias("bucket"), "id", "packed"))
-           .repartition("block").sortWithinPartitions("block", "kind"))
-    judged = stored(met.mapInArrow(_judged(window, buckets), "id long, n_bytes long, text binary, kept_sha256 string, "
-                                   "starts array<int>, counts array<int>, keys array<long>"), "byte-suspects")
-
-    suspects = judged.where("text is not null")
-    found = suspects.select("id", "text", "starts", "counts", "keys").mapInArrow(
-        _segments(window), "key long, segment binary, id long, start int")
-    name = [F.xxhash64("segment").alias("a"), F.hash("segment").alias("b")]
-    # Copies of a segment are combined first, so one that many documents share is sorted once.
-    owners = (found.groupBy("key", "segment").agg(F.min("id").alias("owner"))
-              .groupBy(F.pmod("key", F.lit(buckets)).alias("bucket")).applyInArrow(_owned(window), "segment binary, owners array<long>")
-              .select(*name, "owners"))
-    offsets = F.filter(F.transform("owners", lambda owner, i: F.when(owner < F.col("id"), F.col("start") + i)), lambda x: x.isNotNull())
-    gone = (found.select(*name, "id", "start").join(owners, ["a", "b"]).select("id", offsets.alias("gone"))
-            .where(F.size("gone") > 0).groupBy("id").agg(F.flatten(F.collect_list("gone")).alias("gone")))
+    packed = "bucket int, block long, packed binary"
+    repeated = texts.mapInArrow(_sent(window, buckets), packed).groupBy("bucket").applyInArrow(_answered, packed)
+    gone = (with_texts(repeated).mapInArrow(_segments(window, buckets), packed + ", segments binary")
+            .groupBy("bucket").applyInArrow(_judged(window), packed))
     kinds = "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", kept binary" * with_kept
-    cut = (suspects.select("id", "text").join(gone, "id", "left").withColumn("gone", F.coalesce("gone", F.array().cast("array<int>")))
-           .mapInArrow(_cut(window, with_kept), kinds))
-    zero = F.lit(0).cast("long")
-    clean = judged.where("text is null").select("id", "n_bytes", zero.alias("n_removed"), zero.alias("n_spans"), "kept_sha256")
-    if with_kept:
-        clean = clean.join(texts, "id").withColumn("kept", F.encode("text", "utf-8")).drop("text")
-    return cut.unionByName(clean).withColumnRenamed("id", id_col)
+    return with_texts(gone).mapInArrow(_cut(window, with_kept), kinds).withColumnRenamed("id", id_col)
 
 
 def unrepeated_document_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
