@@ -7,9 +7,13 @@ every field, the last member among its spellings. That answers every decoding ru
 with one parse per record:
 
 * a field has two spellings and the *last* member among them wins, even if null;
-* scalars become their JSON text (the number 123 becomes '123');
+* scalars become their JSON text (the number 123 becomes '123', and 1.50 stays '1.50');
 * an object or array where a scalar is expected makes the record malformed;
-* invalid JSON (single quotes included), a non-object, null or empty text is malformed.
+* invalid JSON (single quotes included), a non-object, null or empty text is malformed,
+  and so is an object with more text behind it.
+
+Numbers with a fraction, an exponent or very many digits, and payloads with inner braces
+or text behind the object, are rare; only they are looked at a second time.
 """
 
 from __future__ import annotations
@@ -48,9 +52,30 @@ def is_container(variant_value: Column) -> Column:
     return F.coalesce(kind.startswith("OBJECT") | kind.startswith("ARRAY"), F.lit(False))
 
 
-def as_text(variant_value: Column) -> Column:
-    """A JSON scalar as text: strings unchanged, numbers and booleans as their JSON text."""
-    return variant_value.cast("string")
+def as_text(variant_value: Column, payload: Column, names: tuple[str, ...]) -> Column:
+    """A JSON scalar as text: strings unchanged, numbers and booleans as their JSON text.
+
+    A variant keeps the value of a number but not how it was written; that is the last
+    number of equal value that the payload has under one of ``names``.
+    """
+    text = variant_value.cast("string")
+    member = F.lit(f'"(?:{"|".join(names)})"\\s*:\\s*(-?[0-9][0-9.eE+-]*)')
+    written = F.filter(F.regexp_extract_all(payload, member, F.lit(1)),
+                       lambda number: number.try_cast("double") == variant_value.try_cast("double"))
+    return F.when(F.schema_of_variant(variant_value).rlike("^(DECIMAL|DOUBLE|FLOAT)"),
+                  F.coalesce(F.try_element_at(written, F.lit(-1)), text)).otherwise(text)
+
+
+def is_whole(payload: Column) -> Column:
+    """Whether a text that starts with a JSON object holds nothing else but white space.
+
+    The parser stops where the object ends. With anything behind it, the text cannot be
+    both the only element of an array and the only member of an object.
+    """
+    element = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), "array<string>", JSON_OPTIONS)
+    member = F.from_json(F.concat(F.lit('{"all":'), payload, F.lit("}")), "map<string,string>", JSON_OPTIONS)
+    return (F.when(F.instr(payload, "}") == F.length(payload), True)
+            .otherwise(F.coalesce((F.size(element) == 1) & (F.size(member) == 1), F.lit(False))))
 
 
 def _status(picked: Column) -> Column:
@@ -71,9 +96,9 @@ def decode_payload(value_text: Column) -> Column:
     source_id string, license_id string, expiry_date string, payload_key string>``.
     status is 'ok', 'missing_id' or 'malformed'. The field texts are those of the
     last member of each field; callers null them unless status is 'ok'. The whole
-    struct comes from a single ``aggregate`` expression over a single parse.
+    struct comes from a single ``aggregate`` expression.
     """
-    entries = F.map_entries(F.from_json(value_text, "map<string,variant>", JSON_OPTIONS))
+    entries = F.when(is_whole(value_text), F.map_entries(F.from_json(value_text, "map<string,variant>", JSON_OPTIONS)))
     # Text that does not parse to an object yields a lone member with a null name,
     # which no parsed object can hold (map keys are never null).
     unparsed = F.array(F.struct(F.lit(None).cast("string").alias("key"),
@@ -90,6 +115,6 @@ def decode_payload(value_text: Column) -> Column:
 
     def finish(acc: Column) -> Column:
         return F.struct(_status(acc).alias("status"),
-                        *[as_text(acc[name]).alias(name) for name in fields])
+                        *[as_text(acc[name], value_text, names).alias(name) for name, names in fields.items()])
 
     return F.aggregate(F.coalesce(entries, unparsed), init, step, finish)

@@ -12,12 +12,12 @@ from __future__ import annotations
 
 import argparse
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ackrelay.operators.decode import quarantine_records
 from ackrelay.plans import sync_jobs
 from ackrelay.plans.derived import ack_tables
-from ackrelay.session import build_session
+from ackrelay.session import build_session, scratch_path
 
 OUTPUTS = ("sync_log", "machines", "ack_outcomes", "ack_quarantine")
 
@@ -38,6 +38,11 @@ def run_backfill(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str,
     return paths
 
 
+def backfilled_sync_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole backfill into a fresh shared folder and return the sync log it wrote."""
+    return spark.read.parquet(run_backfill(spark, data_dir, scratch_path(spark, "backfill"))["sync_log"])
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Apply every ack record to the sync log and machines.")
     parser.add_argument("--data", required=True, help="folder with ack_records, sync_log and machines")

@@ -13,12 +13,25 @@ from ackrelay.operators.decode import decode_acks
 @pytest.mark.parametrize(("payload", "status"), [
     ('{"req_id":"a","x":{"k":1,"k":2}}', "ok"),
     ('{"req_id":"a","x":NaN}', "malformed"),
+    ('{"req_id":"a"} trailing', "malformed"),
+    ('{"req_id":"a"} {}', "malformed"),
+    ('{"req_id":"a"}} {}', "malformed"),
+    ('{"req_id":"a"}] {}', "malformed"),
+    ('{"req_id":"a"},{"req_id":"b"}', "malformed"),
+    (' {"req_id":"a}","x":{"y":[1, 2.50 ]}} \n', "ok"),
 ])
 def test_strict_json_with_repeated_unused_names(spark, payload, status):
     row = spark.createDataFrame([(None, payload.encode(), 0, 1, 5)], "key binary, value binary, partition int, offset long, arrival_ms long")
     assert decode_acks(row).first()["status"] == status
 
 
+@pytest.mark.parametrize("number", ["1.50", "1.0", "1e3", "-7", "-0.10", "12345678901234567890123456789012345678901234"])
+def test_numeric_ids_keep_their_text(spark, number):
+    payload = f'{{"reqId":2.5, "req_id" : {number}, "x":{{"req_id":3.25}}}}'
+    row = spark.createDataFrame([(None, payload.encode(), 0, 1, 5)], "key binary, value binary, partition int, offset long, arrival_ms long")
+    assert decode_acks(row).first()["req_id"] == number
+
+
 def test_a_final_newline_is_not_accepted(spark):
     row = spark.createDataFrame([("UTC+05:30\n", "2024-12-17 03:00:00\n", "+05:30\n")], "o string, t string, z string")
     found = row.select(offset_seconds(F.col("o")), lenient_timestamp(F.col("t"), LOCAL_TIME_PATTERN), zone_is_valid(F.col("z"))).first()
