@@ -16,9 +16,10 @@ one task would not scale, so the recurrence is solved with bounded groups only:
    offset within the bucket is at least the offset of bucket b-1's admission (or
    the first instant of b when b-1 has none). So each bucket's *state* (its admitted
    offset, or -1 for none) is a function of the previous bucket's state only.
-3. That transfer function is a small map from the states of b-1 to the states of b,
-   built with windows partitioned by (req_id, bucket): at most ``ttl`` entries
-   whatever the data volume.
+3. That transfer function is an array, built with windows partitioned by (req_id,
+   bucket). States are numbered: 0 for none, i for the bucket's i-th instant, so the
+   array's place is b-1's state and its value b's. It has at most ``ttl`` entries
+   whatever the data volume, and two arrays are composed in linear time.
 4. A bucket whose map is constant (always true at the start of a run of non-empty
    buckets, and usual once the possible chains merge) is resolved at once. The rest
    are resolved by pointer doubling: each round composes a bucket's map with the map
@@ -31,7 +32,7 @@ one task would not scale, so the recurrence is solved with bounded groups only:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -56,32 +57,35 @@ def _instants(valid: DataFrame, ttl_ms: int) -> DataFrame:
 def _base_maps(instants: DataFrame) -> DataFrame:
     """Per non-empty bucket: the map from the previous bucket's state to this bucket's state.
 
-    Output: req_id, b, m (map<bigint,bigint>), s (state when the map is constant, else null).
+    Output: req_id, b, m (array<int>), s (state when the map is constant, else null),
+    offs (the offsets that the states from 1 on stand for).
     """
     queries = instants.select("req_id", (F.col("bucket") + 1).alias("b"), F.col("off").alias("pos"),
                               F.lit(0).alias("kind"))
     targets = instants.select("req_id", F.col("bucket").alias("b"), F.col("off").alias("pos"),
                               F.lit(1).alias("kind"))
-    # Walking positions downwards, the last target seen at or above a query is the
-    # least offset >= the query: a running frame, linear in the bucket's size.
-    down = (Window.partitionBy("req_id", "b").orderBy(F.col("pos").desc(), F.col("kind").desc())
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    matched = (queries.unionByName(targets)
-               .withColumn("img", F.last(F.when(F.col("kind") == 1, F.col("pos")), ignorenulls=True).over(down)))
-    entry = F.when(F.col("kind") == 0,
-                   F.struct(F.col("pos").alias("k"), F.coalesce("img", F.lit(NO_ADMISSION)).alias("v")))
+    # The targets before a query, equal offsets left out, number the one that it leads to:
+    # a running frame, linear in the bucket's size.
+    up = (Window.partitionBy("req_id", "b").orderBy("pos", "kind")
+          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    matched = queries.unionByName(targets).withColumn("before", F.sum("kind").over(up).cast("int"))
     nodes = (matched.groupBy("req_id", "b")
-             .agg(F.min(F.when(F.col("kind") == 1, F.col("pos"))).alias("first_off"),
-                  F.collect_list(entry).alias("entries"))
-             .where(F.col("first_off").isNotNull()))
-    m = F.map_concat(F.map_from_entries("entries"),
-                     F.create_map(F.lit(NO_ADMISSION).cast("long"), F.col("first_off")))
-    return nodes.select("req_id", "b", m.alias("m")).select("req_id", "b", "m", _constant_value("m").alias("s"))
+             .agg(F.sort_array(F.collect_list(F.when(F.col("kind") == 1, F.col("pos")))).alias("offs"),
+                  F.sort_array(F.collect_list(F.when(F.col("kind") == 0, F.struct("pos", "before")))).alias("entries"))
+             .where(F.size("offs") > 0))
+    images = F.transform("entries", lambda e: F.when(e["before"] < F.size("offs"), e["before"] + 1).otherwise(0))
+    return (nodes.select("req_id", "b", F.concat(F.array(F.lit(1)), images).alias("m"), "offs")
+            .select("req_id", "b", "m", _constant_value(F.col("m")).alias("s"), "offs"))
 
 
-def _constant_value(m) -> F.Column:
-    values = F.array_distinct(F.map_values(m))
-    return F.when(F.size(values) == 1, F.element_at(values, 1))
+def _constant_value(m: Column) -> Column:
+    return F.when(F.array_min(m) == F.array_max(m), F.array_min(m))
+
+
+def _resolved(nodes: DataFrame) -> DataFrame:
+    """Buckets with a known state, as the admitted offset."""
+    offset = F.when(F.col("s") > 0, F.get("offs", F.col("s") - 1)).otherwise(NO_ADMISSION)
+    return nodes.where(F.col("s").isNotNull()).select("req_id", "b", offset.alias("s"))
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
@@ -93,26 +97,26 @@ def bucket_states(instants: DataFrame) -> DataFrame:
     spark: SparkSession = instants.sparkSession
     checkpoint_dir(spark)
     nodes = _checkpoint(_base_maps(instants))
-    resolved = [nodes.where(F.col("s").isNotNull()).select("req_id", "b", "s")]
-    pending = nodes.where(F.col("s").isNull()).select("req_id", "b", "m")
+    resolved = [_resolved(nodes)]
+    pending = nodes.where(F.col("s").isNull()).select("req_id", "b", "m", "offs")
     if pending.isEmpty():
         return resolved[0]
     # Only keys with unresolved buckets take part in the doubling rounds.
-    pool = _checkpoint(nodes.join(pending.select("req_id").distinct(), "req_id", "left_semi"))
+    pool = _checkpoint(nodes.drop("offs").join(pending.select("req_id").distinct(), "req_id", "left_semi"))
     step = 1
     for _ in range(_MAX_ROUNDS):
         partner = pool.select("req_id", F.col("b").alias("pb"), F.col("m").alias("pm"), F.col("s").alias("ps"))
         partner = partner.withColumnRenamed("req_id", "_rid")
         joined = pending.join(partner, (F.col("req_id") == F.col("_rid"))
                               & (F.col("b") - F.lit(step) == F.col("pb")))
-        composed = F.transform_values("pm", lambda _k, v: F.try_element_at(F.col("m"), v))
+        composed = F.transform("pm", lambda state: F.get("m", state))
         new = _checkpoint(joined.select(
             "req_id", "b",
-            F.when(F.col("ps").isNotNull(), F.try_element_at(F.col("m"), F.col("ps")))
+            F.when(F.col("ps").isNotNull(), F.get("m", "ps"))
              .otherwise(_constant_value(composed)).alias("s"),
-            F.when(F.col("ps").isNull(), composed).alias("m")))
-        resolved.append(new.where(F.col("s").isNotNull()).select("req_id", "b", "s"))
-        pending = new.where(F.col("s").isNull()).select("req_id", "b", "m")
+            F.when(F.col("ps").isNull(), composed).alias("m"), "offs"))
+        resolved.append(_resolved(new))
+        pending = new.where(F.col("s").isNull()).select("req_id", "b", "m", "offs")
         if pending.isEmpty():
             break
         # A union of checkpointed pieces: its lineage stays one level deep.
