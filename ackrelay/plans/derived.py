@@ -2,7 +2,7 @@
 
 Decoding every record, labelling every ack by the deduplication rule and looking
 admitted events up in the sync log are shared by most outputs. ``AckTables``
-materializes each of them once per session and data folder as a reliable
+materializes each of them once per session and state of the data folder as a reliable
 checkpoint under the session's shared checkpoint folder, the way a team would
 write the verdict table once and point its reports at it. Later jobs read the
 checkpoint instead of recomputing the lineage.
@@ -24,9 +24,11 @@ from ackrelay.schemas import DECODED_ACK_COLUMNS
 from ackrelay.session import checkpoint_dir
 from ackrelay.settings import AckSettings
 from ackrelay.sources import read_ack_records, read_machines, read_sync_log
+from ackrelay.sources.tables import table_path
 
 _LOCK = threading.RLock()
-_CACHE: dict[tuple, "AckTables"] = {}
+# The latest tables of each folder, with the state of the files that they come from.
+_CACHE: dict[tuple, tuple[tuple, "AckTables"]] = {}
 
 
 class AckTables:
@@ -133,11 +135,22 @@ class AckTables:
         return self.instants.select("req_id").distinct()
 
 
+def _files_state(spark: SparkSession, data_dir: str) -> tuple:
+    """Number, size and latest change of the files that the shared tables are derived from."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load([table_path(data_dir, name) for name in ("ack_records", "sync_log")]))
+    return tuple(files.agg(F.count("path"), F.sum("length"), F.max("modificationTime")).first())
+
+
 def ack_tables(spark: SparkSession, data_dir: str, settings: AckSettings | None = None) -> AckTables:
-    """The shared AckTables of this session for ``data_dir`` and ``settings``."""
+    """The shared AckTables of this session for ``data_dir`` and ``settings``.
+
+    They are derived anew once acks or log rows have been added or replaced.
+    """
     settings = settings or AckSettings()
     key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), settings)
+    state = _files_state(spark, data_dir)
     with _LOCK:
-        if key not in _CACHE:
-            _CACHE[key] = AckTables(spark, data_dir, settings)
-        return _CACHE[key]
+        if key not in _CACHE or _CACHE[key][0] != state:
+            _CACHE[key] = (state, AckTables(spark, data_dir, settings))
+        return _CACHE[key][1]

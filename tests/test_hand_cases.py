@@ -214,3 +214,22 @@ def test_backfill_job_writes_each_result_once(spark, root, tmp_path):
         f"{data_dir}/ack_records.parquet").count()
     with pytest.raises(AnalysisException):
         run_backfill(spark, data_dir, str(tmp_path / "out"))
+
+
+def test_new_acks_and_log_rows_count_within_a_session(spark, root, tmp_path):
+    from ackrelay.plans.derived import ack_tables
+
+    log = spark.read.parquet(f"{root}/odd/sync_log.parquet").limit(1)
+
+    def land(request, offset):
+        acks = _records(spark, [json.dumps({"req_id": request})]).withColumn("offset", F.lit(offset).cast("long"))
+        acks.write.mode("append").parquet(f"{tmp_path}/ack_records.parquet")
+        log.withColumns({"sync_id": F.lit(request), "cdt": F.lit("2026-03-04 00:00:00").cast("timestamp"),
+                         "udt": F.lit("2026-03-04 00:01:00").cast("timestamp")}).write.mode("append").parquet(f"{tmp_path}/sync_log.parquet")
+
+    land("first", 1)
+    before = ack_tables(spark, str(tmp_path))
+    assert [r.sync_id for r in sync_jobs.acknowledged_requests(spark, str(tmp_path)).collect()] == ["first"]
+    assert ack_tables(spark, str(tmp_path)) is before
+    land("second", 2)
+    assert {r.sync_id for r in sync_jobs.acknowledged_requests(spark, str(tmp_path)).collect()} == {"first", "second"}
