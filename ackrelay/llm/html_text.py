@@ -120,12 +120,20 @@ class PageLines(HTMLParser):
             self.parts.append(data)
 
 
-def content_lines(ratios: np.ndarray) -> np.ndarray:
-    """Which smoothed ratios belong to the upper of two clusters; all, if they do not fall into two."""
-    reach = np.arange(-4, 5)
-    weights = np.exp(-0.5 * (reach / SMOOTHING) ** 2)
-    near = np.convolve(ratios, weights)[4:-4] / np.convolve(np.ones(len(ratios)), weights)[4:-4]
-    smooth = np.maximum(near, ratios / 2)  # a single long line between short ones is content too
+def content_lines(ratios: np.ndarray, articles: np.ndarray) -> np.ndarray:
+    """Which smoothed ratios belong to the upper of two clusters; all, if they do not fall into two.
+
+    Only lines of one article are smoothed together, and those outside of any, so a teaser
+    does not count with the text beside it.
+    """
+    total, weights = ratios.astype(float), np.ones(len(ratios))
+    for step in range(1, min(5, len(ratios))):
+        weight = np.exp(-0.5 * (step / SMOOTHING) ** 2) * (articles[step:] == articles[:-step])
+        total[step:] += weight * ratios[:-step]
+        total[:-step] += weight * ratios[step:]
+        weights[step:] += weight
+        weights[:-step] += weight
+    smooth = np.maximum(total / weights, ratios / 2)  # a single long line between short ones is content too
     threshold = smooth.mean()
     for _ in range(50):
         high, low = smooth[smooth >= threshold], smooth[smooth < threshold]
@@ -143,10 +151,11 @@ def main_text(html: str) -> str:
     page.feed(html.replace("<![", "<! ["))
     page.close()
     page.end_line()
-    lines = [x for x in page.lines if x[3]] or page.lines
+    lines = page.lines
     if not lines:
         return ""
-    chosen = content_lines(np.array([len(text) / max(tags, 1) for text, tags, _, _ in lines]))
+    chosen = content_lines(np.array([len(text) / max(tags, 1) for text, tags, _, _ in lines]),
+                           np.array([region * in_article for _, _, region, in_article in lines]))
     regions = {region for (_, _, region, _), ok in zip(lines, chosen) if ok}
     return " ".join(text for text, _, region, _ in lines if region in regions)
 

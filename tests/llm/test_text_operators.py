@@ -126,6 +126,9 @@ def test_main_text(spark):
       <aside>More to read</aside><p class="cookie-notice">We use cookies.</p><footer>&copy;</footer>"""
     assert main_text(page) == "A & B A long paragraph of text that has no tags in it. Shorter."
     assert main_text("<div><p>only text<![CDATA[ x > left") == "only text left"
+    story = "A long paragraph of the story that this page is about, without a single tag in it."
+    cards = "".join(f"<article><h3><a href=/{i}><img src={i}>Teaser {i}</a></h3><p>Short <a href=/{i}>more</a></p></article>" for i in range(4))
+    assert main_text(f"<div><h1>Title</h1><p>{story}<p>{story}</div><div class=latest>{cards}</div>") == f"Title {story} {story}"
     rows = spark.createDataFrame([(1, None, None, "x"), (2, "u", "", "x"), (3, "u", page, "x"), (3, "u", page, "x")],
                                  "page_id long, url string, html string, text string")
     found = [(r["page_id"], r["n_chars"], len(r["text"])) for r in extract_text(rows).collect()]
