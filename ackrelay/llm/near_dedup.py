@@ -8,6 +8,7 @@ empty, and the share of equal coordinates keeps close to the sets' similarity.
 Documents that agree in a whole band of coordinates are candidates. Each band's smallest
 document is the pivot of the others, and documents with a common pivot are compared on
 their full shingle sets: first with the pivot, then only those that it does not link.
+Large groups are split into blocks, and a task never holds more than two of them.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ackrelay.llm.components import connected_components
 from ackrelay.llm.tables import read_table, stored
@@ -108,9 +109,11 @@ def _compared(similarity: int, across: bool):
 
     Emits a link ``(a, b)`` for every document that joins another's component, and
     ``(id, null)`` for every one that is not connected with the pivot. With ``across``,
-    the block's ``asked`` documents are compared with all others instead.
+    every document is compared with those of a higher ``turn`` instead, if its own is not the last.
     """
     def run(rows: pa.Table) -> pa.Table:
+        if across:
+            rows = rows.sort_by("turn")
         ids = rows.column("id").to_numpy()
         column = rows.column("shingles").combine_chunks()
         offsets = column.offsets.to_numpy().astype(np.int64)
@@ -119,12 +122,12 @@ def _compared(similarity: int, across: bool):
         marked = np.zeros(len(codes) + 1, np.int64)
         label, links = np.arange(len(ids)), []
 
-        def ask(i: int) -> None:
+        def ask(i: int, start: int = 0) -> None:
             own = codes[bounds[i]:bounds[i + 1]]
             marked[own] = 1
-            shared = np.add.reduceat(marked[codes], bounds[:-1])
+            shared = np.add.reduceat(marked[codes[bounds[start]:]], bounds[start:-1] - bounds[start])
             marked[own] = 0
-            alike = np.flatnonzero(100 * shared >= similarity * (sizes + sizes[i] - shared))
+            alike = start + np.flatnonzero(100 * shared >= similarity * (sizes[start:] + sizes[i] - shared))
             _, first = np.unique(label[alike], return_index=True)
             for j in alike[first]:
                 if label[j] != label[i]:
@@ -132,8 +135,10 @@ def _compared(similarity: int, across: bool):
                     label[label == label[j]] = label[i]
 
         if across:
-            for i in np.flatnonzero(rows.column("asked").to_numpy()):
-                ask(i)
+            turns = rows.column("turn").to_numpy()
+            later = np.searchsorted(turns, turns, side="right")
+            for i in np.flatnonzero(later < len(ids)):
+                ask(i, later[i])
             alone = []
         else:
             pivot = int(np.argmin(ids))
@@ -148,6 +153,40 @@ def _compared(similarity: int, across: bool):
     return run
 
 
+def _block_pairs(split: DataFrame, found: DataFrame) -> DataFrame:
+    """What the pivots of split groups do not link, with all that it still has to meet, as pairs of blocks.
+
+    Documents that the pivot links and those it does not are put into blocks of their own,
+    each made of whole former blocks. Every block of the second kind, ``left``, meets each
+    of the first kind and each of its own kind once. Within a block only documents of
+    different former blocks are compared, which take turns in their order.
+    """
+    alone = found.where("b is null").select("pivot", F.col("a").alias("id"), F.lit(True).alias("alone")).distinct()
+    placed = (split.join(alone, ["pivot", "id"], "left")
+              .select("pivot", "id", "shingles", "blocks", F.col("block")[0].alias("former"), F.coalesce("alone", F.lit(False)).alias("alone")))
+
+    def blocks(of: Column) -> Column:
+        needed = F.ceil(F.sum(F.when(of, F.size("shingles")).otherwise(0)) / BLOCK_SHINGLES)
+        return F.least(F.first("blocks"), F.greatest(F.lit(1), needed)).cast("int")
+
+    # As few rows as there are split groups.
+    counts = placed.groupBy("pivot").agg(
+        blocks(F.col("alone")).alias("n_alone"), blocks(~F.col("alone")).alias("n_linked"), F.max("alone").alias("open")).where("open").drop("open")
+    own = F.floor(F.col("former") * F.when(F.col("alone"), F.col("n_alone")).otherwise(F.col("n_linked")) / F.col("blocks")).cast("int")
+    keyed = placed.join(F.broadcast(counts), "pivot").withColumn("own", own)
+
+    def pair(left: Column, right: Column, turn: Column) -> Column:
+        return F.struct(left.alias("left"), right.alias("right"), turn.cast("int").alias("turn"))
+
+    # Blocks of linked documents are numbered behind the others.
+    own, n_alone = F.col("own"), F.col("n_alone")
+    lefts, linked = F.sequence(F.lit(0), n_alone - 1), F.sequence(n_alone, n_alone + F.col("n_linked") - 1)
+    met = F.when(F.col("alone"), F.concat(
+        F.transform(lefts, lambda x: pair(F.least(own, x), F.greatest(own, x), F.when(own == x, F.col("former")).otherwise((own > x).cast("int")))),
+        F.transform(linked, lambda x: pair(own, x, F.lit(0))))).otherwise(F.transform(lefts, lambda x: pair(x, n_alone + own, F.lit(1))))
+    return keyed.select("pivot", "id", "shingles", F.inline(met))
+
+
 def _links(texts: DataFrame, described: DataFrame, words: int, similarity: int) -> DataFrame:
     """Links that connect every two documents of ``described`` that are similar, directly or through others."""
     keys = described.select("id", "n_shingles", F.explode("bands").alias("band"))
@@ -167,14 +206,8 @@ def _links(texts: DataFrame, described: DataFrame, words: int, similarity: int)
     out = "pivot long, a long, b long"
     found = stored(members.select("pivot", "id", "shingles", F.explode("block").alias("block"))
                    .groupBy("pivot", "block").applyInArrow(_compared(similarity, False), out), "near-links")
-    # In split groups, what the pivot does not link still has to meet the other blocks.
-    split = members.where("blocks > 1")
-    alone = found.where("b is null").select("pivot", F.col("a").alias("id")).distinct()
-    asked = (split.join(alone, ["pivot", "id"])
-             .select("pivot", "id", "shingles", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.lit(True).alias("asked")))
-    others = split.join(alone, ["pivot", "id"], "left_anti").select(
-        "pivot", "id", "shingles", F.explode("block").alias("block"), F.lit(False).alias("asked"))
-    across = asked.unionByName(others).groupBy("pivot", "block").applyInArrow(_compared(similarity, True), out)
+    across = _block_pairs(members.where("blocks > 1 and id <> pivot"), found).groupBy("pivot", "left", "right").applyInArrow(
+        _compared(similarity, True), out)
     return found.where("b is not null").select("a", "b").unionByName(across.select("a", "b"))
 
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import re
+import uuid
 
 import numpy as np
 import pytest
@@ -112,6 +114,30 @@ def test_near_duplicates(spark, monkeypatch, block):
     assert lowest[6] == 5 and lowest[17] == 15 and lowest[27] == 27
 
 
+def test_unlinked_documents_stay_in_blocks(spark, monkeypatch, scratch_dir):
+    compared = near_dedup._compared
+
+    def watched(*args):
+        run = compared(*args)
+
+        def watch(rows):
+            with open(f"{scratch_dir}/{uuid.uuid4().hex}", "w") as out:
+                out.write(str(sum(map(len, rows.column("shingles").to_pylist()))))
+            return run(rows)
+
+        return watch
+
+    monkeypatch.setattr(near_dedup, "_compared", watched)
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 1500)
+    template = " ".join(f"t{i}" for i in range(80))
+    texts = {i: f"{template} " + " ".join(f"own{i}x{j}" for j in range(20)) for i in range(120)}
+    texts |= {200 + i: f"{texts[i]} end" for i in range(1, 120, 7)}
+    found = {r["doc_id"]: r["component_id"] for r in near_duplicates(documents(spark, texts), words=3, similarity=85).collect()}
+    assert found == {i: i - 200 if i >= 200 else i for i in texts}
+    sizes = [int(open(f"{scratch_dir}/{name}").read()) for name in os.listdir(scratch_dir)]
+    assert 1500 < max(sizes) < 2 * 1500 * 1.5  # ids fall into blocks by hash, so some are larger
+
+
 def test_sketches_estimate_similarity():
     draw = np.random.default_rng(3).integers(0, 2**63, 1500).astype(np.uint64)
     a, b = np.sort(draw[:1000]), np.sort(draw[500:])
