@@ -7,6 +7,10 @@ learn which ones occur twice. The strings around those are cut out as short segm
 segments with equal representatives meet in one task, which answers each block with the
 windows that are gone. Whatever travels is compressed first.
 
+A short phrase that very many documents have, each in other surroundings, would bring all
+their segments together. Windows with such a representative take the lowest hash of their
+longer substrings instead, and at last their own, which equal windows still share.
+
 There the segments form a collection whose suffixes are ordered column by column: each
 round puts one more symbol in front of every segment, and the transform of the round
 before (the symbols in front of the sorted suffixes) says where each longer suffix goes.
@@ -17,14 +21,15 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ackrelay.llm.tables import read_table
-from ackrelay.llm.windows import lowest, mixed, window_hashes, window_starts
+from ackrelay.llm.tables import read_table, stored
+from ackrelay.llm.windows import joined, lowest, mixed, window_hashes, window_starts
 
 WINDOW_BYTES = 50
 #: Documents with neighbouring ids whose representatives travel together.
@@ -35,6 +40,8 @@ BUCKET_BYTES = 32_000_000
 PORTION_BYTES = 200_000
 #: Segments that are compared by hash together, and those that are sorted together, unless one key has more.
 COMPARED, COLLECTION = 50_000, 2_000
+#: Segments with one representative beyond which longer substrings represent their windows.
+COMMON = 50_000
 
 _LOW = np.uint64(2**32 - 1)
 _SYMBOLS = mixed(np.arange(1, 257, dtype=np.uint64))
@@ -58,15 +65,30 @@ def _portions(column: pa.Array) -> Iterator[tuple[int, int]]:
         start = stop
 
 
-def _runs(column: pa.Array, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _lengths(window: int) -> list[int]:
+    """Lengths of the substrings that represent a window, each for those whose shorter ones are too common."""
+    return [window // 2, window * 3 // 4, window]
+
+
+def _runs(column: pa.Array, window: int, buckets: int, common: list[np.ndarray]) -> tuple[np.ndarray, ...]:
     """Runs of neighbouring windows with one representative: text, first start, number of windows, representative.
 
     A run spans at most as many windows as can share one substring, also in periodic text.
+    ``common`` has the sorted keys of the too common representatives of each length so far.
+    Also returned are a hash of each run's bytes and whether its representative is of the
+    last length in use.
     """
     flat, bounds = _bytes(column)
     length = window // 2
     most = window - length + 1
-    chosen = lowest(window_hashes(_SYMBOLS[flat], length), most)
+    hashes = window_hashes(_SYMBOLS[flat], length)
+    chosen = lowest(hashes, most)
+    latest = np.ones(len(chosen), bool)
+    for longer, keys in zip(_lengths(window)[1:], common):
+        starts = np.flatnonzero(np.append(True, chosen[1:] != chosen[:-1])[:len(chosen)])
+        latest = np.repeat(np.isin(_key(chosen[starts], buckets), keys), np.diff(np.append(starts, len(chosen))))
+        if latest.any():
+            chosen = np.where(latest, lowest(window_hashes(_SYMBOLS[flat], longer), window - longer + 1), chosen)
     inside = window_starts(bounds, window)[:len(chosen)]
     new = inside.copy()
     new[1:] &= (chosen[1:] != chosen[:-1]) | ~inside[:-1]
@@ -79,7 +101,8 @@ def _runs(column: pa.Array, window: int) -> tuple[np.ndarray, np.ndarray, np.nda
     part = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
     first, count = np.repeat(first, parts) + part * most, np.minimum(np.repeat(count, parts) - part * most, most)
     doc = np.searchsorted(bounds, first, side="right") - 1
-    return doc, first - bounds[doc], count, chosen[first]
+    content = joined(hashes[first], hashes[first + count - 1 + window - length])
+    return doc, first - bounds[doc], count, chosen[first], content, latest[first]
 
 
 def _packed(values: np.ndarray) -> np.ndarray:
@@ -115,20 +138,31 @@ def _bucket(representative: np.ndarray, buckets: int) -> np.ndarray:
     return (representative >> np.uint64(32)) % np.uint64(buckets)
 
 
-def _sent(window: int, buckets: int):
-    """``(bucket, block, packed)``: each block's representatives; one that two of its documents have stands twice."""
+def _key(representative: np.ndarray, buckets: int) -> np.ndarray:
+    """What tells representatives apart: the bucket and the four bytes that travel."""
+    return (representative & _LOW) | _bucket(representative, buckets) << np.uint64(32)
+
+
+def _sent(window: int, buckets: int, common: list[np.ndarray]):
+    """``(bucket, block, packed)``: each block's representatives of the last length in use.
+
+    One that two of its documents have stands at least twice, and once for each different segment.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             ids = rows.column("id").to_numpy()
             for start, stop in _portions(rows.column("text")):
-                doc, _, _, value = _runs(rows.column("text").slice(start, stop - start), window)
+                doc, _, _, value, content, latest = _runs(rows.column("text").slice(start, stop - start), window, buckets, common)
+                doc, value, content = doc[latest], value[latest], content[latest]
                 block, bucket = ids[start + doc] // BLOCK_DOCS, _bucket(value, buckets)
-                order = np.lexsort((doc, value, block, bucket))
-                doc, value, block, bucket = doc[order], value[order], block[order], bucket[order]
+                order = np.lexsort((content, value, block, bucket))
+                doc, value, content, block, bucket = doc[order], value[order], content[order], block[order], bucket[order]
                 new = np.append(True, (value[1:] != value[:-1]) | (block[1:] != block[:-1]))[:len(value)]
-                once = new | np.append(True, doc[1:] != doc[:-1])[:len(value)]
-                value, block, bucket, new = value[once], block[once], bucket[once], new[once]
-                keep = new | np.append(False, new[:-1])[:len(new)]  # a third document adds nothing
+                groups = np.flatnonzero(new)
+                several = np.repeat(np.logical_or.reduceat(doc != np.repeat(doc[groups], np.diff(np.append(groups, len(doc)))), groups)
+                                    if len(groups) else new, np.diff(np.append(groups, len(doc))))
+                other = np.append(True, content[1:] != content[:-1])[:len(value)] | np.append(False, new[:-1])[:len(new)]
+                keep = new | several & other
                 value, block, bucket = value[keep] & _LOW, block[keep], bucket[keep]
                 first = np.flatnonzero(np.append(True, (block[1:] != block[:-1]) | (bucket[1:] != bucket[:-1]))[:len(value)])
                 yield pa.record_batch({"bucket": bucket[first].astype(np.int32), "block": block[first],
@@ -137,14 +171,25 @@ def _sent(window: int, buckets: int):
     return run
 
 
-def _answered(rows: pa.Table) -> pa.Table:
-    """Of one bucket's representatives, those that stand twice, sent back to their blocks."""
-    column = rows.column("packed").combine_chunks()
-    values, bounds = _unpacked(column)
-    found, counts = np.unique(values, return_counts=True)
-    again = counts[np.searchsorted(found, values)] > 1
-    kept = np.append(0, np.cumsum(again))[bounds]
-    return pa.table({"bucket": rows.column("bucket"), "block": rows.column("block"), "packed": _binary(_packed(values[again]), 4 * kept)})
+def _answered(most: int):
+    """Of one bucket's representatives, those that stand twice, sent back to their blocks.
+
+    A row without a block has those that stand more than ``most`` times.
+    """
+    def run(rows: pa.Table) -> pa.Table:
+        column = rows.column("packed").combine_chunks()
+        values, bounds = _unpacked(column)
+        found, counts = np.unique(values, return_counts=True)
+        again = counts[np.searchsorted(found, values)] > 1
+        kept = np.append(0, np.cumsum(again))[bounds]
+        answers = pa.table({"bucket": rows.column("bucket"), "block": rows.column("block"), "packed": _binary(_packed(values[again]), 4 * kept)})
+        common = found[counts > most]
+        if not len(common):
+            return answers
+        return pa.concat_tables([answers, pa.table({
+            "bucket": rows.column("bucket")[:1], "block": pa.array([None], pa.int64()), "packed": pa.array([_packed(common).tobytes()], pa.binary())})])
+
+    return run
 
 
 def _shrunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,12 +225,12 @@ def _least(codes: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return least
 
 
-def _suspects(texts: pa.Array, known: np.ndarray, window: int, buckets: int) -> Iterator[tuple[pa.Array, ...]]:
+def _suspects(texts: pa.Array, known: np.ndarray, window: int, buckets: int, common: list[np.ndarray]) -> Iterator[tuple[pa.Array, ...]]:
     """``(segments, text, start, windows, representative)``: the bytes of every run of windows that may be repeated."""
     for low, high in _portions(texts):
         part = texts.slice(low, high - low)
-        doc, start, count, value = _runs(part, window)
-        wanted = (value & _LOW) | _bucket(value, buckets) << np.uint64(32)
+        doc, start, count, value, _, _ = _runs(part, window, buckets, common)
+        wanted = _key(value, buckets)
         again = known[np.searchsorted(known, wanted)] == wanted
         doc, start, count, value = doc[again], start[again], count[again], value[again]
         flat, bounds = _bytes(part)
@@ -194,7 +239,7 @@ def _suspects(texts: pa.Array, known: np.ndarray, window: int, buckets: int) ->
         yield _binary(flat[at], edges), low + doc, start, count, value
 
 
-def _segments(window: int, buckets: int):
+def _segments(window: int, buckets: int, common: list[np.ndarray]):
     """``(bucket, block, packed, segments)``: what each block asks of each bucket.
 
     ``packed`` holds id, start, number of windows and representative of the segments. Where
@@ -208,7 +253,7 @@ def _segments(window: int, buckets: int):
             for part in answers:
                 values, bounds = _unpacked(part.column("packed"))
                 known.append(values | np.repeat(part.column("bucket").to_numpy().astype(np.uint64), np.diff(bounds)) << np.uint64(32))
-            segments, *numbers = zip(*_suspects(texts, np.unique(np.concatenate(known)), window, buckets))
+            segments, *numbers = zip(*_suspects(texts, np.unique(np.concatenate(known)), window, buckets, common))
             segments, (doc, start, count, value) = pa.concat_arrays(segments), map(np.concatenate, numbers)
             codes, owner = segments.dictionary_encode().indices.to_numpy(), ids[doc]
             gone = owner > _least(codes, owner)[codes]
@@ -370,8 +415,17 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
                 .unionByName(small).repartition("block").sortWithinPartitions("block", "kind"))
 
     packed = "bucket int, block long, packed binary"
-    repeated = texts.mapInArrow(_sent(window, buckets), packed).groupBy("bucket").applyInArrow(_answered, packed)
-    gone = (with_texts(repeated).mapInArrow(_segments(window, buckets), packed + ", segments binary")
+    common, answers = [], []
+    for _ in _lengths(window):
+        answers.append(stored(texts.mapInArrow(_sent(window, buckets, common), packed)
+                              .groupBy("bucket").applyInArrow(_answered(COMMON), packed), "repeated-strings"))
+        keys = [np.frombuffer(r["packed"], "<u4").astype(np.uint64) | np.uint64(r["bucket"] << 32)
+                for r in answers[-1].where("block is null").collect()]
+        if not keys or len(answers) == len(_lengths(window)):
+            break
+        common.append(np.sort(np.concatenate(keys)))
+    repeated = reduce(DataFrame.unionByName, answers).where("block is not null")
+    gone = (with_texts(repeated).mapInArrow(_segments(window, buckets, common), packed + ", segments binary")
             .groupBy("bucket").applyInArrow(_judged(window), packed))
     kinds = "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", kept binary" * with_kept
     return with_texts(gone).mapInArrow(_cut(window, with_kept), kinds).withColumnRenamed("id", id_col)

@@ -10,7 +10,7 @@ import uuid
 import numpy as np
 import pytest
 
-from ackrelay.llm import near_dedup
+from ackrelay.llm import near_dedup, repeated_bytes
 from ackrelay.llm.components import connected_components
 from ackrelay.llm.exact_dedup import MAX_DEPTH, directory, exact_duplicates
 from ackrelay.llm.near_dedup import near_duplicates, similarity_sketches
@@ -83,6 +83,31 @@ def test_bytes(spark):
         assert tuple(rows[i]) == (i, len(data[i]), sum(gone[i]), spans, sha256(kept), bytes(kept))
 
 
+def test_segments_around_a_common_phrase_are_spread(spark, monkeypatch, scratch_dir):
+    judged = repeated_bytes._judged
+
+    def watched(window):
+        run = judged(window)
+
+        def watch(rows):
+            packed = rows.filter(rows.column("segments").is_valid()).column("packed").to_pylist()
+            keys = repeated_bytes._loosened(packed, 4)[0][3]
+            with open(f"{scratch_dir}/{uuid.uuid4().hex}", "w") as out:
+                out.write(str(np.unique(keys, return_counts=True)[1].max(initial=0)))
+            return run(rows)
+
+        return watch
+
+    monkeypatch.setattr(repeated_bytes, "_judged", watched)
+    monkeypatch.setattr(repeated_bytes, "COMMON", 20, raising=False)
+    texts = {i: f"{sha256(f'a{i}')} a phrase that all the documents have {sha256(f'b{i}')}" for i in range(100)}
+    texts |= {200 + i: f"{texts[i][30:120]}{sha256(f'c{i}')}" for i in range(0, 100, 9)}
+    gone = covered({i: t.encode() for i, t in texts.items()}, 50)
+    rows = {r["doc_id"]: r["n_removed"] for r in remove_repeated_bytes(documents(spark, texts)).collect()}
+    assert rows == {i: sum(gone[i]) for i in texts} and rows[200] == 90
+    assert 0 < max(int(open(f"{scratch_dir}/{name}").read()) for name in os.listdir(scratch_dir)) <= 20
+
+
 def test_suffix_order_sorts_all_suffixes():
     strings = [b"banana", b"anab", b"nan", b"b"]
     flat, bounds = np.frombuffer(b"".join(strings), np.uint8), np.array([0, 6, 10, 13, 14])
