@@ -13,6 +13,7 @@ Large groups are split into blocks, and a task never holds more than two of them
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,14 +28,20 @@ from ackrelay.llm.windows import joined, mixed, window_hashes, window_starts
 SHINGLE_WORDS = 3
 #: Percent of the union that two sets must share.
 SIMILARITY = 85
-#: A pair at the threshold agrees in none of the bands once in four million pairs.
-BANDS, BAND_ROWS = 26, 5
+#: Coordinates of a band, and the share of pairs at the threshold that may agree in none of the bands.
+BAND_ROWS, MISSED = 5, 1 / 4_000_000
 #: Shingles of one comparison block; larger groups are split.
 BLOCK_SHINGLES = 1_000_000
 
 _NONE = np.uint64(2**64 - 1)
 
 
+def band_count(similarity: int) -> int:
+    """How many bands a sketch needs so that no more than ``MISSED`` of the pairs at the threshold are lost."""
+    apart = 1 - (similarity / 100) ** BAND_ROWS
+    return math.ceil(math.log(MISSED) / math.log(apart)) if apart else 1
+
+
 def shingle_sets(texts: list[str | None], words: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct hashed shingles of every text behind each other, sorted, and the texts' bounds.
 
@@ -67,7 +74,7 @@ def similarity_sketches(shingles: np.ndarray, bounds: np.ndarray, size: int) ->
     for turn in range(2 * size):
         drawn = mixed(shingles + mixed(np.uint64([turn + 1])))
         place = (drawn >> np.uint64(40)).astype(np.int64) % size if turn < size else turn - size
-        np.minimum.at(sketch, doc * size + place, (mixed(drawn) >> np.uint64(12)) | np.uint64(turn << 52))
+        np.minimum.at(sketch, doc * size + place, (mixed(drawn) >> np.uint64(16)) | np.uint64(turn << 48))
         open_docs = (sketch.reshape(-1, size) == _NONE).any(axis=1)
         going = open_docs[doc]
         shingles, doc = shingles[going], doc[going]
@@ -76,20 +83,20 @@ def similarity_sketches(shingles: np.ndarray, bounds: np.ndarray, size: int) ->
     return sketch.reshape(-1, size)
 
 
-def _described(words: int):
+def _described(words: int, bands: int):
     """Per text: the size and a 128-bit digest of its shingle set, and a key for each band of its sketch."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             shingles, bounds = shingle_sets(rows.column("text").to_pylist(), words)
-            sketch = similarity_sketches(shingles, bounds, BANDS * BAND_ROWS).reshape(-1, BANDS, BAND_ROWS)
-            keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), sketch.shape[:2])
+            sketch = similarity_sketches(shingles, bounds, bands * BAND_ROWS).reshape(-1, bands, BAND_ROWS)
+            keys = np.broadcast_to(np.arange(bands, dtype=np.uint64), sketch.shape[:2])
             for i in range(BAND_ROWS):
                 keys = joined(keys, sketch[:, :, i])
             sums = [np.append(np.uint64(0), np.cumsum(mixed(shingles ^ np.uint64(salt)), dtype=np.uint64)) for salt in (1, 2)]
             a, b = (s[bounds[1:]] - s[bounds[:-1]] for s in sums)
             yield pa.record_batch({
                 "id": rows.column("id"), "n_shingles": np.diff(bounds), "a": a.view(np.int64), "b": b.view(np.int64),
-                "bands": pa.ListArray.from_arrays(np.arange(0, keys.size + 1, BANDS, dtype=np.int32), keys.ravel().view(np.int64))})
+                "bands": pa.ListArray.from_arrays(np.arange(0, keys.size + 1, bands, dtype=np.int32), keys.ravel().view(np.int64))})
 
     return run
 
@@ -223,7 +230,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     empty result.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    described = stored(texts.mapInArrow(_described(words), "id long, n_shingles long, a long, b long, bands array<long>"), "sketches")
+    described = stored(texts.mapInArrow(_described(words, band_count(similarity)), "id long, n_shingles long, a long, b long, bands array<long>"), "sketches")
     # Equal sets are one document from here on, so copies are never compared with each other.
     full = described.where("n_shingles > 0 and id is not null")
     equal = full.groupBy("a", "b", "n_shingles").agg(F.min("id").alias("first"))

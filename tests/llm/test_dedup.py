@@ -163,6 +163,12 @@ def test_unlinked_documents_stay_in_blocks(spark, monkeypatch, scratch_dir):
     assert 1500 < max(sizes) < 2 * 1500 * 1.5  # ids fall into blocks by hash, so some are larger
 
 
+@pytest.mark.parametrize("similarity", [70, 80, 85, 95])
+def test_bands_miss_few_pairs_at_any_threshold(similarity):
+    missed = (1 - (similarity / 100) ** near_dedup.BAND_ROWS) ** near_dedup.band_count(similarity)
+    assert missed <= 1 / 4_000_000
+
+
 def test_sketches_estimate_similarity():
     draw = np.random.default_rng(3).integers(0, 2**63, 1500).astype(np.uint64)
     a, b = np.sort(draw[:1000]), np.sort(draw[500:])
