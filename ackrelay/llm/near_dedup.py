@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ackrelay.llm.components import connected_components
+from ackrelay.llm.portions import text_portions
 from ackrelay.llm.tables import read_table, stored
 from ackrelay.llm.windows import joined, mixed, window_hashes, window_starts
 
@@ -86,7 +87,7 @@ def similarity_sketches(shingles: np.ndarray, bounds: np.ndarray, size: int) ->
 def _described(words: int, bands: int):
     """Per text: the size and a 128-bit digest of its shingle set, and a key for each band of its sketch."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
+        for rows in text_portions(batches):
             shingles, bounds = shingle_sets(rows.column("text").to_pylist(), words)
             sketch = similarity_sketches(shingles, bounds, bands * BAND_ROWS).reshape(-1, bands, BAND_ROWS)
             keys = np.broadcast_to(np.arange(bands, dtype=np.uint64), sketch.shape[:2])
@@ -103,7 +104,7 @@ def _described(words: int, bands: int):
 
 def _with_sets(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
+        for rows in text_portions(batches):
             shingles, bounds = shingle_sets(rows.column("text").to_pylist(), words)
             yield pa.record_batch({"id": rows.column("id"), "places": rows.column("places"),
                                    "shingles": pa.ListArray.from_arrays(bounds.astype(np.int32), shingles.view(np.int64))})
