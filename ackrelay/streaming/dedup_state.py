@@ -1,90 +1,134 @@
 """Per-request deduplication state with expiry timers, for a streaming query.
 
-The processor keeps, per request id, the acks not yet decided (arrival order is
-only final once the watermark has passed them, because records of one request
-can arrive out of order across topic partitions) and the latest admission. Each
-time the watermark advances it decides the buffered acks in (arrival_ms,
-partition, offset) order with the fixed-TTL rule, and emits an expiry for every
-admission whose deadline the watermark has reached. An ack exactly on a deadline
-is decided after that expiry and admitted. The emitted rows equal the batch
-verdicts however the input is cut into micro-batches, and survive restarts since
-all of it lives in the state store.
+Records of one request can reach the stream in any order, for topic partitions are read
+at different speeds. The processor therefore decides every ack at once and repairs its
+decisions when an earlier ack turns up. The state keeps a request's acks in spans of time,
+each ack with its verdict. A late ack decides its span anew, and the spans after it only as
+long as the last admission of the span before has changed. Every change of a verdict is
+emitted: the old event with ``change`` -1 and the new one with 1. The events so add up to the
+batch verdicts however the input is cut or ordered.
+
+Each admission waits for a timer at its deadline, which emits the expiry and clears it. An
+admission whose deadline has passed already expires at once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from ackrelay.operators.updates import KIND_ACK, KIND_DUPLICATE, KIND_EXPIRED
 
-EVENT_SCHEMA = "req_id string, kind string, event_ms long, partition int, offset long, admitted_ms long"
-_PENDING_SCHEMA = "arrival_ms long, partition int, offset long"
-_ADMISSION_SCHEMA = "admitted_ms long"
-_COLUMNS = ["req_id", "kind", "event_ms", "partition", "offset", "admitted_ms"]
+#: ``last_admitted_ms`` is the request's latest admission after the micro-batch, ``last_expired`` whether that has expired.
+EVENT_SCHEMA = ("req_id string, kind string, event_ms long, partition int, offset long, change int, "
+                "last_admitted_ms long, last_expired boolean")
+#: Length of a span in TTLs.
+SPAN_TTLS = 30
+
+_NO_ACKS = np.zeros((4, 0), np.int64)  # arrival_ms, partition, offset, admitted
+
+
+def _admissions(arrivals: np.ndarray, before: int | None, ttl_ms: int) -> np.ndarray:
+    """Which of the sorted arrivals are admitted after an admission at ``before``."""
+    admitted = np.zeros(len(arrivals), np.int64)
+    at = 0 if before is None else int(np.searchsorted(arrivals, before + ttl_ms))
+    while at < len(arrivals):
+        admitted[at] = 1
+        at = int(np.searchsorted(arrivals, arrivals[at] + ttl_ms))
+    return admitted
 
 
 class AckDedupProcessor(StatefulProcessor):
-    """Fixed-TTL deduplication keyed by req_id on the event-time (arrival) clock."""
+    """Fixed-TTL deduplication keyed by req_id on the arrival clock.
 
-    def __init__(self, ttl_ms: int):
-        self.ttl_ms = ttl_ms
+    With ``repair_ms``, spans that lie further behind the clock are forgotten whenever a
+    timer fires, and an ack later than that no longer repairs anything.
+    """
+
+    def __init__(self, ttl_ms: int, repair_ms: int | None = None):
+        self.ttl_ms, self.span_ms, self.repair_ms = ttl_ms, ttl_ms * SPAN_TTLS, repair_ms
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.pending = handle.getListState("pending", _PENDING_SCHEMA)
-        self.admission = handle.getValueState("admission", _ADMISSION_SCHEMA)
+        self.spans = handle.getMapState("spans", "span long", "acks binary")
+        # Admissions that have not expired yet, the clock up to which others have, and the latest admission.
+        self.open = handle.getValueState("open", "waiting binary, clock_ms long, last_ms long")
+
+    def _load(self, span: int) -> np.ndarray:
+        if not self.spans.containsKey((span,)):
+            return _NO_ACKS
+        return np.frombuffer(self.spans.getValue((span,))[0], np.int64).reshape(4, -1)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        buffered = list(self.pending.get()) if self.pending.exists() else []
-        for batch in rows:
-            buffered.extend(zip(batch["arrival_ms"].tolist(), batch["partition"].tolist(),
-                                batch["offset"].tolist()))
-        yield from self._advance(key[0], buffered, timerValues.getCurrentWatermarkInMs())
+        fresh = np.concatenate([_NO_ACKS, *[
+            np.stack([chunk["arrival_ms"], chunk["partition"], chunk["offset"], np.full(len(chunk), -1)]).astype(np.int64)
+            for chunk in rows]], axis=1)
+        known = self.open.get() if self.open.exists() else (b"", -1, None)
+        waiting, clock, last = set(np.frombuffer(known[0], np.int64).tolist()), known[1], known[2]
+        events, removed, added, standing = [], set(), set(), set()
+        touched = fresh[0] // self.span_ms
+        todo = sorted(set(touched.tolist()), reverse=True)
+        previous = None  # number and last admission of the span decided before
+        while todo:
+            span = todo.pop()
+            old = self._load(span)
+            acks = np.concatenate([old, fresh[:, touched == span]], axis=1)
+            acks = acks[:, np.lexsort((acks[3] < 0, acks[2], acks[1], acks[0]))]
+            before = None
+            if acks[0, 0] < span * self.span_ms + self.ttl_ms:
+                if previous is None or previous[0] != span - 1:
+                    earlier = self._load(span - 1)
+                    previous = span - 1, max(earlier[0, earlier[3] == 1].tolist(), default=None)
+                before = previous[1]
+            was, now = acks[3], _admissions(acks[0], before, self.ttl_ms)
+            for verdict, kind in ((1, KIND_ACK), (0, KIND_DUPLICATE)):
+                for moved, change in (((was == verdict) & (now != verdict), -1), ((was != verdict) & (now == verdict), 1)):
+                    events += [(kind, *ack, change) for ack in acks[:3, moved].T.tolist()]
+            ended, begun = set(acks[0, was == 1].tolist()), set(acks[0, now == 1].tolist())
+            removed |= ended - begun
+            added |= begun - ended
+            standing |= begun | ({before} - {None})
+            if (was != now).any():
+                self.spans.updateValue((span,), (np.stack([*acks[:3], now]).tobytes(),))
+            previous = span, max(begun, default=None)
+            follows = (span + 1) * self.span_ms - self.ttl_ms
+            reach = [max((x for x in found if x > follows), default=None) for found in (ended, begun)]
+            if reach[0] != reach[1] and (not todo or todo[-1] != span + 1) and self.spans.containsKey((span + 1,)):
+                todo.append(span + 1)
+        # An admission that is gone was covered by one in the same span or at the end of the span before.
+        last = max(standing if last is None or last in removed else standing | {last})
+        for change, moved in ((-1, removed), (1, added)):
+            events += [(KIND_EXPIRED, a + self.ttl_ms, None, None, change) for a in moved if a + self.ttl_ms <= clock]
+        waiting = (waiting - removed) | {a for a in added if a + self.ttl_ms > clock}
+        yield from self._emit(key[0], events, waiting, max(clock, timerValues.getCurrentWatermarkInMs()), last)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        buffered = list(self.pending.get()) if self.pending.exists() else []
-        yield from self._advance(key[0], buffered, timerValues.getCurrentWatermarkInMs())
-
-    def _advance(self, req_id: str, buffered: list, watermark: int) -> Iterator[pd.DataFrame]:
-        admitted = self.admission.get()[0] if self.admission.exists() else None
-        buffered.sort()
-        ready = [a for a in buffered if a[0] <= watermark]
-        waiting = [a for a in buffered if a[0] > watermark]
-        out = []
-        for arrival, partition, offset in ready:
-            if admitted is not None and admitted + self.ttl_ms <= arrival:
-                out.append((req_id, KIND_EXPIRED, admitted + self.ttl_ms, None, None, admitted))
-                admitted = None
-            if admitted is None:
-                admitted = arrival
-                out.append((req_id, KIND_ACK, arrival, partition, offset, arrival))
-            else:
-                out.append((req_id, KIND_DUPLICATE, arrival, partition, offset, admitted))
-        if admitted is not None and admitted + self.ttl_ms <= watermark:
-            out.append((req_id, KIND_EXPIRED, admitted + self.ttl_ms, None, None, admitted))
-            admitted = None
-        self._save(admitted, waiting)
-        if out:
-            frame = pd.DataFrame(out, columns=_COLUMNS)
-            yield frame.astype({"event_ms": "int64", "admitted_ms": "int64",
-                                "partition": "Int32", "offset": "Int64"})
-
-    def _save(self, admitted, waiting: list) -> None:
+        waiting, clock, last = self.open.get()
+        clock = max(clock, timerValues.getCurrentWatermarkInMs())
+        yield from self._emit(key[0], [], set(np.frombuffer(waiting, np.int64).tolist()), clock, last)
+        if self.repair_ms is not None:
+            for (span,) in list(self.spans.keys()):
+                if (span + 2) * self.span_ms < clock - self.repair_ms:
+                    self.spans.removeKey((span,))
+
+    def _emit(self, req_id: str, events: list, waiting: set, clock: int, last: int) -> Iterator[pd.DataFrame]:
+        """Expire what is due, set the timer of the next deadline and give out all events."""
+        due = {a for a in waiting if a + self.ttl_ms <= clock}
+        events += [(KIND_EXPIRED, a + self.ttl_ms, None, None, 1) for a in sorted(due)]
+        waiting = waiting - due
         for timer in list(self.handle.listTimers()):
             self.handle.deleteTimer(timer)
-        if admitted is None:
-            self.admission.clear()
-        else:
-            self.admission.update((admitted,))
-            self.handle.registerTimer(admitted + self.ttl_ms)
         if waiting:
-            self.pending.put(waiting)
-            self.handle.registerTimer(waiting[0][0])
-        else:
-            self.pending.clear()
+            self.handle.registerTimer(min(waiting) + self.ttl_ms)
+        self.open.update((np.array(sorted(waiting), np.int64).tobytes(), clock, last))
+        if events:
+            frame = pd.DataFrame(events, columns=["kind", "event_ms", "partition", "offset", "change"])
+            frame.insert(0, "req_id", req_id)
+            frame["last_admitted_ms"], frame["last_expired"] = last, last + self.ttl_ms <= clock
+            yield frame.astype({"event_ms": "int64", "partition": "Int32", "offset": "Int64", "change": "int32", "last_admitted_ms": "int64"})
 
     def close(self) -> None:
         pass
