@@ -8,8 +8,6 @@ from dataclasses import dataclass
 DEFAULT_TTL_MS = 120_000
 # Request type whose acknowledgement writes the machine's lock value.
 DEFAULT_LOCK_TYPE = 4
-# Disorder of arrival times that the arrival-clock stream waits for before deciding acks.
-DEFAULT_MAX_DISORDER = "1 hour"
 
 
 @dataclass(frozen=True)
@@ -20,15 +18,14 @@ class AckSettings:
     lock_type: the trigger_type of lock requests.
     replay_expired: apply each admission a second time when its TTL ends, as the
         deployed job does (the expiry event goes through the same sink).
-    max_disorder: the watermark delay of a live job on the arrival clock. Such a job
-        stamps records as it reads them, so they are hardly ever late; Spark drops a
-        record that is later than this. Replays of stored records use no watermark.
+    repair_ms: how far behind the arrival clock a late ack may lie and still repair what
+        was decided before it; older acks are forgotten. By default all are kept.
     """
 
     ttl_ms: int = DEFAULT_TTL_MS
     lock_type: int = DEFAULT_LOCK_TYPE
     replay_expired: bool = True
-    max_disorder: str = DEFAULT_MAX_DISORDER
+    repair_ms: int | None = None
 
     def validate(self) -> "AckSettings":
         if not isinstance(self.ttl_ms, int) or self.ttl_ms <= 0:

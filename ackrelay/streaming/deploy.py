@@ -63,7 +63,8 @@ def start_ack_job(spark: SparkSession, kafka_options: dict, sync_log_reader, log
     if clock == WALL_CLOCK:
         events = live_dedup_events(records, settings)
     else:
-        events = dedup_events(records, settings)
+        # The databases hold no events to take back.
+        events = dedup_events(records, settings).where("change > 0")
     writer = database_batch_writer(spark, sync_log_reader, log_target, machines_target, settings)
     updates = (events.writeStream.foreachBatch(writer)
                .option("checkpointLocation", f"{checkpoint_root}/updates")

@@ -1,9 +1,8 @@
-"""Streaming ack jobs on the arrival clock, with idempotent, restartable sinks.
+"""Running the ack job's streaming queries on the arrival clock or the wall clock.
 
-Every sink is written with ``foreachBatch`` as a change set stored under its
-batch id (the batch's partition is overwritten on replay), so a restart from the
-checkpoint neither loses nor doubles an effect. Final tables are read by reducing
-all change sets, which keeps each micro-batch's write proportional to the batch.
+On the arrival clock the sinks are tables updated in place (see state_tables). The job on
+the wall clock stores a change set under each batch id, which a replay overwrites, and its
+final log is read by reducing them. A restart neither loses nor doubles an effect.
 """
 
 from __future__ import annotations
@@ -13,17 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ackrelay.functions.payload import OK
-from ackrelay.operators.decode import decode_acks
+from ackrelay.operators.decode import decode_acks, valid_acks
 from ackrelay.operators.lookup import chosen_rows_for, lookup_requests
 from ackrelay.operators.updates import (
     KIND_ACK,
     KIND_EXPIRED,
     acknowledged_changes,
-    apply_lock_changes,
     apply_log_changes,
     lock_writes,
 )
-from ackrelay.settings import DEFAULT_MAX_DISORDER, AckSettings
+from ackrelay.schemas import ACK_RECORD_SCHEMA
+from ackrelay.settings import AckSettings
+from ackrelay.sources.stream import read_ack_stream_files
 from ackrelay.streaming import dedup_state, live_dedup
 from ackrelay.streaming.dedup_state import EVENT_SCHEMA, AckDedupProcessor
 from ackrelay.streaming.live_dedup import LiveAckDedupProcessor
@@ -33,7 +33,8 @@ from ackrelay.streaming.live_dedup import LiveAckDedupProcessor
 cloudpickle.register_pickle_by_value(dedup_state)
 cloudpickle.register_pickle_by_value(live_dedup)
 
-TICK_TOPIC = "__clock__"
+#: Topic and arrival (in the year 2200) of the record that ends a replay.
+CLOCK_TOPIC, FAR_FUTURE_MS = "__clock__", 7_258_118_400_000
 
 
 def configure_state_store(spark: SparkSession) -> None:
@@ -42,28 +43,17 @@ def configure_state_store(spark: SparkSession) -> None:
                    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
 
 
-def with_clock(records: DataFrame, delay: str = DEFAULT_MAX_DISORDER) -> DataFrame:
-    """Add the arrival clock column and a watermark that tolerates ``delay`` of disorder."""
-    return (records.withColumn("arrival_ts", F.timestamp_millis(F.col("arrival_ms")))
-            .withWatermark("arrival_ts", delay))
-
-
 def dedup_events(records: DataFrame, settings: AckSettings) -> DataFrame:
-    """Labelled dedup events of a record stream: req_id, kind, event_ms, partition, offset, admitted_ms.
+    """Changes of the events of a record stream on the arrival clock (columns: dedup_state.EVENT_SCHEMA).
 
-    Clock records (topic ``__clock__``) only advance the watermark.
+    The clock is the latest arrival so far. It fires the expiry timers, but never drops an
+    ack: Spark drops rows whose event time lies behind the watermark, and the rows that reach
+    the stateful step have none. Their event-time column is null and only named as such.
     """
-    # Catalyst pushes a filter (or any conjunct of it) below the watermark unless it
-    # names the event-time column, and a clock record dropped below the watermark
-    # never advances it. So each filter is one comparison that names arrival_ts;
-    # this also keeps the payload parse from running twice.
-    clock_record = (F.col("topic") == TICK_TOPIC) & F.col("arrival_ts").isNotNull()
-    clocked = with_clock(records, settings.max_disorder).where(~clock_record)
-    usable = F.col("status") == F.when(F.col("arrival_ts").isNotNull(), F.lit(OK))
-    valid = (decode_acks(clocked, keep=("arrival_ts",)).where(usable)
-             .select("req_id", "partition", "offset", "arrival_ms", "arrival_ts"))
-    return valid.groupBy("req_id").transformWithStateInPandas(
-        statefulProcessor=AckDedupProcessor(settings.ttl_ms), outputStructType=EVENT_SCHEMA,
+    clocked = records.withColumn("arrival_ts", F.timestamp_millis(F.col("arrival_ms"))).withWatermark("arrival_ts", "0 seconds")
+    no_time = F.lit(None).cast("timestamp").alias("event_time", metadata={"spark.watermarkDelayMs": 0})
+    return valid_acks(clocked).select("*", no_time).groupBy("req_id").transformWithStateInPandas(
+        statefulProcessor=AckDedupProcessor(settings.ttl_ms, settings.repair_ms), outputStructType=EVENT_SCHEMA,
         outputMode="Append", timeMode="EventTime")
 
 
@@ -72,7 +62,7 @@ def live_dedup_events(records: DataFrame, settings: AckSettings) -> DataFrame:
     valid = (decode_acks(records).where(F.col("status") == OK)
              .select("req_id", "partition", "offset", "arrival_ms"))
     return valid.groupBy("req_id").transformWithStateInPandas(
-        statefulProcessor=LiveAckDedupProcessor(settings.ttl_ms), outputStructType=EVENT_SCHEMA,
+        statefulProcessor=LiveAckDedupProcessor(settings.ttl_ms), outputStructType=live_dedup.EVENT_SCHEMA,
         outputMode="Append", timeMode="ProcessingTime")
 
 
@@ -116,12 +106,26 @@ def run_available(query_builder, checkpoint: str) -> None:
         raise query.exception()
 
 
-def start_event_sink(events: DataFrame, out_path: str, checkpoint: str) -> None:
-    """Append the event stream into a Parquet table, one partition per batch id."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out_path, batch_id)
+def replay_events(spark: SparkSession, records_path: str, work: str, settings: AckSettings, sink,
+                  max_files_per_trigger: int | None = None, end: bool = True) -> None:
+    """Give ``sink(events, batch_id)`` the event changes of all records that are new since the last run in ``work``.
+
+    With ``end``, the clock then passes every deadline: a clock record, which no job takes
+    for an ack, arrives in the far future, and the query goes on from its checkpoint.
+    """
+    configure_state_store(spark)
+    clock = f"{work}/clock"
+
+    def run() -> None:
+        records = read_ack_stream_files(spark, records_path, max_files_per_trigger).unionByName(read_ack_stream_files(spark, clock))
+        run_available(dedup_events(records, settings).writeStream.foreachBatch(sink), f"{work}/checkpoint")
 
-    run_available(events.writeStream.foreachBatch(write), checkpoint)
+    spark.createDataFrame([], ACK_RECORD_SCHEMA).write.mode("append").parquet(clock)
+    run()
+    if end:
+        tick = [(None, None, CLOCK_TOPIC, 0, 0, None, 0, FAR_FUTURE_MS)]
+        spark.createDataFrame(tick, ACK_RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(clock)
+        run()
 
 
 def sync_batch_writer(spark: SparkSession, data_dir: str, out_dir: str, settings: AckSettings):
@@ -156,11 +160,3 @@ def final_sync_log(spark: SparkSession, sync_log: DataFrame, out_dir: str) -> Da
     changes = (spark.read.parquet(f"{out_dir}/log_changes").groupBy("sync_id")
                .agg(F.max_by("duration", "batch_id").alias("duration")))
     return apply_log_changes(sync_log, changes)
-
-
-def final_machines(spark: SparkSession, machines: DataFrame, out_dir: str) -> DataFrame:
-    """The machine table with the winning lock write of each request's latest change set applied."""
-    from ackrelay.operators.updates import final_lock_writes
-    from ackrelay.streaming.recompute import latest
-    writes = latest(spark.read.parquet(f"{out_dir}/lock_writes"))
-    return apply_lock_changes(machines, final_lock_writes(writes))

@@ -79,14 +79,18 @@ class KeyedTable:
     def versions(self) -> list[int]:
         return sorted(int(name.removesuffix(".json")) for name in self.folder.names("commits") if name.endswith(".json"))
 
-    def _places(self) -> dict[str, int]:
-        """For every bucket of the latest version, the version that wrote it."""
-        versions = self.versions()
+    def _places(self, before: int | None = None) -> dict[str, int]:
+        """For every bucket of the latest version (below ``before``), the version that wrote it."""
+        versions = [version for version in self.versions() if before is None or version < before]
         return json.loads(self.folder.read(f"commits/{versions[-1]}.json")) if versions else {}
 
-    def rows(self, buckets: set[str] | None = None) -> DataFrame:
-        """The latest version's rows, or only those of some buckets."""
-        paths = [f"{self.folder.path}/data/{version}/{_BUCKET}={bucket}" for bucket, version in self._places().items()
+    def rows(self, buckets: set[str] | None = None, before: int | None = None) -> DataFrame:
+        """The latest version's rows, or only those of some buckets.
+
+        ``before`` asks for the version that an update to ``before`` starts from, also if
+        that update is committed already. Older ones may be gone.
+        """
+        paths = [f"{self.folder.path}/data/{version}/{_BUCKET}={bucket}" for bucket, version in self._places(before).items()
                  if buckets is None or bucket in buckets]
         return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
 
