@@ -35,6 +35,9 @@ PAYLOAD_KEY_MEMBER = "key"
 # Strict JSON: single-quoted strings and NaN are not JSON.
 JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
 
+# A number, behind other tokens and whole strings since the last one. Group 2 is its text.
+NUMBER_OUTSIDE_TEXT = r'''\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*)'''
+
 MALFORMED = "malformed"
 MISSING_ID = "missing_id"
 OK = "ok"
@@ -55,15 +58,15 @@ def is_container(variant_value: Column) -> Column:
 def as_text(variant_value: Column, payload: Column, names: tuple[str, ...]) -> Column:
     """A JSON scalar as text: strings unchanged, numbers and booleans as their JSON text.
 
-    A variant keeps the value of a number but not how it was written; that is the last
-    number of equal value that the payload has under one of ``names``.
+    A variant keeps the value of a number but not how it was written. Where that can differ
+    (fractions, exponents, very many digits and zero), all numbers of the payload are put in
+    quotes and the member is read again, as the text that it now is.
     """
     text = variant_value.cast("string")
-    member = F.lit(f'"(?:{"|".join(names)})"\\s*:\\s*(-?[0-9][0-9.eE+-]*)')
-    written = F.filter(F.regexp_extract_all(payload, member, F.lit(1)),
-                       lambda number: number.try_cast("double") == variant_value.try_cast("double"))
-    return F.when(F.schema_of_variant(variant_value).rlike("^(DECIMAL|DOUBLE|FLOAT)"),
-                  F.coalesce(F.try_element_at(written, F.lit(-1)), text)).otherwise(text)
+    quoted = F.map_entries(F.from_json(F.regexp_replace(payload, NUMBER_OUTSIDE_TEXT, '$1"$2"'), "map<string,string>", JSON_OPTIONS))
+    written = F.try_element_at(F.filter(quoted, lambda member: member["key"].isin(*names)), F.lit(-1))["value"]
+    kind = F.schema_of_variant(variant_value)
+    return F.when(kind.rlike("^(DECIMAL|DOUBLE|FLOAT)") | ((kind != "STRING") & (text == "0")), written).otherwise(text)
 
 
 def is_whole(payload: Column) -> Column:

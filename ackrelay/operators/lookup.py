@@ -16,6 +16,8 @@ from ackrelay.functions.durations import duration_seconds, duration_text
 
 ORDER_COLUMNS = ("cdt", "udt", "machine_id", "trigger_type", "trigger_ref")
 LOOKUP_COLUMNS = ("trigger_type", "trigger_ref", "machine_id", "cdt", "udt")
+#: Most request ids that are sent to every task; at some 60 bytes each, 30 MB.
+SENT_IDS = 500_000
 
 
 def _nulls_last_key(columns) -> F.Column:
@@ -39,13 +41,15 @@ def chosen_log_rows(sync_log: DataFrame) -> DataFrame:
 
 
 def chosen_rows_for(sync_log: DataFrame, ids: DataFrame) -> DataFrame:
-    """chosen_log_rows restricted to the request ids in ``ids`` (column req_id).
+    """chosen_log_rows restricted to the request ids in ``ids`` (column req_id), which is read twice.
 
-    The semi-join runs before the aggregate, so a micro-batch aggregates only the log
-    rows of its own requests instead of the whole log; the id side is one batch's
-    distinct ids, which adaptive execution broadcasts when its measured size is small.
+    Up to ``SENT_IDS`` distinct ids, counted first, are sent to the tasks that scan the log.
+    These drop all other rows at once, and only a micro-batch's own log rows are moved. More
+    ids meet the log in a shuffle.
     """
     wanted = ids.select(F.col("req_id").alias("sync_id")).distinct()
+    if wanted.limit(SENT_IDS + 1).count() <= SENT_IDS:
+        wanted = F.broadcast(wanted)
     return chosen_log_rows(sync_log.join(wanted, "sync_id", "left_semi"))
 
 

@@ -7,6 +7,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from ackrelay.operators import lookup
+from ackrelay.schemas import SYNC_LOG_SCHEMA
 from ackrelay.streaming.keyed_table import KeyedTable, hash_bucket
 
 
@@ -63,3 +65,14 @@ def test_replaced_files_are_removed_one_version_later(spark, table, scratch_dir)
         table.update(version, changes(spark, a=1), added)
     kept = [v for v in range(4) if any(n.startswith("in_bucket=") for n in os.listdir(f"{scratch_dir}/totals/data/{v}"))]
     assert kept == [2, 3] and content(table) == {"a": 4}
+
+
+@pytest.mark.parametrize("most", [10, 1])
+def test_a_lookup_moves_only_the_wanted_log_rows(spark, scratch_dir, monkeypatch, most):
+    monkeypatch.setattr(lookup, "SENT_IDS", most)
+    spark.createDataFrame([(f"r{i}", 1, 1, i, None, None, 0, None) for i in range(50)], SYNC_LOG_SCHEMA).write.parquet(f"{scratch_dir}/log")
+    ids = spark.createDataFrame([("r3",), ("r4",), ("r3",), ("none",)], "req_id string")
+    chosen = lookup.chosen_rows_for(spark.read.parquet(f"{scratch_dir}/log"), ids)
+    assert {r["sync_id"] for r in chosen.collect()} == {"r3", "r4"}
+    plan = chosen._jdf.queryExecution().sparkPlan().toString()
+    assert ("BroadcastHashJoin" in plan) == (most == 10)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ackrelay.plans import request_reports, traffic_reports
+from ackrelay.plans import audit_reports, request_reports, traffic_reports
 from tests.compare import assert_same_rows, duck, duck_rows, spark_rows
 
 CASES = {
@@ -40,6 +40,10 @@ CASES = {
     "lock_replay_reversions": (request_reports.lock_replay_reversions, request_reports.LOCK_REPLAY_REVERSIONS_SQL),
     "lock_state_summary": (request_reports.lock_state_summary, request_reports.LOCK_STATE_SUMMARY_SQL),
     "site_lock_summary": (request_reports.site_lock_summary, request_reports.SITE_LOCK_SUMMARY_SQL),
+    "open_requests_hourly": (audit_reports.open_requests_hourly, audit_reports.OPEN_REQUESTS_HOURLY_SQL),
+    "sync_tables_audit": (audit_reports.sync_tables_audit, audit_reports.SYNC_TABLES_AUDIT_SQL),
+    "stale_machine_locks": (audit_reports.stale_machine_locks, audit_reports.STALE_MACHINE_LOCKS_SQL),
+    "misdirected_acks": (audit_reports.misdirected_acks, audit_reports.MISDIRECTED_ACKS_SQL),
 }
 
 

@@ -32,6 +32,21 @@ def test_numeric_ids_keep_their_text(spark, number):
     assert decode_acks(row).first()["req_id"] == number
 
 
+@pytest.mark.parametrize(("payload", "req_id"), [
+    ('{"req_id":1.50,"x":{"req_id":1.5}}', "1.50"),
+    ('{"x":[{"req_id":1.5}],"req_id":1.50}', "1.50"),
+    ('{"req_id":-0}', "-0"),
+    ('{"req_id":0}', "0"),
+    ('{"req_id":"0"}', "0"),
+    ('{"r\\u0065q_id":2.50}', "2.50"),
+    ('{"a":"say \\"req_id\\": 2.5","req_id" : 2.50 ,"b":"7, \\\\"}', "2.50"),
+    ('{"req_id":2.50,"reqId":"2.5"}', "2.5"),
+])
+def test_numbers_are_read_at_the_top_level(spark, payload, req_id):
+    row = spark.createDataFrame([(None, payload.encode(), 0, 1, 5)], "key binary, value binary, partition int, offset long, arrival_ms long")
+    assert decode_acks(row).first()["req_id"] == req_id
+
+
 def test_a_final_newline_is_not_accepted(spark):
     row = spark.createDataFrame([("UTC+05:30\n", "2024-12-17 03:00:00\n", "+05:30\n")], "o string, t string, z string")
     found = row.select(offset_seconds(F.col("o")), lenient_timestamp(F.col("t"), LOCAL_TIME_PATTERN), zone_is_valid(F.col("z"))).first()
