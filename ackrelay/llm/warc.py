@@ -1,7 +1,7 @@
 """WARC archives of web pages: a deterministic sharded writer and a reader.
 
-Records are sorted by page id and dealt to shards of neighbouring ids. A shard's task
-streams its records into gzip files and starts the next file at a compressed size. Each
+Records are sorted by page id and dealt to shards of neighbouring ids and about equal size. A
+shard's task streams its records into gzip files and starts the next file at a compressed size. Each
 file is written under a temporary name and then renamed, and it counts only once the
 manifest names it, so a task that is lost or runs twice leaves nothing half done: its
 successor writes the same bytes under the same names.
@@ -19,25 +19,33 @@ from collections.abc import Iterator
 from urllib.parse import quote
 
 import pandas as pd
+import pyarrow as pa
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from ackrelay.llm.tables import read_table
 from ackrelay.session import scratch_path
 
-#: Payload bytes that a shard holds on average.
-SHARD_BYTES = 16_000_000
+#: Payload bytes that a shard holds on average. It has no fewer than one page in ``CUT_PAGES``.
+SHARD_BYTES = 32_000_000
+#: Pages by whose ids and sizes the shards are cut: those with the lowest hashes, so always the same.
+CUT_PAGES = 100_000
 #: Compressed size at which a file is closed and the shard's next one begins.
-FILE_BYTES = 64_000_000
+FILE_BYTES = 8_000_000
 #: Payloads from this size on are stored once; equal ones become revisit records.
 REVISIT_BYTES = 1000
 #: Rows that the reader passes on at once, and the payload bytes after which it does so earlier.
 READ_ROWS, READ_BYTES = 5_000, 8_000_000
+#: Most tasks that read archives; with more files, a task reads several.
+READ_TASKS = 10_000
 
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_ID = "urn:page:"
+NO_ID = "none"
 MANIFEST = "shard long, file string, records long, bytes long"
-RECORDS = ("page_id long, url string, record_type string, refers_to long, payload_bytes long, "
-           "payload_digest string, payload binary")
+RECORDS = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()),
+                     ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("payload", pa.binary())])
 
 
 def _file_system(folder: str):
@@ -50,7 +58,7 @@ def _sha1_label(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
-def warc_record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+def warc_record(page_id: str, url: str | None, payload: bytes, refers_to: str | None, date: str) -> bytes:
     """One record with its headers and digests; a revisit holds the HTTP header alone."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if refers_to is not None else http + payload
@@ -70,6 +78,26 @@ def warc_record(page_id: int, url: str | None, payload: bytes, refers_to: int |
     return f"WARC/1.1\r\n{head}\r\n".encode() + block + b"\r\n\r\n"
 
 
+def _page_id(label: str | None) -> int | None:
+    """The id in a record's label; pages without one have a label too."""
+    name = None if label is None else label[1 + len(RECORD_ID):-1]
+    return None if name in (None, NO_ID) else int(name)
+
+
+def _shards(pages: DataFrame, shard_bytes: int, cut_pages: int) -> list[float]:
+    """The ids at which shards of about equal payload begin, with open ends and at least one cut between."""
+    sizes = pages.select("id", F.octet_length("html").alias("size"))
+    total = sizes.agg(F.sum("size")).first()[0] or 0
+    sample = sorted(map(tuple, sizes.where("id is not null").orderBy(F.xxhash64("id"), "id", "size").limit(cut_pages).collect()))
+    share = max(1, sum(size for _, size in sample)) / max(1, -(-total // shard_bytes))
+    cuts, held = [], 0
+    for page, size in sample:
+        if held >= share * (len(cuts) + 1):
+            cuts.append(float(page))
+        held += size
+    return [float("-inf"), *(sorted(set(cuts)) or [0.0]), float("inf")]
+
+
 class _ShardWriter:
     """Writes one shard's files and lists those that are complete."""
 
@@ -98,13 +126,13 @@ class _ShardWriter:
 
 
 def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
-                   shard_bytes: int = SHARD_BYTES, file_bytes: int = FILE_BYTES, revisit_bytes: int = REVISIT_BYTES,
+                   shard_bytes: int = SHARD_BYTES, file_bytes: int = FILE_BYTES, revisit_bytes: int = REVISIT_BYTES, cut_pages: int = CUT_PAGES,
                    date: str = "1970-01-01T00:00:00Z") -> DataFrame:
     """Write a record for every page into ``folder``, which all executors share; return the manifest.
 
     Of equal payloads of at least ``revisit_bytes`` the one with the largest id is a
     response, and the others refer to it. A null page counts as empty. Rows that repeat
-    an id each get a record. Ids must not be null. Control characters and blanks in
+    an id each get a record, and rows without an id each a response, in the last shard. Control characters and blanks in
     a url are percent-encoded, as a header needs. The manifest names every complete file:
     ``shard, file, records, bytes``. The same pages always give the same files.
     """
@@ -115,18 +143,15 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
         system.create_dir(path, recursive=True)
     rows = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"),
                         F.coalesce(html_col, F.lit("")).alias("html"))
-    span = rows.agg(F.min("id").alias("low"), F.max("id").alias("high"), F.sum(F.octet_length("html")).alias("bytes")).first()
-    low, width = span["low"] or 0, 1
-    if span["bytes"]:
-        width = max(1, shard_bytes * (span["high"] - low + 1) // span["bytes"])
+    cut = Bucketizer(splits=_shards(rows, shard_bytes, cut_pages), inputCol="at", outputCol="shard", handleInvalid="keep")
 
     # A payload's copies are few bytes each here: the pages themselves are shuffled once, below.
-    digests = rows.where(F.octet_length("html") >= revisit_bytes).select("id", F.sha2("html", 256).alias("digest"))
+    digests = rows.where("id is not null").where(F.octet_length("html") >= revisit_bytes).select("id", F.sha2("html", 256).alias("digest"))
     kept = digests.groupBy("digest").agg(F.max("id").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1")
     links = digests.join(kept.drop("n"), "digest").where("id <> refers_to")
     events = (links.select("id", F.lit(0).alias("kind"), "refers_to", F.lit(None).cast("string").alias("url"), F.lit(None).cast("string").alias("html"))
               .unionByName(rows.select("id", F.lit(1).alias("kind"), F.lit(None).cast("long").alias("refers_to"), "url", "html"))
-              .withColumn("shard", F.floor((F.col("id") - low) / width).cast("long")))
+              .withColumn("at", F.coalesce(F.col("id").cast("double"), F.lit(float("nan")))))
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         writer, link = None, (None, None)
@@ -134,7 +159,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
             done = []
             for shard, page, kind, refers, url, html in zip(*(batch[c] for c in ("shard", "id", "kind", "refers_to", "url", "html"))):
                 if kind == 0:
-                    link = (page, int(refers))
+                    link = (page, refers)
                     continue
                 if writer is None or writer.shard != shard:
                     if writer:
@@ -143,14 +168,17 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
                     writer = _ShardWriter(folder, int(shard), file_bytes)
                 payload = html.encode()
                 target = link[1] if link[0] == page and len(payload) >= revisit_bytes else None
-                writer.write(warc_record(int(page), url, payload, target, date))
+                writer.write(warc_record(page, url, payload, target, date))
             yield pd.DataFrame(done, columns=["shard", "file", "records", "bytes"])
         if writer:
             writer.close()
             yield pd.DataFrame(writer.done, columns=["shard", "file", "records", "bytes"])
 
     manifest = f"{folder}/manifest"
-    (events.repartitionByRange("shard").sortWithinPartitions("shard", "id", "kind", "url", "html")
+    # As text, ids do not lose digits where a column has nulls too.
+    (cut.transform(events).drop("at").withColumn("shard", F.col("shard").cast("long"))
+     .repartitionByRange("shard").sortWithinPartitions("shard", "id", "kind", "url", "html")
+     .withColumns({"id": F.coalesce(F.col("id").cast("string"), F.lit(NO_ID)), "refers_to": F.col("refers_to").cast("string")})
      .mapInPandas(write, MANIFEST).write.parquet(manifest))
     return pages.sparkSession.read.schema(MANIFEST).parquet(manifest)
 
@@ -168,37 +196,37 @@ def _records(stream) -> Iterator[tuple]:
         response = headers["WARC-Type"] == "response"
         if response and (_sha1_label(payload) != headers["WARC-Payload-Digest"] or len(payload) != size):
             raise ValueError(f"damaged payload in {headers['WARC-Record-ID']}")
-        refers = headers.get("WARC-Refers-To")
-        yield (int(headers["WARC-Record-ID"][1 + len(RECORD_ID):-1]), headers.get("WARC-Target-URI"), headers["WARC-Type"],
-               None if refers is None else int(refers[1 + len(RECORD_ID):-1]), size,
+        yield (_page_id(headers["WARC-Record-ID"]), headers.get("WARC-Target-URI"), headers["WARC-Type"],
+               _page_id(headers.get("WARC-Refers-To")), size,
                base64.b32decode(headers["WARC-Payload-Digest"][5:]).hex(), payload if response else None)
 
 
 def read_archives(manifest: DataFrame, folder: str, with_payload: bool = True) -> DataFrame:
     """All records of the files that the manifest names: ``page_id, url, record_type, refers_to,
     payload_bytes, payload_digest`` and, with ``with_payload``, ``payload``, which a revisit lacks."""
-    names = [c.split()[0] for c in RECORDS.split(", ")][:None if with_payload else -1]
+    fields = list(RECORDS)[:None if with_payload else -1]
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def framed(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([row[i] for row in rows], field.type) for i, field in enumerate(fields)], schema=pa.schema(fields))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = _file_system(folder)
         for batch in batches:
-            for name in batch["file"]:
+            for name in batch.column("file").to_pylist():
                 rows, size = [], 0
                 with system.open_input_stream(f"{path}/{name}", compression=None) as raw, \
                         io.BufferedReader(gzip.GzipFile(fileobj=raw)) as stream:
                     for row in _records(stream):
-                        rows.append(row[:len(names)])
+                        rows.append(row)
                         size += row[4]
                         if len(rows) >= READ_ROWS or size >= READ_BYTES:
-                            yield _frame(rows, names)
+                            yield framed(rows)
                             rows, size = [], 0
-                yield _frame(rows, names)
-
-    return manifest.select("file").repartition("file").mapInPandas(read, ", ".join(RECORDS.split(", ")[:len(names)]))
-
+                yield framed(rows)
 
-def _frame(rows: list[tuple], names: list[str]) -> pd.DataFrame:
-    return pd.DataFrame(rows, columns=names).astype({"refers_to": "Int64"})
+    # A number of its own keeps Spark from merging the short list of files into one task.
+    files = manifest.select("file")
+    return files.repartition(max(1, min(files.count(), READ_TASKS)), "file").mapInArrow(read, from_arrow_schema(pa.schema(fields)))
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

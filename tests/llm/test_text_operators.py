@@ -155,6 +155,22 @@ def test_archives_round_trip(spark, scratch_dir):
     assert read_archives(empty, f"{scratch_dir}/empty").count() == 0
 
 
+def test_archives_of_uneven_ids(spark, scratch_dir):
+    """Large ids keep all digits, far outlying ones do not crowd the others, and rows without an id are archived too."""
+    long = "<p>" + "x" * 1200
+    top = 2**53 + 3
+    pages = [(i, "u", f"{hashlib.sha256(str(i).encode()).hexdigest()} {i}" * 15) for i in range(40)]
+    pages += [(top - 2, "u", long), (top, "u", long), (None, "v", long), (None, None, None)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    manifest = write_archives(table, f"{scratch_dir}/uneven", shard_bytes=10_000, file_bytes=2_000)
+    files = manifest.groupBy("shard").agg(F.count("file").alias("files"), F.sum("records").alias("records")).collect()
+    assert len(files) >= 4 and max(r["records"] for r in files) < 20 and max(r["files"] for r in files) > 1
+    found = read_archives(manifest, f"{scratch_dir}/uneven")
+    assert found.rdd.getNumPartitions() == manifest.count()
+    links = sorted(((r["page_id"], r["refers_to"]) for r in found.collect() if r["page_id"] is None or r["page_id"] > 100), key=str)
+    assert links == sorted([(top - 2, top), (top, None), (None, None), (None, None)], key=str)
+
+
 def test_empty_tables(spark, tokenizer_dir):
     none = documents(spark, {1: "x"}).where("false")
     for found in (quality_verdicts(none), pseudonymise(none, "k"), pack_documents(none, tokenizer_dir),
