@@ -28,7 +28,24 @@ CACHED_WORDS = 200_000
 BATCH_CHARS = 2_000_000
 WORD_END = "</w>"
 BLANKS = r"\t-\r \x85\xa0  -     　"
-WORDS = rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}++|\p{{N}}|[^{BLANKS}\p{{L}}\p{{N}}]++"
+#: Letters and digits of the pattern library's Unicode version that the vocabulary's has not yet. They count as signs.
+LATER_LETTERS = """
+558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959 10EC5-10EC7
+10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF
+18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96
+1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479
+3D000-3FC3F"""
+#: Capitals that Python does not know yet, and their small letters.
+LATER_CAPITALS = {0x1C89: 0x1C8A, 0xA7CB: 0x264, 0xA7CC: 0xA7CD, 0xA7CE: 0xA7CF, 0xA7D2: 0xA7D3, 0xA7D4: 0xA7D5, 0xA7DA: 0xA7DB, 0xA7DC: 0x19B,
+                  **{c: c + 0x20 for c in range(0x10D50, 0x10D66)}, **{c: c + 0x1B for c in range(0x16EA0, 0x16EB9)}}
+
+
+def words_pattern() -> str:
+    """The vocabulary's words: endings, runs of letters, single digits and runs of signs."""
+    later = "".join("-".join(chr(int(c, 16)) for c in run.split("-")) for run in LATER_LETTERS.split())
+    letter, digit = rf"[\p{{L}}--[{later}]]", rf"[\p{{N}}--[{later}]]"
+    return rf"(?V1)'s|'t|'re|'ve|'m|'ll|'d|{letter}++|{digit}|[^{BLANKS}{letter}{digit}]++"
+
 
 #: The same for lower-case ASCII text, which the standard library matches faster.
 PLAIN_WORDS = r"[a-z]+|'(?:[stmd]|re|ve|ll)|[0-9]|[^\t-\r a-z0-9]+"
@@ -62,9 +79,10 @@ class WordEncoder:
         self.order = np.argsort(keys, kind="stable")
         self.keys = keys[self.order]
         self.merged = np.array([ids[a + b] for a, b in merges])
-        self.words = regex.compile(WORDS)
+        self.words = regex.compile(words_pattern())
         self.cut = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self.plain_words = re.compile(PLAIN_WORDS)
+        self.later_capitals = re.compile("[" + "".join(map(chr, LATER_CAPITALS)) + "]")
         self._forget()
 
     def _key(self, left, right):
@@ -118,6 +136,8 @@ class WordEncoder:
                 found += self.plain_words.findall(part.lower())
                 continue
             part = unicodedata.normalize("NFC", part)
+            if self.later_capitals.search(part):
+                part = part.translate(LATER_CAPITALS)
             # Letter by letter, for a capital sigma has another small form at a word's end.
             part = "".join(map(str.lower, part)) if "Σ" in part else part.lower()
             found += self.words.findall(part)

@@ -135,6 +135,15 @@ def test_main_text(spark):
     assert sorted(found) == [(1, 0, 0), (2, 0, 0), (3, 63, 63), (3, 63, 63)]
 
 
+def test_every_character_is_encoded_as_the_library_does(tokenizer_dir):
+    library, encoder = tokenizer(tokenizer_dir, "word_bpe_49k.json"), WordEncoder(os.path.join(tokenizer_dir, "word_bpe_49k.json"))
+    characters = [chr(c) for c in range(1, 0x110000) if not 0xD800 <= c < 0xE000]
+    for at in range(0, len(characters), 50_000):
+        texts = [f"a{c}b {c}1{c}{c}" for c in characters[at:at + 50_000]]
+        want = [" ".join(map(str, e.ids)) for e in library.encode_batch(texts, add_special_tokens=False)]
+        assert [ids for ids, _, _ in encoder.encode(texts)] == want
+
+
 def test_archives_round_trip(spark, scratch_dir):
     long = "<p>" + "é" * 600
     pages = [(1, "http://a.example/x y", long), (2, None, long), (3, "http://b.example", "short"), (4, "http://c.example", "short"),
