@@ -8,15 +8,15 @@ meet; the key's owner can undo it. Everything is made of SQL functions.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ackrelay.llm.tables import let, read_table
 
-#: Session setting that holds the secret key.
+#: Session setting that holds the secret key. Without it, a session draws a key of its own.
 KEY_SETTING = "spark.ackrelay.pseudonym.key"
-DEFAULT_KEY = "set a secret key of your own"
 
 ROUNDS = 8
 
@@ -183,7 +183,12 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text", count_col: s
 
 
 def session_key(spark: SparkSession) -> str:
-    return spark.conf.get(KEY_SETTING, DEFAULT_KEY)
+    """The session's secret key. One that it drew itself links values only within the session."""
+    key = spark.conf.get(KEY_SETTING, None)
+    if not key:
+        key = secrets.token_hex(32)
+        spark.conf.set(KEY_SETTING, key)
+    return key
 
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
