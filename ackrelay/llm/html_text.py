@@ -5,15 +5,19 @@ much text for each tag are content; the ratios are smoothed with a Gaussian so t
 short line between long ones counts with them, and a threshold between two clusters of
 ratios separates content from the rest. A region (an article, or else the innermost
 container) that holds a content line is taken whole, so its headings and short
-paragraphs stay. Elements that say what they are, such as menus, adverts or comment
-sections, never become lines.
+paragraphs stay, and so are short blocks inside it or in line with it.
+
+Adverts and comment sections never become lines. Other names of page furniture, such as
+"menu" or "related", only weigh in: such an element counts as text if it holds most of the page's.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -29,95 +33,165 @@ CONTAINERS = frozenset("article blockquote body div figure html main section tab
 ARTICLES = frozenset(["article", "main"])
 #: Elements that are never main text.
 UNWANTED = frozenset(
-    "aside audio button canvas datalist dialog footer form head iframe map math menu nav noframes noscript object "
+    "aside audio button canvas datalist dialog footer head iframe map math menu nav noframes noscript object "
     "script select style svg template textarea title video".split())
 UNWANTED_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split())
-#: Words in a class or id that mark an element as not being main text.
+#: Words in a class or id of adverts, consent boxes and reader comments, which are never main text.
 UNWANTED_NAMES = frozenset(
-    "ad ads advert advertisement advertisements adverts banner breadcrumb breadcrumbs comment comments consent cookie "
-    "cookies disqus footer gdpr login masthead menu modal nav navbar navigation newsletter notice notices notification "
-    "overlay pager pagination popup promo promoted promotion recommended related replies reply respond responses share "
-    "sharing sidebar signup skip social sponsor sponsored subscribe subscription toolbar widget widgets".split())
-#: Beside one of these, such a word describes the layout around the text ("content with-sidebar").
-LAYOUT_NAMES = frozenset("article body container content entry has layout main page post with without wrapper".split())
+    "ad ads advert advertisement advertisements adverts comment comments consent cookie cookies disqus gdpr replies reply "
+    "respond sponsor sponsored".split())
+#: Words in a class or id that speak against main text.
+DOUBTFUL_NAMES = frozenset(
+    "banner breadcrumb breadcrumbs footer login masthead menu modal nav navbar navigation newsletter notice notices "
+    "notification overlay pager pagination popup promo promoted promotion recommended related responses share sharing "
+    "sidebar signup skip social subscribe subscription toolbar widget widgets".split())
+#: Beside one of these, such a word says what the page has or lacks ("with-sidebar", "comments-open").
+STATE_NAMES = frozenset("closed enabled free has layout no open with without".split())
 #: A new element of the first kind ends an open one of the second, back to the nearest container or list.
 ENDED_BY = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th")}
 SCOPES = CONTAINERS - {"td"} | {"ul", "ol", "dl"}
 
 #: Spread of the smoothing, in lines.
 SMOOTHING = 1.5
+#: Characters for each tag from which a line of a doubtful element counts as text, and the fewest of them.
+DENSE_RATIO = 20
+DENSE_CHARS = 80
+#: Regions with a larger share of their text in links are lists of links.
+LINK_SHARE = 1 / 3
+
+
+class Place(NamedTuple):
+    """An open element, and what holds for the text in it."""
+
+    tag: str = ""
+    wanted: bool = True
+    region: int = 0
+    in_article: bool = False
+    doubt: int = 0
+    in_link: bool = False
+
+
+class Line(NamedTuple):
+    text: str
+    tags: int
+    link_chars: int
+    place: Place
 
 
 class PageLines(HTMLParser):
-    """Collects ``(text, tags, region, in an article)`` for every line of a page."""
+    """Collects the lines of a page, its regions and its doubtful elements."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int, bool]] = []  # tag, wanted, region, in an article
-        self.lines: list[tuple[str, int, int, bool]] = []
+        self.open: list[Place] = []
+        self.lines: list[Line] = []
         self.parts: list[str] = []
-        self.tags = self.regions = 0
+        self.tags = self.link_chars = 0
+        self.regions: list[tuple[str, int]] = [("html", 0)]  # tag, region around it
+        self.doubts: list[int] = [0]  # the doubtful element around each
 
-    def _state(self) -> tuple[bool, int, bool]:
-        return self.open[-1][1:] if self.open else (True, 0, False)
+    def _place(self) -> Place:
+        return self.open[-1] if self.open else Place()
 
     def end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.lines.append((text, self.tags, *self._state()[1:]))
+            self.lines.append(Line(text, self.tags, self.link_chars, self._place()))
             self.tags = 0
-        self.parts = []
+        self.parts, self.link_chars = [], 0
 
-    def _unwanted(self, tag: str, attrs: list[tuple[str, str | None]], in_article: bool) -> bool:
+    def _judged(self, tag: str, attrs: list[tuple[str, str | None]], in_article: bool) -> tuple[bool, bool]:
+        """Whether an element may hold main text, and whether that is doubtful."""
         if tag in UNWANTED or tag == "header" and not in_article:
-            return True
+            return False, False
         if tag in ("html", "body", "main") or not attrs:
-            return False
+            return True, tag == "form"
         values = {k: v or "" for k, v in attrs}
         if "hidden" in values or values.get("aria-hidden") == "true" or values.get("role", "").lower() in UNWANTED_ROLES \
                 or re.search(r"display\s*:\s*none", values.get("style", ""), re.I):
-            return True
+            return False, False
+        doubtful = tag == "form"
         for name in f"{values.get('class', '')} {values.get('id', '')}".split():
             words = set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1-\2", name).lower()))
-            if words & UNWANTED_NAMES and not words & LAYOUT_NAMES:
-                return True
-        return False
+            if not words & STATE_NAMES:
+                if words & UNWANTED_NAMES:
+                    return False, False
+                doubtful = doubtful or bool(words & DOUBTFUL_NAMES)
+        return True, doubtful
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self.end_line()
             self._close_implied(tag)
-        wanted, region, in_article = self._state()
-        self.tags += wanted
+        around = self._place()
+        self.tags += around.wanted
         if tag in VOID:
             return
-        if tag in CONTAINERS and not in_article:
-            self.regions += 1
-            region = self.regions
-        wanted = wanted and not self._unwanted(tag, attrs, in_article)
-        self.open.append((tag, wanted, region, in_article or tag in ARTICLES))
+        region, doubt = around.region, around.doubt
+        if tag in CONTAINERS and not around.in_article:
+            self.regions.append((tag, region))
+            region = len(self.regions) - 1
+        wanted, doubtful = self._judged(tag, attrs, around.in_article)
+        if doubtful and around.wanted:
+            self.doubts.append(doubt)
+            doubt = len(self.doubts) - 1
+        self.open.append(Place(tag, around.wanted and wanted, region, around.in_article or tag in ARTICLES, doubt, around.in_link or tag == "a"))
 
     def _close_implied(self, tag: str) -> None:
         ended = ("p", *ENDED_BY.get(tag, ())) if tag != "br" else ()
         for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] in ended:
+            if self.open[i].tag in ended:
                 del self.open[i:]
-            elif self.open[i][0] in SCOPES:
+            elif self.open[i].tag in SCOPES:
                 break
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.end_line()
         for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
+            if self.open[i].tag == tag:
                 del self.open[i:]
                 break
-            if tag in INLINE and self.open[i][0] not in INLINE:
+            if tag in INLINE and self.open[i].tag not in INLINE:
                 break
 
     def handle_data(self, data: str) -> None:
-        if self._state()[0]:
+        place = self._place()
+        if place.wanted:
             self.parts.append(data)
+            self.link_chars += place.in_link * len(data.strip())
+
+    def undoubted_lines(self) -> list[Line]:
+        """The lines outside of doubtful elements, and in those that hold most of the page's dense text."""
+        dense = [0] * len(self.doubts)
+        for line in self.lines:
+            if len(line.text) >= DENSE_RATIO * line.tags:
+                dense[line.place.doubt] += len(line.text)
+        total = sum(dense)
+        for doubt in range(len(dense) - 1, 0, -1):
+            dense[self.doubts[doubt]] += dense[doubt]
+        real = {0}
+        for doubt in range(1, len(dense)):
+            if self.doubts[doubt] in real and dense[doubt] >= DENSE_CHARS and 2 * dense[doubt] > total:
+                real.add(doubt)
+        return [line for line in self.lines if line.place.doubt in real]
+
+    def with_short_blocks(self, lines: list[Line], content: set[int]) -> set[int]:
+        """Add the regions within a content region, and those in line with at least two.
+
+        Lists of links and further articles stay out, and so does what only shares the page with the content.
+        """
+        chars, links = Counter(), Counter()
+        for line in lines:
+            chars[line.place.region] += len(line.text)
+            links[line.place.region] += line.link_chars
+        beside = Counter(self.regions[region][1] for region in content)
+        found = set(content)
+        for region, (tag, around) in enumerate(self.regions):
+            if tag not in ARTICLES and self.regions[around][0] not in ("html", "body") \
+                    and (around in found or beside[around] > 1) and links[region] <= LINK_SHARE * chars[region]:
+                found.add(region)
+        return found
 
 
 def content_lines(ratios: np.ndarray, articles: np.ndarray) -> np.ndarray:
@@ -151,13 +225,13 @@ def main_text(html: str) -> str:
     page.feed(html.replace("<![", "<! ["))
     page.close()
     page.end_line()
-    lines = page.lines
+    lines = page.undoubted_lines()
     if not lines:
         return ""
-    chosen = content_lines(np.array([len(text) / max(tags, 1) for text, tags, _, _ in lines]),
-                           np.array([region * in_article for _, _, region, in_article in lines]))
-    regions = {region for (_, _, region, _), ok in zip(lines, chosen) if ok}
-    return " ".join(text for text, _, region, _ in lines if region in regions)
+    chosen = content_lines(np.array([len(line.text) / max(line.tags, 1) for line in lines]),
+                           np.array([line.place.region * line.place.in_article for line in lines]))
+    regions = page.with_short_blocks(lines, {line.place.region for line, ok in zip(lines, chosen) if ok})
+    return " ".join(line.text for line in lines if line.place.region in regions)
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

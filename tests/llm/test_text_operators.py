@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import html
 import os
+import random
 import re
 import zlib
 
@@ -135,6 +137,42 @@ def test_main_text(spark):
     assert sorted(found) == [(1, 0, 0), (2, 0, 0), (3, 63, 63), (3, 63, 63)]
 
 
+STORY = "A long paragraph of the story that this page is about, without a single tag in it."
+
+
+@pytest.mark.parametrize("page, text", [
+    # Short blocks in containers of their own, in line with the text or inside it.
+    (f"<div id=c><div>{STORY}</div><div>{STORY}</div><div class=end>The end.</div></div><div>(c) Site</div>", f"{STORY} {STORY} The end."),
+    (f"<div id=c><p>{STORY}<p>{STORY}<div><p>The end.</div></div><div>(c) Site</div>", f"{STORY} {STORY} The end."),
+    # Names of page furniture around the text itself.
+    (f"<div class=related-story><p>{STORY}<p>{STORY}</div><div class=related><a href=x>Other</a></div>", f"{STORY} {STORY}"),
+    (f"<main><div class=menu><p>{STORY}<p>{STORY}</div></main>", f"{STORY} {STORY}"),
+    (f"<form id=page><div><p>{STORY}</div></form>", STORY),
+    # Comments and adverts, whatever else their names say and however long they are.
+    (f"<article><p>{STORY}<div class=comments-wrapper><p>{STORY * 3}</div><div class=comment-body>Yes</div><div class=ad-container>{STORY}</div></article>", STORY),
+    (f"<body class=has-sidebar><article class='post comments-open'><p>{STORY}</article><div id=cookieNotice>{STORY}</div>", STORY),
+    (f"<article></article><div class=ad>{STORY}</div>", ""),
+])
+def test_main_text_of_layouts(page, text):
+    assert main_text(page) == text
+
+
+def test_main_text_of_composed_pages():
+    """Pages put together from known blocks give back exactly the blocks of the article."""
+    rng = random.Random(5)
+    furniture = ["<nav><a href=/>Home</a></nav>", "<div class='ad box'>Buy this now, it is cheap!</div>", "<footer>&copy; Site</footer>",
+                 "<aside><p>More to read on other pages</aside>", "<script>var t = '<p>no</p>';</script>", "<!-- note -->"]
+    for number in range(300):
+        words = [" ".join(rng.choice(["stone", "river", "caf\u00e9", "1 < 2", "A&B"]) for _ in range(rng.choice([1, 8, 60]))) for _ in range(rng.randint(1, 9))]
+        if number == 0:
+            words.append("long " * 300_000 + "end")
+        blocks = [f"<{tag}>{html.escape(w)}</{tag}>" for w in words for tag in [rng.choice(["p", "h2", "div", "blockquote", "section"])]]
+        for extra in rng.sample(furniture, 3):
+            blocks.insert(rng.randint(0, len(blocks)), extra)
+        page = f"<html><body>{rng.choice(furniture)}<article>{''.join(blocks)}</article>{rng.choice(furniture)}</body></html>"
+        assert main_text(page) == " ".join(words)
+
+
 def test_every_character_is_encoded_as_the_library_does(tokenizer_dir):
     library, encoder = tokenizer(tokenizer_dir, "word_bpe_49k.json"), WordEncoder(os.path.join(tokenizer_dir, "word_bpe_49k.json"))
     characters = [chr(c) for c in range(1, 0x110000) if not 0xD800 <= c < 0xE000]
