@@ -12,7 +12,7 @@ import pytest
 
 from ackrelay.llm import near_dedup, repeated_bytes
 from ackrelay.llm.components import connected_components
-from ackrelay.llm.exact_dedup import MAX_DEPTH, directory, exact_duplicates
+from ackrelay.llm.exact_dedup import directory, exact_duplicates
 from ackrelay.llm.near_dedup import near_duplicates, similarity_sketches
 from ackrelay.llm.repeated_bytes import remove_repeated_bytes, suffix_order
 from ackrelay.llm.repeated_passages import levels, remove_repeated_passages
@@ -36,10 +36,12 @@ def covered(symbols: dict[int, list | bytes], window: int) -> dict[int, list[boo
     return gone
 
 
-def test_exact_duplicates(spark):
+@pytest.mark.parametrize("key_bits, capacity", [(64, 1_000_000), (64, 3), (2, 1)])
+def test_exact_duplicates(spark, key_bits, capacity):
+    """With keys of two bits nearly all texts share one, so only the comparison tells them apart."""
     texts = sample_texts()
     plain = {i: re.sub(r"[\x20\x09-\x0D]+", " ", t or "") for i, t in texts.items()}
-    rows = exact_duplicates(documents(spark, texts, repeat=4)).collect()
+    rows = exact_duplicates(documents(spark, texts, repeat=4), capacity=capacity, key_bits=key_bits).collect()
     assert len(rows) == len(texts) + 1
     for row in rows:
         group = [i for i, t in plain.items() if t == plain[row["doc_id"]]]
@@ -47,13 +49,14 @@ def test_exact_duplicates(spark):
         assert tuple(row) == (row["doc_id"], min(group), size, row["doc_id"] == min(group), sha256(plain[row["doc_id"]]))
 
 
-def test_directory_splits_only_overfull_buckets():
-    half = 2 ** (MAX_DEPTH - 1)
-    slots = directory({0: 30, 1: 30, half: 50}, capacity=60)
-    assert sorted({(bucket, depth) for _, bucket, depth in slots}) == [(0, 1), (half, 1)]
-    assert sorted(slot for slot, _, _ in slots) == list(range(2 ** MAX_DEPTH))
-    crowded = {bucket: depth for _, bucket, depth in directory({0: 100, 1: 100}, capacity=60)}
-    assert crowded[0] == crowded[1] == MAX_DEPTH and crowded[half] == 1
+def test_directory_splits_only_overfull_buckets(spark):
+    # 60 keys start with 00, 50 with 01 and 40 with 1.
+    keys = spark.createDataFrame([(i,) for i in range(60)] + [(2**62 + i,) for i in range(50)] + [(i - 2**63,) for i in range(40)], "key long")
+    slots, bits = directory(keys, 70)
+    assert bits == 2 and sorted(map(tuple, slots.collect())) == [(0, 0, 2), (1, 1, 2), (2, 2, 1)]
+    slots, bits = directory(keys, 150)
+    assert bits == 0 and [tuple(r) for r in slots.collect()] == [(0, 0, 0)]
+    assert directory(keys.limit(0), 10)[0].isEmpty()
 
 
 def test_passages(spark):
