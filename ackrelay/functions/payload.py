@@ -81,6 +81,18 @@ def is_whole(payload: Column) -> Column:
             .otherwise(F.coalesce((F.size(element) == 1) & (F.size(member) == 1), F.lit(False))))
 
 
+def members(payload: Column) -> Column:
+    """The top-level members of a JSON object as ``array<struct<name, value_type>>``; null for any other text."""
+    def value_type(value: Column) -> Column:
+        kind = F.schema_of_variant(value)
+        return (F.when(value.isNull() | F.is_variant_null(value), "null").when(kind == "STRING", "string").when(kind == "BOOLEAN", "boolean")
+                .when(kind.startswith("OBJECT"), "object").when(kind.startswith("ARRAY"), "array").otherwise("number"))
+
+    entries = F.map_entries(F.from_json(payload, "map<string,variant>", JSON_OPTIONS))
+    return F.when(F.is_valid_utf8(payload) & is_whole(payload), F.transform(
+        entries, lambda m: F.struct(m["key"].alias("name"), value_type(m["value"]).alias("value_type"))))
+
+
 def _status(picked: Column) -> Column:
     any_container = F.lit(False)
     for name in DUAL_SPELLED_FIELDS:

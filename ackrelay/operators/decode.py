@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ackrelay.functions.payload import DUAL_SPELLED_FIELDS, OK, decode_payload
 
 
+def allow_repeated_names(spark: SparkSession) -> None:
+    """A name repeated inside an unused member must not make the whole payload malformed."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def _decoded(records: DataFrame, *keep: str) -> DataFrame:
     """Parse each payload once into the struct column ``_d`` (see :func:`decode_payload`)."""
-    # A name repeated inside an unused member must not make the whole payload malformed.
-    records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    allow_repeated_names(records.sparkSession)
     return records.select(*keep, decode_payload(F.col("value").cast("string")).alias("_d"))
 
 

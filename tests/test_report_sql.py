@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ackrelay.plans import audit_reports, request_reports, traffic_reports
+from ackrelay.plans import audit_reports, device_reports, request_reports, traffic_reports
 from tests.compare import assert_same_rows, duck, duck_rows, spark_rows
 
 CASES = {
@@ -44,6 +44,8 @@ CASES = {
     "sync_tables_audit": (audit_reports.sync_tables_audit, audit_reports.SYNC_TABLES_AUDIT_SQL),
     "stale_machine_locks": (audit_reports.stale_machine_locks, audit_reports.STALE_MACHINE_LOCKS_SQL),
     "misdirected_acks": (audit_reports.misdirected_acks, audit_reports.MISDIRECTED_ACKS_SQL),
+    "machine_outages": (device_reports.machine_outages, device_reports.MACHINE_OUTAGES_SQL),
+    "request_resend_plan": (device_reports.request_resend_plan, device_reports.REQUEST_RESEND_PLAN_SQL),
 }
 
 
