@@ -42,6 +42,8 @@ PERCENTILE_ACCURACY = 10_000
 # Smoothing weight (in requests) of the fleet-wide acknowledged share in a machine's history.
 HISTORY_PRIOR_WEIGHT = 5.0
 RISK_SEED = 17
+# Requests younger than this, seen from the latest one, may still be acknowledged.
+SETTLED_DAYS = 0.25
 
 
 def flag_departures(entities: DataFrame, scope: str, threshold: float = STORM_SCORE) -> DataFrame:
@@ -137,17 +139,19 @@ def _risk() -> F.Column:
 
 
 def score_open_requests(features: DataFrame) -> DataFrame:
-    """Fit on the logged requests and score those still open.
+    """Score the requests that are still open, each by a model that was fitted without it.
 
+    Requests are dealt into two halves by their ids; the model of one half scores the other.
     A request with status 1 that no ack explains was acknowledged before, so it is
-    neither open nor an example of one that stays unacknowledged.
+    neither open nor an example of one that stays unacknowledged. The latest requests may
+    still be acknowledged, so they are scored but not learned from.
     """
-    explained = features.where((F.col("label") == F.lit(0.0)) | (F.col("status") != 1))
-    model = risk_pipeline().fit(explained)
-    open_requests = explained.where(F.col("label") == F.lit(1.0))
-    scored = model.transform(open_requests)
-    return scored.select("sync_id", "machine_id", "trigger_type", "cdt", "status",
-                         _risk().alias("risk"))
+    explained = features.where((F.col("label") == F.lit(0.0)) | (F.col("status") != 1)).withColumn(
+        "half", F.pmod(F.xxhash64("sync_id"), F.lit(2)))
+    settled = F.col("cdt_day") <= F.lit(features.agg(F.max("cdt_day")).first()[0]) - F.lit(SETTLED_DAYS)
+    scored = [risk_pipeline().fit(explained.where(settled & (F.col("half") != half)))
+              .transform(explained.where((F.col("label") == F.lit(1.0)) & (F.col("half") == half))) for half in (0, 1)]
+    return scored[0].unionByName(scored[1]).select("sync_id", "machine_id", "trigger_type", "cdt", "status", _risk().alias("risk"))
 
 
 def unacknowledged_request_risk(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,6 +70,25 @@ def test_risk_scores_every_open_request(spark, root):
     assert scored.select("sync_id").distinct().count() == scored.count()
 
 
+def test_no_request_is_scored_by_a_model_that_saw_it(spark, root, monkeypatch):
+    fitted, scored = [], []
+
+    class Recorder:
+        def fit(self, rows):
+            fitted.append({r["sync_id"] for r in rows.select("sync_id").collect()})
+            return self
+
+        def transform(self, rows):
+            scored.append({r["sync_id"] for r in rows.select("sync_id").collect()})
+            return rows.withColumn("probability", F.lit(None))
+
+    monkeypatch.setattr(learned_reports, "risk_pipeline", Recorder)
+    monkeypatch.setattr(learned_reports, "_risk", lambda: F.lit(0.5))
+    learned_reports.unacknowledged_request_risk(spark, f"{root}/sf0.001")
+    assert len(fitted) == len(scored) == 2 and all(fitted) and all(scored)
+    assert all(not seen & new for seen, new in zip(fitted, scored))
+
+
 def test_storm_detection_on_the_tables_finds_the_hot_request(spark, root):
     from ackrelay.plans.traffic_reports import hot_request_ids
     data_dir = f"{root}/sf0.01"
