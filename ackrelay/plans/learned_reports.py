@@ -10,8 +10,8 @@ busy machines that legitimately ack many requests from looking stuck. Every stat
 so a device or request holding a large share of all acks is combined map-side and
 never collected whole.
 
-Unacknowledged-request risk: a logistic regression (Spark ML) learns, over every
-logged request, the chance that the ack job leaves it unacknowledged from its
+Unacknowledged-request risk: a logistic regression (Spark ML) learns, over the
+logged requests that are settled, the chance that the ack job leaves it unacknowledged from its
 request type, its machine's history and its timing, and scores the requests that
 are still open.
 """
