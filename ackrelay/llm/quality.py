@@ -4,6 +4,8 @@ Each document becomes a vector of transformed statistics. For every language and
 source the minimum-covariance-determinant estimate gives the centre and spread of the
 tightest three quarters of its documents, so junk does not widen the estimate that is
 to expose it. Documents far from the centre, by Mahalanobis distance, are rejected.
+A source with few documents is judged by the estimate of its whole language, and a
+language with few by that of the whole corpus.
 """
 
 from __future__ import annotations
@@ -24,14 +26,15 @@ CORE_SHARE = 0.75
 TAIL = 1e-6
 #: Concentration steps after the start from medians; each can only tighten the estimate.
 STEPS = 3
-#: Cohorts with fewer documents join the language's, then the corpus's.
+#: Cohorts with fewer documents are judged by their language's estimate, then by the corpus's.
 MIN_COHORT = 100
 #: Natural spread of each feature, added to every estimate: a cohort whose core has no
 #: symbols at all must not reject a document for one.
 FLOORS = {"f_word": 0.08, "f_symbol": 0.05, "f_line": 0.05, "f_repeat": 0.08}
 FEATURES = list(FLOORS)
-#: Words added below every share, so that one repeated line in a short text stays a small share.
-SHRINK_WORDS = 200
+#: Words added below a share, so that one repeated line in a short text stays a small share.
+#: Symbols come one by one, so a few added words are enough for them.
+SHRINK_WORDS, SHRINK_SYMBOL_WORDS = 200, 50
 
 
 def _chi2_cdf(x: float, even_df: int) -> float:
@@ -119,27 +122,33 @@ def covariance_determinant(vectors: DataFrame, steps: int = STEPS, core_share: f
         *[(F.pow((F.col(f"q_{i}")[2] - F.col(f"q_{i}")[0]) / 1.349, 2) if i == j else F.lit(0.0)).alias(f"cov_{i}_{j}")
           for i in n for j in range(i + 1)]), "mcd-start")
     for _ in range(steps):
-        measured = with_distance(vectors.join(estimate, "cohort"), "d").select("cohort", *FEATURES, "d")
+        measured = with_distance(vectors.join(estimate, "cohort"), "d")
         cut = measured.groupBy("cohort").agg(F.percentile_approx("d", core_share, 10_000).alias("cut"))
-        estimate = stored(
-            measured.join(cut, "cohort").where("d <= cut").groupBy("cohort").agg(
-                *[F.avg(f).alias(f"mean_{i}") for i, f in enumerate(FEATURES)],
-                *[F.covar_pop(FEATURES[i], FEATURES[j]).alias(f"cov_{i}_{j}") for i in n for j in range(i + 1)]),
-            "mcd-step")
+        bounded = stored(estimate.join(cut, "cohort"), "mcd-cut")
+        core = with_distance(vectors.join(bounded, "cohort"), "d").where("d <= cut")
+        estimate = stored(core.groupBy("cohort").agg(
+            *[F.avg(f).alias(f"mean_{i}") for i, f in enumerate(FEATURES)],
+            *[F.covar_pop(FEATURES[i], FEATURES[j]).alias(f"cov_{i}_{j}") for i in n for j in range(i + 1)]), "mcd-step")
     return estimate
 
 
-def _cohorts(stats: DataFrame) -> DataFrame:
-    """Give each row its ``cohort``: language and source, or a wider one where that has too few documents."""
+def _with_cohorts(stats: DataFrame) -> DataFrame:
+    """Add ``cohort``, whose estimate judges the row, and ``fits``, all cohorts whose estimates it takes part in.
+
+    Both are settled on one row for each language and source. That table is written first,
+    so Spark knows its size when it joins it, and large cohorts are not moved if it is small.
+    """
     lang, source = F.coalesce("lang", F.lit("")), F.coalesce("source", F.lit(""))
-    narrow, wide = F.to_json(F.array(lang, source)), F.to_json(F.array(lang))
-    keyed = stats.withColumns({"narrow": narrow, "wide": wide})
-    sizes = keyed.where("not base_failed").groupBy("narrow").count().where(F.col("count") >= MIN_COHORT)
-    keyed = keyed.join(sizes.select("narrow", F.lit(True).alias("own")), "narrow", "left")
-    rest = keyed.where("own is null and not base_failed").groupBy("wide").count().where(F.col("count") >= MIN_COHORT)
-    keyed = keyed.join(rest.select("wide", F.lit(True).alias("shared")), "wide", "left")
-    return keyed.withColumn("cohort", F.when(F.col("own"), F.col("narrow")).when(F.col("shared"), F.col("wide"))
-                            .otherwise("[]")).drop("narrow", "wide", "own", "shared")
+    keyed = stats.withColumns({"narrow": F.to_json(F.array(lang, source)), "wide": F.to_json(F.array(lang))})
+    sizes = stored(keyed.where("not base_failed").groupBy("narrow", "wide").agg(F.count(F.lit(1)).alias("n")), "cohort-sizes")
+    languages = sizes.groupBy("wide").agg(F.sum("n").alias("total"), F.min("n").alias("least"))
+    rare = not languages.where(F.col("total") < MIN_COHORT).isEmpty()
+    own, common = F.col("n") >= MIN_COHORT, F.col("total") >= MIN_COHORT
+    cohorts = stored(sizes.join(languages, "wide").select(
+        "narrow", F.when(own, F.col("narrow")).when(common, F.col("wide")).otherwise("[]").alias("cohort"),
+        F.array_compact(F.array(F.when(own, F.col("narrow")), F.when(common & (F.col("least") < MIN_COHORT), F.col("wide")),
+                                F.when(F.lit(rare), "[]"))).alias("fits")), "cohorts")
+    return keyed.join(cohorts, "narrow", "left").drop("narrow", "wide")
 
 
 def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -156,17 +165,17 @@ def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                        F.col(lang_col).cast("string").alias("lang"), F.col(source_col).cast("string").alias("source"))
-    words = F.col("n_words") + SHRINK_WORDS
+    words, symbol_words = F.col("n_words") + SHRINK_WORDS, F.col("n_words") + SHRINK_SYMBOL_WORDS
     stats = stored(
         text_statistics(rows).drop("text")
         .withColumn("base_failed", (F.col("n_words") < MIN_WORDS)
                     | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")))
         .withColumns({"f_word": F.log(F.greatest("word_chars", F.lit(1)) / F.greatest("n_words", F.lit(1))),
-                      "f_symbol": F.sqrt(F.col("n_symbols") / words),
+                      "f_symbol": F.sqrt(F.col("n_symbols") / symbol_words),
                       "f_line": F.sqrt(F.col("n_dup_lines") / words),
                       "f_repeat": F.sqrt(F.col("n_repeat_words") / words)}), "text-statistics")
-    vectors = stored(_cohorts(stats), "cohorts")
-    estimate = covariance_determinant(vectors.where("not base_failed"))
+    vectors = stored(_with_cohorts(stats), "quality-vectors")
+    estimate = covariance_determinant(vectors.where("not base_failed").select(F.explode("fits").alias("cohort"), *FEATURES))
     p = len(FEATURES)
     widen = CORE_SHARE / _chi2_cdf(_chi2_quantile(CORE_SHARE, p), p + 2)
     judged = with_distance(vectors.join(estimate, "cohort", "left"), "distance", widen).withColumn("distance", F.sqrt("distance"))

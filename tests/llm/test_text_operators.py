@@ -9,13 +9,14 @@ import random
 import re
 import zlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from ackrelay.llm.html_text import extract_text, main_text
 from ackrelay.llm.packing import CAPACITY, pack_documents
 from ackrelay.llm.pseudonyms import permuted_number, permuted_text, pseudonymise
-from ackrelay.llm.quality import quality_verdicts
+from ackrelay.llm.quality import FLOORS, quality_verdicts
 from ackrelay.llm.warc import read_archives, write_archives
 from ackrelay.llm.word_bpe import WordEncoder, encode_documents
 from tests.llm.texts import documents, sample_texts
@@ -53,6 +54,52 @@ def test_quality_statistics_and_outliers(spark):
     assert not rows[401]["kept"] and all(rows[i]["kept"] for i in range(100, 300))
 
 
+def robust_distances(own: np.ndarray, fitted: np.ndarray) -> np.ndarray:
+    """Distances of the vectors ``own`` from the tightest three quarters of ``fitted``, step by step."""
+    floors = np.diag([x ** 2 for x in FLOORS.values()])
+
+    def squared(rows, mean, cov):
+        off = rows - mean
+        return np.einsum("ij,jk,ik->i", off, np.linalg.inv(cov + floors), off)
+
+    def quantile(values, share):
+        return np.sort(values)[int(np.ceil(share * len(values))) - 1]
+
+    low, mean, high = (np.array([quantile(x, q) for x in fitted.T]) for q in (0.25, 0.5, 0.75))
+    cov = np.diag(((high - low) / 1.349) ** 2)
+    for _ in range(3):
+        far = squared(fitted, mean, cov)
+        core = fitted[far <= quantile(far, 0.75)]
+        mean, cov = core.mean(axis=0), np.cov(core.T, bias=True)
+    # 5.385 is the 0.75 quantile of chi-square with 4 degrees of freedom, 0.5045 the share below it with 6.
+    return np.sqrt(squared(own, mean, cov * 0.75 / 0.504548))
+
+
+def test_quality_outliers_equal_a_plain_estimate(spark):
+    draw = random.Random(5)
+    # Made-up statistics of texts: two large sources, a small one of the same language, and a rare language.
+    groups = [("en", "a", 300, 4), ("en", "b", 150, 6), ("en", "c", 20, 5), ("xx", "a", 12, 9), (None, None, 130, 3)]
+    rows = []
+    for lang, source, n, size in groups:
+        for _ in range(n):
+            words = [draw.choice("abcdefgh") * max(1, round(draw.gauss(size, 2))) + str(draw.randrange(900)) for _ in range(draw.randint(60, 200))]
+            marks = ["#"] * draw.choice([0, 0, 1, 2, 5, 60])
+            rows.append((len(rows), " ".join(words + marks), lang, source))
+    found = quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    stats = {r["doc_id"]: r for r in found.collect()}
+    vector = {i: [np.log(r["word_chars"] / r["n_words"]), np.sqrt(r["n_symbols"] / (r["n_words"] + 50)),
+                  np.sqrt(r["n_dup_lines"] / (r["n_words"] + 200)), np.sqrt(r["n_repeat_words"] / (r["n_words"] + 200))]
+              for i, r in stats.items() if not r["base_failed"]}
+    assert len(stats) == len(rows)
+    for lang, source, n, _ in groups:
+        own = [i for i, _, *group in rows if i in vector and group == [lang, source]]
+        fitted = [i for i, _, l, s in rows if i in vector and (n < 20 or l == lang and (n < 100 or s == source))]
+        expected = robust_distances(np.array([vector[i] for i in own]), np.array([vector[i] for i in fitted]))
+        assert np.allclose([stats[i]["distance"] for i in own], expected, rtol=1e-3), (lang, source)
+        assert [stats[i]["kept"] for i in own] == [d <= 5.7773 for d in expected]
+    assert 0 < sum(r["kept"] for r in stats.values()) < len(stats)
+
+
 def test_pseudonyms_keep_format_and_link(spark):
     # All personal values here are invented for the test.
     texts = {1: "a jo.doe7@mail.example.com b", 2: "4111 1111 1111 1111 or 4111111111111111", 3: "4111-1111-1111-1112",
