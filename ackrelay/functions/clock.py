@@ -53,6 +53,37 @@ def lenient_timestamp(text: Column, pattern: str) -> Column:
     return F.when(in_range, stamp)
 
 
+# An ISO-8601 date, with a time and an offset if there are any.
+ISO_TIME_PATTERN = (r"^([0-9]{4}-[0-9]{2}-[0-9]{2})(?:T([0-9]{2}:[0-9]{2})(?::([0-9]{2})(?:[.,]([0-9]+))?)?"
+                    r"(Z|[+-][0-9]{2}(?::?[0-9]{2})?)?)?\z")
+# Epoch milliseconds of the years 1 to 9999, which ISO-8601 texts can name.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
+
+
+def message_timestamp(text: Column) -> Column:
+    """TIMESTAMP of epoch milliseconds or an ISO-8601 date or date-time, cut to milliseconds, else null.
+
+    Texts without an offset are in UTC.
+    """
+    def part(group: int, missing: str) -> Column:
+        found = F.regexp_extract(text, ISO_TIME_PATTERN, group)
+        return F.when(found == "", F.lit(missing)).otherwise(found)
+
+    ms = F.when(text.rlike(r"^-?[0-9]+\z"), text.try_cast("long"))
+    iso = F.concat(part(1, ""), F.lit("T"), part(2, "00:00"), F.lit(":"), part(3, "00"), F.lit("."),
+                   F.substring(part(4, "0"), 1, 3), part(5, "Z"))
+    return (F.when(ms.between(FIRST_MS, LAST_MS), F.timestamp_millis(ms))
+            .when(text.rlike(ISO_TIME_PATTERN), iso.try_cast("timestamp")))
+
+
+def instant_in_zone(epoch_ms: Column, zone: Column) -> Column:
+    """TIMESTAMP_NTZ of an instant on the clocks of ``zone``, to the second; null for a null zone."""
+    seconds = F.floor(epoch_ms / 1000).cast("decimal(18,6)")
+    none = F.lit(0)
+    utc = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(none, none, none, seconds)
+    return F.convert_timezone(F.lit("UTC"), zone, utc)
+
+
 def clock_text(stamp: Column, fraction_digits: int = 0) -> Column:
     """'yyyy-MM-dd HH:mm:ss' of a TIMESTAMP_NTZ, with up to 6 fraction digits.
 

@@ -93,6 +93,16 @@ def members(payload: Column) -> Column:
         entries, lambda m: F.struct(m["key"].alias("name"), value_type(m["value"]).alias("value_type"))))
 
 
+def last_member(entries: Column, name: str) -> Column:
+    """The value of the last member with exactly this name among ``map_entries`` of a parsed payload."""
+    return F.try_element_at(F.filter(entries, lambda member: member["key"] == name), F.lit(-1))["value"]
+
+
+def scalar_text(value: Column, payload: Column, name: str) -> Column:
+    """:func:`as_text` of a member, null for objects and arrays."""
+    return F.when(~is_container(value), as_text(value, payload, (name,)))
+
+
 def _status(picked: Column) -> Column:
     any_container = F.lit(False)
     for name in DUAL_SPELLED_FIELDS:

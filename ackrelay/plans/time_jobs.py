@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ackrelay.functions.clock import (
@@ -99,6 +99,23 @@ def machine_offset_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
     return machines.select("machine_id", "utc_offset", offset_seconds(F.col("utc_offset")).alias("offset_s"))
 
 
+def machine_time_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which machines send an offset that contradicts their time zone, and by how much does it shift their times?
+
+    Every local time is converted by the row's offset and by the machine's zone. Where a zone skips or
+    repeats a local time, the offset before the change counts.
+    """
+    machines = read_machines(spark, data_dir).dropDuplicates(["machine_id"]).select("machine_id", "zone")
+    times = _utc_of_local(read_terminal_times(spark, data_dir)).select("machine_id", "local_ts", "utc_ts")
+    by_zone = F.convert_timezone(F.col("zone"), F.lit("UTC"), F.col("local_ts"))
+    shift = (F.col("utc_ts") - by_zone).cast("interval second").cast("long")
+    shifts = (times.join(machines.where(zone_is_valid(F.col("zone"))), "machine_id")
+              .groupBy("machine_id", shift.alias("shift_s")).agg(F.count(F.lit(1)).alias("records")))
+    # As few rows for each machine as it has different shifts; rejected times have none.
+    compared = F.sum(F.when(F.col("shift_s").isNotNull(), F.col("records"))).over(Window.partitionBy("machine_id"))
+    return shifts.withColumn("compared", compared).where("shift_s <> 0")
+
+
 # DuckDB restatements of the offset jobs above, used to check them.
 def _offset_sql(column: str, iso_sign: bool) -> str:
     parts = f"regexp_split_to_array({column}, '[+\\-:]')"

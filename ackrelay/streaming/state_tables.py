@@ -196,11 +196,14 @@ def _set_fleet(fleet: DataFrame, states: DataFrame) -> DataFrame:
 
 # The raw topic ---------------------------------------------------------------------------------
 
+def by_offset() -> Column:
+    """Buckets by ranges of offsets: new records touch the last range of each topic partition, repeated ones their own."""
+    return F.concat_ws("-", F.hex(F.crc32(F.col("topic").cast("binary"))), "partition", F.floor(F.col("offset") / OFFSETS))
+
+
 def raw_table(spark: SparkSession, path: str) -> KeyedTable:
-    """Buckets are ranges of offsets: new records touch the last range of each topic partition, repeated ones their own."""
-    place = F.concat_ws("-", F.hex(F.crc32(F.col("topic").cast("binary"))), "partition", F.floor(F.col("offset") / OFFSETS))
     return KeyedTable(spark, path, "topic string, partition int, offset long, key binary, value binary, record_ts timestamp, "
-                      "timestamp_type int, first_arrival_ms long, deliveries long", place)
+                      "timestamp_type int, first_arrival_ms long, deliveries long", by_offset())
 
 
 def add_deliveries(old: DataFrame, records: DataFrame) -> DataFrame:
