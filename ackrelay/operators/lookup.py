@@ -20,7 +20,8 @@ LOOKUP_COLUMNS = ("trigger_type", "trigger_ref", "machine_id", "cdt", "udt")
 SENT_IDS = 500_000
 
 
-def _nulls_last_key(columns) -> F.Column:
+def nulls_last_key(columns) -> F.Column:
+    """A struct that orders rows by ``columns`` ascending, nulls last, and holds their values."""
     parts = []
     for name in columns:
         parts += [F.col(name).isNull().alias(f"_null_{name}"), F.col(name).alias(name)]
@@ -33,7 +34,7 @@ def chosen_log_rows(sync_log: DataFrame) -> DataFrame:
     Output: sync_id, trigger_type, trigger_ref, machine_id, cdt, udt, status,
     log_rows. Values are as logged (nulls kept).
     """
-    key = F.struct(_nulls_last_key(ORDER_COLUMNS).alias("o"), F.col("status"))
+    key = F.struct(nulls_last_key(ORDER_COLUMNS).alias("o"), F.col("status"))
     return (sync_log.groupBy("sync_id")
             .agg(F.min(key).alias("_c"), F.count(F.lit(1)).alias("log_rows"))
             .select("sync_id", *[F.col(f"_c.o.{c}").alias(c) for c in LOOKUP_COLUMNS],

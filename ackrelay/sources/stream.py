@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ackrelay.schemas import ACK_RECORD_SCHEMA
 
@@ -46,12 +47,13 @@ def read_ack_stream_kafka(spark: SparkSession, options: dict) -> DataFrame:
         F.unix_millis(F.current_timestamp()).alias("arrival_ms"))
 
 
-def read_ack_stream_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw ack records landed as Parquet (the same columns as the topic), read as a stream.
+def read_ack_stream_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                          schema: StructType = ACK_RECORD_SCHEMA) -> DataFrame:
+    """Raw ack records landed as Parquet (the same columns as the topic), or rows of another ``schema``, read as a stream.
 
     ``path`` is a folder of Parquet files or a single Parquet file.
     """
-    reader = spark.readStream.schema(ACK_RECORD_SCHEMA)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     path = path.rstrip("/")
