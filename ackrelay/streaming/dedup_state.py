@@ -1,15 +1,19 @@
-"""Per-request deduplication state with expiry timers, for a streaming query.
+"""Deduplication state with expiry timers for a streaming query.
 
 Records of one request can reach the stream in any order, for topic partitions are read
 at different speeds. The processor therefore decides every ack at once and repairs its
-decisions when an earlier ack turns up. The state keeps a request's acks in spans of time,
-each ack with its verdict. A late ack decides its span anew, and the spans after it only as
-long as the last admission of the span before has changed. Every change of a verdict is
-emitted: the old event with ``change`` -1 and the new one with 1. The events so add up to the
-batch verdicts however the input is cut or ordered.
-
-Each admission waits for a timer at its deadline, which emits the expiry and clears it. An
-admission whose deadline has passed already expires at once.
+decisions when an earlier ack turns up. The state keeps acks in spans of time, each ack with
+its verdict. A late ack decides its request's span anew, and the spans after it only as long
+as the last admission of the span before has changed. Every change of a verdict is emitted:
+the old event with ``change`` -1 and the new one with 1. The events so add up to the batch
+verdicts however the input is cut or ordered.
+
+Each admission waits for its deadline, which emits the expiry and clears it. An admission
+whose deadline has passed already expires at once.
+
+Requests share the state of their shard, a hash of the request id. A state call and a timer
+cost about as much as deciding thousands of acks, so a shard's requests are loaded, decided
+and stored together; every request keeps its own windows.
 """
 
 from __future__ import annotations
@@ -18,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from ackrelay.operators.updates import KIND_ACK, KIND_DUPLICATE, KIND_EXPIRED
@@ -25,24 +30,70 @@ from ackrelay.operators.updates import KIND_ACK, KIND_DUPLICATE, KIND_EXPIRED
 #: ``last_admitted_ms`` is the request's latest admission after the micro-batch, ``last_expired`` whether that has expired.
 EVENT_SCHEMA = ("req_id string, kind string, event_ms long, partition int, offset long, change int, "
                 "last_admitted_ms long, last_expired boolean")
+#: Number of shards. A checkpoint can only be continued with the number that it began with.
+SHARDS = 256
 #: Length of a span in TTLs.
-SPAN_TTLS = 30
+SPAN_TTLS = 360
 
-_NO_ACKS = np.zeros((4, 0), np.int64)  # arrival_ms, partition, offset, admitted
+_ACKS = {"req_id": "object", "arrival_ms": "int64", "partition": "int64", "offset": "int64", "admitted": "int8"}
+_TIMES = {"req_id": "object", "admitted_ms": "int64"}
+_NEVER = -(2 ** 62)
 
 
-def _admissions(arrivals: np.ndarray, before: int | None, ttl_ms: int) -> np.ndarray:
-    """Which of the sorted arrivals are admitted after an admission at ``before``."""
-    admitted = np.zeros(len(arrivals), np.int64)
-    at = 0 if before is None else int(np.searchsorted(arrivals, before + ttl_ms))
-    while at < len(arrivals):
+def empty(columns: dict[str, str]) -> pd.DataFrame:
+    return pd.DataFrame({name: pd.Series(dtype=kind) for name, kind in columns.items()})
+
+
+def pack(rows: pd.DataFrame) -> bytes:
+    """Rows as compressed Arrow bytes, to be kept as one state value."""
+    table = pa.table({name: pa.array(rows[name], pa.string() if name == "req_id" else None) for name in rows.columns})
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
+def unpack(data: bytes) -> pd.DataFrame:
+    return pa.ipc.open_stream(data).read_all().to_pandas()
+
+
+def _admissions(request: np.ndarray, arrivals: np.ndarray, before: np.ndarray, ttl_ms: int) -> np.ndarray:
+    """Which acks are admitted, all requests at once.
+
+    The acks are sorted by ``request``, a number from 0, and arrival; ``before`` is each
+    request's last earlier admission. Every round admits the next ack of all requests.
+    """
+    admitted = np.zeros(len(arrivals), np.int8)
+    start = arrivals.min()
+    width = int(arrivals.max() - start) + ttl_ms + 1
+    place = request * width + (arrivals - start)
+    who = np.arange(len(before))
+    at = np.searchsorted(place, who * width + np.clip(before + ttl_ms - start, 0, width - 1))
+    while len(at):
+        found = request[np.minimum(at, len(request) - 1)] == who
+        found &= at < len(request)
+        at, who = at[found], who[found]
         admitted[at] = 1
-        at = int(np.searchsorted(arrivals, arrivals[at] + ttl_ms))
+        at = np.searchsorted(place, place[at] + ttl_ms)
     return admitted
 
 
+def _without(rows: pd.DataFrame, gone: pd.DataFrame) -> pd.DataFrame:
+    """The rows that are not among those of ``gone``."""
+    if rows.empty or gone.empty:
+        return rows
+    return rows[~pd.MultiIndex.from_frame(rows).isin(pd.MultiIndex.from_frame(gone))]
+
+
+def _events(rows: pd.DataFrame, kind: str, change: int) -> pd.DataFrame:
+    """Acks, or expiries, whose rows have only an id and ``event_ms``, as event changes."""
+    position = {name: rows[name].astype(kept) if name in rows else pd.array([pd.NA] * len(rows), kept)
+                for name, kept in (("partition", "Int32"), ("offset", "Int64"))}
+    return pd.DataFrame({"req_id": rows["req_id"], "kind": kind, "event_ms": rows["event_ms"], **position, "change": np.int32(change)})
+
+
 class AckDedupProcessor(StatefulProcessor):
-    """Fixed-TTL deduplication keyed by req_id on the arrival clock.
+    """Fixed-TTL deduplication per req_id on the arrival clock, keyed by shard.
 
     With ``repair_ms``, spans that lie further behind the clock are forgotten whenever a
     timer fires, and an ack later than that no longer repairs anything.
@@ -54,81 +105,116 @@ class AckDedupProcessor(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
         self.spans = handle.getMapState("spans", "span long", "acks binary")
-        # Admissions that have not expired yet, the clock up to which others have, and the latest admission.
-        self.open = handle.getValueState("open", "waiting binary, clock_ms long, last_ms long")
+        # Admissions that have not expired yet, the clock up to which others have, and each request's latest admission.
+        self.open = handle.getValueState("open", "waiting binary, clock_ms long, latest binary")
 
-    def _load(self, span: int) -> np.ndarray:
-        if not self.spans.containsKey((span,)):
-            return _NO_ACKS
-        return np.frombuffer(self.spans.getValue((span,))[0], np.int64).reshape(4, -1)
+    def _load(self, first: int, last: int, stored: set[int]) -> pd.DataFrame:
+        """The acks of a stretch of spans."""
+        found = [unpack(self.spans.getValue((span,))[0]) for span in range(first, last + 1) if span in stored] if stored else []
+        return pd.concat(found, ignore_index=True) if found else empty(_ACKS)
+
+    def _load_open(self) -> tuple[pd.DataFrame, int, pd.Series]:
+        if not self.open.exists():
+            return empty(_TIMES), -1, empty(_TIMES).set_index("req_id")["admitted_ms"]
+        waiting, clock, latest = self.open.get()
+        return unpack(waiting), clock, unpack(latest).set_index("req_id")["admitted_ms"]
+
+    def _reaching(self, acks: pd.DataFrame, span: int) -> pd.Series:
+        """Admissions of a span whose window goes on in the next one; at most one for each request."""
+        reach = acks[(acks["admitted"] == 1) & (acks["arrival_ms"] > (span + 1) * self.span_ms - self.ttl_ms)]
+        return reach.set_index("req_id")["arrival_ms"]
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        fresh = np.concatenate([_NO_ACKS, *[
-            np.stack([chunk["arrival_ms"], chunk["partition"], chunk["offset"], np.full(len(chunk), -1)]).astype(np.int64)
-            for chunk in rows]], axis=1)
-        known = self.open.get() if self.open.exists() else (b"", -1, None)
-        waiting, clock, last = set(np.frombuffer(known[0], np.int64).tolist()), known[1], known[2]
-        events, removed, added, standing = [], set(), set(), set()
-        touched = fresh[0] // self.span_ms
-        todo = sorted(set(touched.tolist()), reverse=True)
-        previous = None  # number and last admission of the span decided before
+        fresh = pd.concat([chunk[["req_id", "arrival_ms", "partition", "offset"]] for chunk in rows], ignore_index=True)
+        fresh = fresh.assign(admitted=-1).astype(_ACKS)
+        spans = fresh["arrival_ms"].to_numpy() // self.span_ms
+        touched = np.unique(spans)
+        # Consecutive spans are decided together.
+        stretches = np.split(touched, np.flatnonzero(np.diff(touched) > 1) + 1)
+        todo = [(int(stretch[0]), int(stretch[-1])) for stretch in reversed(stretches)]
+        stored = {span for (span,) in self.spans.keys()}
+        events, removed, added, standing = [], [empty(_TIMES)], [empty(_TIMES)], []
+        previous = None, None  # last span and acks of the stretch decided before
+        changed = pd.Index([])  # requests whose last admission there has changed
         while todo:
-            span = todo.pop()
-            old = self._load(span)
-            acks = np.concatenate([old, fresh[:, touched == span]], axis=1)
-            acks = acks[:, np.lexsort((acks[3] < 0, acks[2], acks[1], acks[0]))]
-            before = None
-            if acks[0, 0] < span * self.span_ms + self.ttl_ms:
-                if previous is None or previous[0] != span - 1:
-                    earlier = self._load(span - 1)
-                    previous = span - 1, max(earlier[0, earlier[3] == 1].tolist(), default=None)
-                before = previous[1]
-            was, now = acks[3], _admissions(acks[0], before, self.ttl_ms)
+            first, last = todo.pop()
+            old, new = self._load(first, last, stored), fresh[(spans >= first) & (spans <= last)]
+            if previous[0] != first - 1:
+                changed = changed[:0]
+            concerned = old["req_id"].isin(changed.union(new["req_id"].unique()))
+            acks = pd.concat([old[concerned], new], ignore_index=True)
+            if acks.empty:
+                continue
+            request, ids = pd.factorize(acks["req_id"])
+            order = np.lexsort((acks["admitted"] < 0, acks["offset"], acks["partition"], acks["arrival_ms"], request))
+            acks, request = acks.iloc[order].reset_index(drop=True), request[order]
+            before = np.full(len(ids), _NEVER)
+            if acks["arrival_ms"].min() < first * self.span_ms + self.ttl_ms:
+                earlier = previous[1] if previous[0] == first - 1 else self._load(first - 1, first - 1, stored)
+                before = self._reaching(earlier, first - 1).reindex(ids, fill_value=_NEVER).to_numpy()
+            arrivals, was = acks["arrival_ms"].to_numpy(), acks["admitted"].to_numpy()
+            now = _admissions(request, arrivals, before, self.ttl_ms)
+            moved = acks.rename(columns={"arrival_ms": "event_ms"})
             for verdict, kind in ((1, KIND_ACK), (0, KIND_DUPLICATE)):
-                for moved, change in (((was == verdict) & (now != verdict), -1), ((was != verdict) & (now == verdict), 1)):
-                    events += [(kind, *ack, change) for ack in acks[:3, moved].T.tolist()]
-            ended, begun = set(acks[0, was == 1].tolist()), set(acks[0, now == 1].tolist())
-            removed |= ended - begun
-            added |= begun - ended
-            standing |= begun | ({before} - {None})
-            if (was != now).any():
-                self.spans.updateValue((span,), (np.stack([*acks[:3], now]).tobytes(),))
-            previous = span, max(begun, default=None)
-            follows = (span + 1) * self.span_ms - self.ttl_ms
-            reach = [max((x for x in found if x > follows), default=None) for found in (ended, begun)]
-            if reach[0] != reach[1] and (not todo or todo[-1] != span + 1) and self.spans.containsKey((span + 1,)):
-                todo.append(span + 1)
+                for which, change in (((was == verdict) & (now != verdict), -1), ((was != verdict) & (now == verdict), 1)):
+                    if which.any():
+                        events.append(_events(moved[which], kind, change))
+            times = acks[["req_id", "arrival_ms"]].rename(columns={"arrival_ms": "admitted_ms"})
+            ended, begun = times[was == 1], times[now == 1]
+            removed.append(_without(ended, begun))
+            added.append(_without(begun, ended))
+            latest = before.copy()
+            np.maximum.at(latest, request[now == 1], arrivals[now == 1])
+            standing.append(pd.Series(latest, ids))
+            decided = pd.concat([old[~concerned], acks.assign(admitted=now)], ignore_index=True)
+            at, rewritten = decided["arrival_ms"].to_numpy() // self.span_ms, np.unique(arrivals[was != now] // self.span_ms).tolist()
+            for span in rewritten:
+                self.spans.updateValue((span,), (pack(decided[at == span]),))
+            stored.update(rewritten)
+            previous = last, decided
+            follows = (last + 1) * self.span_ms - self.ttl_ms
+            reach = pd.concat([removed[-1], added[-1]])
+            changed = pd.Index(reach.loc[reach["admitted_ms"] > follows, "req_id"].unique())
+            if len(changed) and (not todo or todo[-1][0] != last + 1) and last + 1 in stored:
+                todo.append((last + 1, last + 1))
+        removed, added = pd.concat(removed, ignore_index=True), pd.concat(added, ignore_index=True)
+        waiting, clock, latest = self._load_open()
         # An admission that is gone was covered by one in the same span or at the end of the span before.
-        last = max(standing if last is None or last in removed else standing | {last})
-        for change, moved in ((-1, removed), (1, added)):
-            events += [(KIND_EXPIRED, a + self.ttl_ms, None, None, change) for a in moved if a + self.ttl_ms <= clock]
-        waiting = (waiting - removed) | {a for a in added if a + self.ttl_ms > clock}
-        yield from self._emit(key[0], events, waiting, max(clock, timerValues.getCurrentWatermarkInMs()), last)
+        standing = pd.concat(standing).groupby(level=0).max()
+        known = latest.reindex(standing.index, fill_value=_NEVER)
+        gone = removed.groupby("req_id")["admitted_ms"].max().reindex(standing.index, fill_value=_NEVER)
+        latest = pd.concat([latest[~latest.index.isin(standing.index)], standing.where(known == gone, np.maximum(known, standing))])
+        for change, times in ((-1, removed), (1, added)):
+            passed = times[times["admitted_ms"] + self.ttl_ms <= clock]
+            events.append(self._expiries(passed, change))
+        waiting = pd.concat([_without(waiting, removed), added[added["admitted_ms"] + self.ttl_ms > clock]], ignore_index=True)
+        yield from self._emit(events, waiting, max(clock, timerValues.getCurrentWatermarkInMs()), latest)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        waiting, clock, last = self.open.get()
+        waiting, clock, latest = self._load_open()
         clock = max(clock, timerValues.getCurrentWatermarkInMs())
-        yield from self._emit(key[0], [], set(np.frombuffer(waiting, np.int64).tolist()), clock, last)
+        yield from self._emit([], waiting, clock, latest)
         if self.repair_ms is not None:
             for (span,) in list(self.spans.keys()):
                 if (span + 2) * self.span_ms < clock - self.repair_ms:
                     self.spans.removeKey((span,))
 
-    def _emit(self, req_id: str, events: list, waiting: set, clock: int, last: int) -> Iterator[pd.DataFrame]:
+    def _expiries(self, times: pd.DataFrame, change: int) -> pd.DataFrame:
+        return _events(times.assign(event_ms=times["admitted_ms"] + self.ttl_ms), KIND_EXPIRED, change)
+
+    def _emit(self, events: list, waiting: pd.DataFrame, clock: int, latest: pd.Series) -> Iterator[pd.DataFrame]:
         """Expire what is due, set the timer of the next deadline and give out all events."""
-        due = {a for a in waiting if a + self.ttl_ms <= clock}
-        events += [(KIND_EXPIRED, a + self.ttl_ms, None, None, 1) for a in sorted(due)]
-        waiting = waiting - due
+        due = waiting["admitted_ms"] + self.ttl_ms <= clock
+        events = [found for found in (*events, self._expiries(waiting[due], 1)) if len(found)]
+        waiting = waiting[~due]
         for timer in list(self.handle.listTimers()):
             self.handle.deleteTimer(timer)
-        if waiting:
-            self.handle.registerTimer(min(waiting) + self.ttl_ms)
-        self.open.update((np.array(sorted(waiting), np.int64).tobytes(), clock, last))
-        if events:
-            frame = pd.DataFrame(events, columns=["kind", "event_ms", "partition", "offset", "change"])
-            frame.insert(0, "req_id", req_id)
-            frame["last_admitted_ms"], frame["last_expired"] = last, last + self.ttl_ms <= clock
-            yield frame.astype({"event_ms": "int64", "partition": "Int32", "offset": "Int64", "change": "int32", "last_admitted_ms": "int64"})
+        if len(waiting):
+            self.handle.registerTimer(int(waiting["admitted_ms"].min()) + self.ttl_ms)
+        self.open.update((pack(waiting), int(clock), pack(latest.rename_axis("req_id").rename("admitted_ms").reset_index())))
+        for frame in events:
+            last = latest.reindex(frame["req_id"]).to_numpy()
+            yield frame.assign(last_admitted_ms=last, last_expired=last + self.ttl_ms <= clock)
 
     def close(self) -> None:
         pass

@@ -8,7 +8,7 @@ final log is read by reducing them. A restart neither loses nor doubles an effec
 from __future__ import annotations
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from ackrelay.functions.payload import OK
@@ -43,6 +43,11 @@ def configure_state_store(spark: SparkSession) -> None:
                    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
 
 
+def by_shard(acks: DataFrame) -> GroupedData:
+    """Acks grouped by the shard that holds their request's state."""
+    return acks.withColumn("shard", F.pmod(F.xxhash64("req_id"), F.lit(dedup_state.SHARDS))).groupBy("shard")
+
+
 def dedup_events(records: DataFrame, settings: AckSettings) -> DataFrame:
     """Changes of the events of a record stream on the arrival clock (columns: dedup_state.EVENT_SCHEMA).
 
@@ -52,7 +57,7 @@ def dedup_events(records: DataFrame, settings: AckSettings) -> DataFrame:
     """
     clocked = records.withColumn("arrival_ts", F.timestamp_millis(F.col("arrival_ms"))).withWatermark("arrival_ts", "0 seconds")
     no_time = F.lit(None).cast("timestamp").alias("event_time", metadata={"spark.watermarkDelayMs": 0})
-    return valid_acks(clocked).select("*", no_time).groupBy("req_id").transformWithStateInPandas(
+    return by_shard(valid_acks(clocked).select("*", no_time)).transformWithStateInPandas(
         statefulProcessor=AckDedupProcessor(settings.ttl_ms, settings.repair_ms), outputStructType=EVENT_SCHEMA,
         outputMode="Append", timeMode="EventTime")
 
