@@ -66,7 +66,7 @@ def live_dedup_events(records: DataFrame, settings: AckSettings) -> DataFrame:
     """Labelled dedup events on the wall clock: TTL and expiries in processing time."""
     valid = (decode_acks(records).where(F.col("status") == OK)
              .select("req_id", "partition", "offset", "arrival_ms"))
-    return valid.groupBy("req_id").transformWithStateInPandas(
+    return by_shard(valid).transformWithStateInPandas(
         statefulProcessor=LiveAckDedupProcessor(settings.ttl_ms), outputStructType=live_dedup.EVENT_SCHEMA,
         outputMode="Append", timeMode="ProcessingTime")
 

@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from ackrelay.streaming.dedup_state import AckDedupProcessor
+from ackrelay.streaming.live_dedup import LiveAckDedupProcessor
 
 TTL = 10
 
@@ -113,7 +114,7 @@ def test_events_add_up_in_whatever_order_acks_arrive(seed):
     assert not state.timers
 
 
-@pytest.mark.parametrize("processor", [AckDedupProcessor])
+@pytest.mark.parametrize("processor", [AckDedupProcessor, LiveAckDedupProcessor])
 def test_state_calls_do_not_grow_with_the_number_of_requests(processor):
     calls = []
     for requests in (10, 1000):
