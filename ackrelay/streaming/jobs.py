@@ -116,7 +116,8 @@ def replay_events(spark: SparkSession, records_path: str, work: str, settings: A
     """Give ``sink(events, batch_id)`` the event changes of all records that are new since the last run in ``work``.
 
     With ``end``, the clock then passes every deadline: a clock record, which no job takes
-    for an ack, arrives in the far future, and the query goes on from its checkpoint.
+    for an ack, arrives in the far future. If the records are cut into micro-batches, it comes
+    after them, and the query goes on from its checkpoint. Else it comes along with them.
     """
     configure_state_store(spark)
     clock = f"{work}/clock"
@@ -126,7 +127,8 @@ def replay_events(spark: SparkSession, records_path: str, work: str, settings: A
         run_available(dedup_events(records, settings).writeStream.foreachBatch(sink), f"{work}/checkpoint")
 
     spark.createDataFrame([], ACK_RECORD_SCHEMA).write.mode("append").parquet(clock)
-    run()
+    if max_files_per_trigger or not end:
+        run()
     if end:
         tick = [(None, None, CLOCK_TOPIC, 0, 0, None, 0, FAR_FUTURE_MS)]
         spark.createDataFrame(tick, ACK_RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(clock)
