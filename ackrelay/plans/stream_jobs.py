@@ -51,9 +51,12 @@ class Replay:
 
     def events(self, sink) -> None:
         """Deduplicate all new records and give ``sink(events, batch_id)`` each micro-batch's changes, written down once."""
-        replay_events(self.spark, self.records_path, self.work, self.settings,
-                      lambda batch, batch_id: sink(state_tables.written(batch, f"{self.work}/changes", batch_id), batch_id),
-                      self.max_files_per_trigger, self.end)
+        def write(batch: DataFrame, batch_id: int) -> None:
+            events = state_tables.written(batch, f"{self.work}/changes", batch_id, self.spark)
+            if not events.isEmpty():  # else only timers were looked through
+                sink(events, batch_id)
+
+        replay_events(self.spark, self.records_path, self.work, self.settings, write, self.max_files_per_trigger, self.end)
 
     def quarantine(self, sink) -> None:
         """Give ``sink(records, batch_id)`` the new records that cannot be used; a query of its own."""
@@ -144,7 +147,7 @@ def outcome_counts_stream(spark: SparkSession, data_dir: str, **options) -> Data
     """Running totals of record outcomes, kept in a table while the stream runs."""
     run = replay(spark, data_dir, "outcome-counts-stream", **options)
     tables = state_tables.SyncTables(spark, run.work, run.settings)
-    tables.log.update(-1, read_sync_log(spark, data_dir), lambda old, new: new)
+    tables.load_lookup(read_sync_log(spark, data_dir))
     usable, unusable = (KeyedTable(spark, f"{run.work}/{name}", "outcome string, records long", F.lit("all"))
                         for name in ("usable-totals", "unusable-totals"))
 

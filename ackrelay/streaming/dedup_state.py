@@ -9,7 +9,8 @@ the old event with ``change`` -1 and the new one with 1. The events so add up to
 verdicts however the input is cut or ordered.
 
 Each admission waits for its deadline, which emits the expiry and clears it. An admission
-whose deadline has passed already expires at once.
+whose deadline has passed already expires at once. A row without a request id is no ack: it
+moves its shard's clock to its arrival, so that deadlines up to then pass in the same micro-batch.
 
 Requests share the state of their shard, a hash of the request id. A state call and a timer
 cost about as much as deciding thousands of acks, so a shard's requests are loaded, decided
@@ -30,8 +31,9 @@ from ackrelay.operators.updates import KIND_ACK, KIND_DUPLICATE, KIND_EXPIRED
 #: ``last_admitted_ms`` is the request's latest admission after the micro-batch, ``last_expired`` whether that has expired.
 EVENT_SCHEMA = ("req_id string, kind string, event_ms long, partition int, offset long, change int, "
                 "last_admitted_ms long, last_expired boolean")
-#: Number of shards. A checkpoint can only be continued with the number that it began with.
-SHARDS = 256
+#: Number of shards. Every shard costs some twenty state calls in a micro-batch, whatever it holds, so there are
+#: only as many as keep the workers of a cluster busy. A checkpoint can only be continued with the number that it began with.
+SHARDS = 64
 #: Length of a span in TTLs.
 SPAN_TTLS = 360
 
@@ -126,7 +128,13 @@ class AckDedupProcessor(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         fresh = pd.concat([chunk[["req_id", "arrival_ms", "partition", "offset"]] for chunk in rows], ignore_index=True)
-        fresh = fresh.assign(admitted=-1).astype(_ACKS)
+        ticks = fresh["req_id"].isna()
+        now = max([timerValues.getCurrentWatermarkInMs(), *fresh.loc[ticks, "arrival_ms"]])
+        if ticks.all():
+            waiting, clock, latest = self._load_open()
+            yield from self._emit([], waiting, max(clock, now), latest)
+            return
+        fresh = fresh[~ticks].assign(admitted=-1).astype(_ACKS)
         spans = fresh["arrival_ms"].to_numpy() // self.span_ms
         touched = np.unique(spans)
         # Consecutive spans are decided together.
@@ -153,21 +161,21 @@ class AckDedupProcessor(StatefulProcessor):
                 earlier = previous[1] if previous[0] == first - 1 else self._load(first - 1, first - 1, stored)
                 before = self._reaching(earlier, first - 1).reindex(ids, fill_value=_NEVER).to_numpy()
             arrivals, was = acks["arrival_ms"].to_numpy(), acks["admitted"].to_numpy()
-            now = _admissions(request, arrivals, before, self.ttl_ms)
+            verdicts = _admissions(request, arrivals, before, self.ttl_ms)
             moved = acks.rename(columns={"arrival_ms": "event_ms"})
             for verdict, kind in ((1, KIND_ACK), (0, KIND_DUPLICATE)):
-                for which, change in (((was == verdict) & (now != verdict), -1), ((was != verdict) & (now == verdict), 1)):
+                for which, change in (((was == verdict) & (verdicts != verdict), -1), ((was != verdict) & (verdicts == verdict), 1)):
                     if which.any():
                         events.append(_events(moved[which], kind, change))
             times = acks[["req_id", "arrival_ms"]].rename(columns={"arrival_ms": "admitted_ms"})
-            ended, begun = times[was == 1], times[now == 1]
+            ended, begun = times[was == 1], times[verdicts == 1]
             removed.append(_without(ended, begun))
             added.append(_without(begun, ended))
             latest = before.copy()
-            np.maximum.at(latest, request[now == 1], arrivals[now == 1])
+            np.maximum.at(latest, request[verdicts == 1], arrivals[verdicts == 1])
             standing.append(pd.Series(latest, ids))
-            decided = pd.concat([old[~concerned], acks.assign(admitted=now)], ignore_index=True)
-            at, rewritten = decided["arrival_ms"].to_numpy() // self.span_ms, np.unique(arrivals[was != now] // self.span_ms).tolist()
+            decided = pd.concat([old[~concerned], acks.assign(admitted=verdicts)], ignore_index=True)
+            at, rewritten = decided["arrival_ms"].to_numpy() // self.span_ms, np.unique(arrivals[was != verdicts] // self.span_ms).tolist()
             for span in rewritten:
                 self.spans.updateValue((span,), (pack(decided[at == span]),))
             stored.update(rewritten)
@@ -188,7 +196,7 @@ class AckDedupProcessor(StatefulProcessor):
             passed = times[times["admitted_ms"] + self.ttl_ms <= clock]
             events.append(self._expiries(passed, change))
         waiting = pd.concat([_without(waiting, removed), added[added["admitted_ms"] + self.ttl_ms > clock]], ignore_index=True)
-        yield from self._emit(events, waiting, max(clock, timerValues.getCurrentWatermarkInMs()), latest)
+        yield from self._emit(events, waiting, max(clock, now), latest)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         waiting, clock, latest = self._load_open()

@@ -8,7 +8,7 @@ final log is read by reducing them. A restart neither loses nor doubles an effec
 from __future__ import annotations
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ackrelay.functions.payload import OK
@@ -21,7 +21,6 @@ from ackrelay.operators.updates import (
     apply_log_changes,
     lock_writes,
 )
-from ackrelay.schemas import ACK_RECORD_SCHEMA
 from ackrelay.settings import AckSettings
 from ackrelay.sources.stream import read_ack_stream_files
 from ackrelay.streaming import dedup_state, live_dedup
@@ -33,8 +32,9 @@ from ackrelay.streaming.live_dedup import LiveAckDedupProcessor
 cloudpickle.register_pickle_by_value(dedup_state)
 cloudpickle.register_pickle_by_value(live_dedup)
 
-#: Topic and arrival (in the year 2200) of the record that ends a replay.
-CLOCK_TOPIC, FAR_FUTURE_MS = "__clock__", 7_258_118_400_000
+#: Where the clock stands after a replay: in the year 2200.
+FAR_FUTURE_MS = 7_258_118_400_000
+_NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 
 def configure_state_store(spark: SparkSession) -> None:
@@ -43,21 +43,26 @@ def configure_state_store(spark: SparkSession) -> None:
                    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
 
 
-def by_shard(acks: DataFrame) -> GroupedData:
-    """Acks grouped by the shard that holds their request's state."""
-    return acks.withColumn("shard", F.pmod(F.xxhash64("req_id"), F.lit(dedup_state.SHARDS))).groupBy("shard")
+def with_shard(acks: DataFrame) -> DataFrame:
+    """Acks with the shard that holds their request's state."""
+    return acks.withColumn("shard", F.pmod(F.xxhash64("req_id"), F.lit(dedup_state.SHARDS)))
 
 
-def dedup_events(records: DataFrame, settings: AckSettings) -> DataFrame:
+def dedup_events(records: DataFrame, settings: AckSettings, ticks: DataFrame | None = None) -> DataFrame:
     """Changes of the events of a record stream on the arrival clock (columns: dedup_state.EVENT_SCHEMA).
 
     The clock is the latest arrival so far. It fires the expiry timers, but never drops an
     ack: Spark drops rows whose event time lies behind the watermark, and the rows that reach
     the stateful step have none. Their event-time column is null and only named as such.
+    Each row of the stream ``ticks`` moves the clock to its ``arrival_ms`` at once, in all shards.
     """
     clocked = records.withColumn("arrival_ts", F.timestamp_millis(F.col("arrival_ms"))).withWatermark("arrival_ts", "0 seconds")
+    rows = with_shard(valid_acks(clocked))
+    if ticks is not None:
+        shard = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(dedup_state.SHARDS - 1).cast("long"))).alias("shard")
+        rows = rows.unionByName(ticks.select("arrival_ms", shard), allowMissingColumns=True)
     no_time = F.lit(None).cast("timestamp").alias("event_time", metadata={"spark.watermarkDelayMs": 0})
-    return by_shard(valid_acks(clocked).select("*", no_time)).transformWithStateInPandas(
+    return rows.select("*", no_time).groupBy("shard").transformWithStateInPandas(
         statefulProcessor=AckDedupProcessor(settings.ttl_ms, settings.repair_ms), outputStructType=EVENT_SCHEMA,
         outputMode="Append", timeMode="EventTime")
 
@@ -66,7 +71,7 @@ def live_dedup_events(records: DataFrame, settings: AckSettings) -> DataFrame:
     """Labelled dedup events on the wall clock: TTL and expiries in processing time."""
     valid = (decode_acks(records).where(F.col("status") == OK)
              .select("req_id", "partition", "offset", "arrival_ms"))
-    return by_shard(valid).transformWithStateInPandas(
+    return with_shard(valid).groupBy("shard").transformWithStateInPandas(
         statefulProcessor=LiveAckDedupProcessor(settings.ttl_ms), outputStructType=live_dedup.EVENT_SCHEMA,
         outputMode="Append", timeMode="ProcessingTime")
 
@@ -115,24 +120,32 @@ def replay_events(spark: SparkSession, records_path: str, work: str, settings: A
                   max_files_per_trigger: int | None = None, end: bool = True) -> None:
     """Give ``sink(events, batch_id)`` the event changes of all records that are new since the last run in ``work``.
 
-    With ``end``, the clock then passes every deadline: a clock record, which no job takes
-    for an ack, arrives in the far future. If the records are cut into micro-batches, it comes
-    after them, and the query goes on from its checkpoint. Else it comes along with them.
+    With ``end``, the clock then passes every deadline: it is moved to the far future. If the
+    records are cut into micro-batches, that comes after them, and the query goes on from its
+    checkpoint. Else it happens in the records' own micro-batch, and none is needed for timers.
     """
     configure_state_store(spark)
     clock = f"{work}/clock"
 
+    def tick(times: int) -> None:
+        spark.range(times).select(F.lit(FAR_FUTURE_MS).alias("arrival_ms")).coalesce(1).write.mode("append").parquet(clock)
+
     def run() -> None:
-        records = read_ack_stream_files(spark, records_path, max_files_per_trigger).unionByName(read_ack_stream_files(spark, clock))
-        run_available(dedup_events(records, settings).writeStream.foreachBatch(sink), f"{work}/checkpoint")
+        records = read_ack_stream_files(spark, records_path, max_files_per_trigger)
+        ticks = spark.readStream.schema("arrival_ms long").parquet(clock)
+        run_available(dedup_events(records, settings, ticks).writeStream.foreachBatch(sink), f"{work}/checkpoint")
 
-    spark.createDataFrame([], ACK_RECORD_SCHEMA).write.mode("append").parquet(clock)
+    tick(0)
     if max_files_per_trigger or not end:
         run()
     if end:
-        tick = [(None, None, CLOCK_TOPIC, 0, 0, None, 0, FAR_FUTURE_MS)]
-        spark.createDataFrame(tick, ACK_RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(clock)
-        run()
+        tick(1)
+        before = spark.conf.get(_NO_DATA_BATCHES)
+        spark.conf.set(_NO_DATA_BATCHES, "false")
+        try:
+            run()
+        finally:
+            spark.conf.set(_NO_DATA_BATCHES, before)
 
 
 def sync_batch_writer(spark: SparkSession, data_dir: str, out_dir: str, settings: AckSettings):

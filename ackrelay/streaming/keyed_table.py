@@ -98,17 +98,20 @@ class KeyedTable:
         """The buckets that rows with the columns of ``bucket`` fall into; at most as many as the table has."""
         return {row[0] for row in rows.select(self.bucket).distinct().collect()}
 
-    def update(self, version: int, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    def update(self, version: int, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame],
+               touched: set[str] | None = None) -> None:
         """Replace the touched buckets by ``merge(their rows, changes)``, unless ``version`` is committed already.
 
-        ``changes`` is read twice and must have the columns of ``bucket``.
+        ``changes`` must have the columns of ``bucket``. It is read twice, unless the table is
+        still empty or the caller knows the buckets that it touches.
         """
         if version in self.versions():
             return
-        touched = self.buckets_of(changes)
         places = self._places()
+        if touched is None:
+            touched = self.buckets_of(changes) if places else set()
         written = []
-        if touched:
+        if touched or not places:
             (merge(self.rows(touched), changes).select(*self.columns).withColumn(_BUCKET, self.bucket).repartition(_BUCKET)
              .write.mode("overwrite").partitionBy(_BUCKET).parquet(f"{self.folder.path}/data/{version}"))
             written = [name.split("=", 1)[1] for name in self.folder.names(f"data/{version}") if name.startswith(f"{_BUCKET}=")]

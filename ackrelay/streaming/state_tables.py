@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ackrelay.operators.lookup import chosen_log_rows, chosen_rows_for
-from ackrelay.operators.updates import KIND_ACK, KIND_EXPIRED, acknowledged_changes, apply_log_changes
+from ackrelay.operators.lookup import chosen_log_rows, with_durations
+from ackrelay.operators.updates import KIND_ACK, KIND_EXPIRED, apply_log_changes
 from ackrelay.schemas import MACHINES_SCHEMA, SYNC_LOG_SCHEMA
 from ackrelay.settings import AckSettings
 from ackrelay.streaming.keyed_table import KeyedTable, hash_bucket
@@ -33,11 +33,15 @@ def by_day(time_ms: str, *columns: str) -> Column:
     return F.concat_ws("-", F.floor(F.col(time_ms) / _DAY_MS), F.pmod(F.xxhash64(*columns), F.lit(DAY_BUCKETS)))
 
 
-def written(batch: DataFrame, folder: str, batch_id: int) -> DataFrame:
-    """Write a micro-batch down once, so that its stateful step never runs for each table, and read it back."""
+def written(batch: DataFrame, folder: str, batch_id: int, spark: SparkSession | None = None) -> DataFrame:
+    """Write a micro-batch down once, so that its stateful step never runs for each table, and read it back.
+
+    A streaming query runs in a session of its own without adaptive execution. What is read back
+    through ``spark``, the job's session, is planned with it.
+    """
     path = f"{folder}/{batch_id}"
     batch.write.mode("overwrite").parquet(path)
-    return batch.sparkSession.read.schema(batch.schema).parquet(path)
+    return (spark or batch.sparkSession).read.schema(batch.schema).parquet(path)
 
 
 def request_changes(events: DataFrame) -> DataFrame:
@@ -122,6 +126,9 @@ def machine_table(spark: SparkSession, path: str) -> KeyedTable:
 class SyncTables:
     """The stored sync log and machines, and per machine what each acknowledged request contributes.
 
+    The log gets no rows while the job runs, so each request's chosen row is found once, when
+    the log is taken over, and looked up from then on.
+
     A machine's row is made from its requests' contributions. A request whose last event
     changes replaces its own, so nothing is counted twice and a lock write that is taken
     back gives way to the one before it.
@@ -130,6 +137,8 @@ class SyncTables:
     def __init__(self, spark: SparkSession, path: str, settings: AckSettings):
         self.settings, self.path = settings, path
         self.log, self.machines = log_table(spark, f"{path}/sync_log"), machine_table(spark, f"{path}/machines")
+        self.lookup = KeyedTable(spark, f"{path}/lookup", "sync_id string, trigger_type int, trigger_ref int, machine_id long, "
+                                 "cdt timestamp, udt timestamp", hash_bucket(KEY_BUCKETS, "sync_id"))
         by_machine = hash_bucket(KEY_BUCKETS, "machine_id")
         self.fleet = KeyedTable(spark, f"{path}/fleet", "machine_id long, is_lock int, requests long, acknowledged long, last_ack_ms long",
                                 by_machine)
@@ -140,32 +149,38 @@ class SyncTables:
         """Take over the given tables as they are before the first micro-batch."""
         self.log.update(-1, sync_log, lambda old, new: new)
         self.machines.update(-1, machines, lambda old, new: new)
-        requests = (chosen_log_rows(sync_log).groupBy(F.coalesce("machine_id", F.lit(0).cast("long")).alias("machine_id"))
+        self.load_lookup(sync_log)
+        requests = (self.lookup.rows().groupBy(F.coalesce("machine_id", F.lit(0).cast("long")).alias("machine_id"))
                     .agg(F.count(F.lit(1)).alias("requests")))
         fleet = (machines.groupBy("machine_id").agg(F.min("is_lock").alias("is_lock")).join(requests, "machine_id", "left")
                  .select("machine_id", "is_lock", F.coalesce("requests", F.lit(0).cast("long")).alias("requests"),
                          F.lit(0).cast("long").alias("acknowledged"), F.lit(None).cast("long").alias("last_ack_ms")))
         self.fleet.update(-1, fleet, lambda old, new: new)
 
+    def load_lookup(self, sync_log: DataFrame) -> None:
+        self.lookup.update(-1, chosen_log_rows(sync_log), lambda old, new: new)
+
     def chosen(self, requests: DataFrame, batch_id: int) -> DataFrame:
-        """The chosen log rows of a micro-batch's requests, from the buckets of the log that hold them."""
+        """The chosen log rows of a micro-batch's requests, from the buckets that hold them."""
         ids = requests.select(F.col("req_id").alias("sync_id"))
-        return written(chosen_rows_for(self.log.rows(self.log.buckets_of(ids)), requests), f"{self.path}/chosen", batch_id)
+        return written(self.lookup.rows(self.lookup.buckets_of(ids)).join(ids, "sync_id", "left_semi"), f"{self.path}/chosen", batch_id)
 
     def apply(self, requests: DataFrame, chosen: DataFrame, batch_id: int) -> None:
         """Mark the requests acknowledged in the log, then set their machines' locks and totals."""
-        self.log.update(batch_id, acknowledged_changes(requests.select("req_id"), chosen), apply_log_changes)
+        timed = chosen.where("cdt is not null and udt is not null")
+        self.log.update(batch_id, with_durations(timed), apply_log_changes)
         expired = F.col("last_expired") & F.lit(self.settings.replay_expired)
         is_lock = F.when(F.coalesce("trigger_type", F.lit(0)) == self.settings.lock_type, F.coalesce("trigger_ref", F.lit(0)))
         changes = written(
-            requests.join(chosen.where("cdt is not null and udt is not null"), requests["req_id"] == chosen["sync_id"]).select(
+            requests.join(timed, requests["req_id"] == timed["sync_id"]).select(
                 F.coalesce("machine_id", F.lit(0).cast("long")).alias("machine_id"), "req_id", is_lock.alias("is_lock"),
                 (F.col("last_admitted_ms") + F.when(expired, self.settings.ttl_ms).otherwise(0)).alias("event_ms"),
                 F.when(expired, 0).otherwise(1).alias("rank"), F.col("last_arrival_ms").alias("last_ack_ms")),
             f"{self.path}/contributed", batch_id)
         self.contributions.update(batch_id, changes, _replace_contributions)
         touched = changes.select("machine_id").distinct()
-        states = _machine_states(self.contributions.rows(self.contributions.buckets_of(touched)).join(touched, "machine_id", "left_semi"))
+        contributions = self.contributions.rows(self.contributions.buckets_of(touched)).join(touched, "machine_id", "left_semi")
+        states = written(_machine_states(contributions), f"{self.path}/states", batch_id)
         self.machines.update(batch_id, states, _set_locks)
         self.fleet.update(batch_id, states, _set_fleet)
 

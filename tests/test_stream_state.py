@@ -124,3 +124,14 @@ def test_state_calls_do_not_grow_with_the_number_of_requests(processor):
         assert events["kind"].value_counts().to_dict() == {"ack": requests, "duplicate": requests}
         calls.append(state.calls)
     assert calls[0] == calls[1] < 20
+
+
+def test_a_tick_passes_the_deadlines_of_its_own_micro_batch():
+    state = State()
+    processor = started(AckDedupProcessor(TTL), state)
+    # Made-up acks of two requests, and a row without an id that only moves the clock.
+    rows = pd.DataFrame({"req_id": ["a", "b", None], "arrival_ms": [5, 7, 1000], "partition": [0, 0, None], "offset": [1, 2, None]})
+    events = pd.concat(processor.handleInputRows((0,), iter([rows]), state))
+    assert sorted(zip(events["req_id"], events["kind"], events["event_ms"])) == [
+        ("a", "ack", 5), ("a", "expired", 5 + TTL), ("b", "ack", 7), ("b", "expired", 7 + TTL)]
+    assert events["last_expired"].all() and not state.timers
