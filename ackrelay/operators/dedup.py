@@ -7,7 +7,13 @@ duplicates of the latest admission before them.
 
 The rule is a sequential recurrence per key, and one request id may carry a large
 share of all acks (a stuck device resending for days). Collecting a key's acks into
-one task would not scale, so the recurrence is solved with bounded groups only:
+one task would not scale, so the recurrence is solved with bounded groups only.
+
+Most acks need no recurrence. An ack at least ``ttl`` after the one before it starts a
+session and is always admitted, and what follows within ``ttl`` of the start is its
+duplicate. A window over each request's spans of ``SPAN_TTLS`` settles these. Only the
+later acks of long sessions, and those of sessions that reach over the end of a span, go
+through the steps below, together with the starts that they depend on:
 
 1. Acks collapse to distinct instants ``(req_id, arrival_ms)`` keeping the least
    ``(partition, offset)`` (a partial aggregate, combined map-side).
@@ -36,9 +42,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ackrelay.session import checkpoint_dir
+from ackrelay.session import checkpoint_dir, stored
 
 NO_ADMISSION = -1
+#: Length of the spans, in TTLs, within which sessions are found.
+SPAN_TTLS = 360
+# Topic partition of the session starts that go along with unsettled acks.
+_START = -2
 # Safety bound on doubling rounds: 2**62 buckets exceeds any representable span.
 _MAX_ROUNDS = 62
 
@@ -151,22 +161,55 @@ def label_instants(valid: DataFrame, ttl_ms: int) -> DataFrame:
                            admitted.alias("admitted"), admitted_ms.alias("admitted_ms"))
 
 
-def admitted_acks(valid: DataFrame, ttl_ms: int) -> DataFrame:
-    """Admitted acks: req_id, partition, offset, arrival_ms, deadline_ms."""
-    return (label_instants(valid, ttl_ms).where("admitted")
-            .select("req_id", "partition", "offset", "arrival_ms",
-                    (F.col("arrival_ms") + F.lit(ttl_ms)).alias("deadline_ms")))
-
+def _sessions(valid: DataFrame, ttl_ms: int) -> DataFrame:
+    """Every valid ack with ``start_ms``, the start of its session, and ``starts``, whether it is that start.
 
-def label_acks(valid: DataFrame, ttl_ms: int, instants: DataFrame | None = None) -> DataFrame:
-    """Every valid ack (repeats kept) with its verdict.
+    start_ms is null if the session began in an earlier span. ``reaches`` tells whether acks of the next
+    span can belong to the same session.
+    """
+    span_ms = ttl_ms * SPAN_TTLS
+    span = F.floor(F.col("arrival_ms") / F.lit(span_ms))
+    reaches = F.col("arrival_ms") + ttl_ms > (span + 1) * span_ms
+    # Acks near the end of a span are also seen, but not returned, in the next one.
+    seen = valid.select("req_id", "partition", "offset", "arrival_ms", reaches.alias("reaches"), span.alias("own"),
+                        F.explode(F.when(reaches, F.array(span, span + 1)).otherwise(F.array(span))).alias("span"))
+    order = Window.partitionBy("req_id", "span").orderBy("arrival_ms", "partition", "offset")
+    before = F.lag("arrival_ms").over(order)
+    starts = (F.col("own") == F.col("span")) & (before.isNull() | (F.col("arrival_ms") - before >= ttl_ms))
+    start_ms = F.max(F.when(F.col("starts"), F.col("arrival_ms"))).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (seen.withColumn("starts", starts).withColumn("start_ms", start_ms).where("own = span")
+            .select("req_id", "partition", "offset", "arrival_ms", "starts", "start_ms", "reaches"))
+
+
+def label_acks(valid: DataFrame, ttl_ms: int, only_admitted: bool = False) -> DataFrame:
+    """Every valid ack (repeats kept), or only the admitted ones, with its verdict.
 
     Output: req_id, partition, offset, arrival_ms, admitted (boolean), admitted_ms
     (the covering admission's arrival_ms; the ack's own when admitted). Of exact
     repeats of an admitted record only one is admitted.
     """
-    labels = instants if instants is not None else label_instants(valid, ttl_ms)
-    labels = labels.select("req_id", "arrival_ms", F.col("partition").alias("_p"),
+    settled = F.col("start_ms").isNotNull() & (F.col("arrival_ms") - F.col("start_ms") < ttl_ms)
+    acks = _sessions(valid, ttl_ms).withColumn("settled", settled)
+    acks = stored(acks.where("starts or reaches or not settled") if only_admitted else acks, "ack-sessions")
+    position = ["req_id", "partition", "offset", "arrival_ms"]
+    at_once = acks.where("settled").select(*position, F.col("starts").alias("admitted"), F.col("start_ms").alias("admitted_ms"))
+    starts = (acks.where("start_ms is not null and (reaches or not settled)").select("req_id", "start_ms").distinct()
+              .select("req_id", F.lit(_START).alias("partition"), F.lit(0).cast("long").alias("offset"), F.col("start_ms").alias("arrival_ms")))
+    chained = _label_chains(acks.where("not settled").select(position).unionByName(starts), ttl_ms).where(F.col("partition") != _START)
+    labelled = at_once.unionByName(chained)
+    return labelled.where("admitted") if only_admitted else labelled
+
+
+def admitted_acks(valid: DataFrame, ttl_ms: int) -> DataFrame:
+    """Admitted acks: req_id, partition, offset, arrival_ms, deadline_ms."""
+    return (label_acks(valid, ttl_ms, only_admitted=True)
+            .select("req_id", "partition", "offset", "arrival_ms",
+                    (F.col("arrival_ms") + F.lit(ttl_ms)).alias("deadline_ms")))
+
+
+def _label_chains(valid: DataFrame, ttl_ms: int) -> DataFrame:
+    """:func:`label_acks` by buckets alone, whatever the acks' sessions."""
+    labels = label_instants(valid, ttl_ms).select("req_id", "arrival_ms", F.col("partition").alias("_p"),
                            F.col("offset").alias("_o"), F.col("admitted").alias("_adm"),
                            F.col("admitted_ms").alias("_adm_ms"))
     at_instant = Window.partitionBy("req_id", "arrival_ms").orderBy("partition", "offset")

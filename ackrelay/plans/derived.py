@@ -2,10 +2,9 @@
 
 Decoding every record, labelling every ack by the deduplication rule and looking
 admitted events up in the sync log are shared by most outputs. ``AckTables``
-materializes each of them once per session and state of the data folder as a reliable
-checkpoint under the session's shared checkpoint folder, the way a team would
-write the verdict table once and point its reports at it. Later jobs read the
-checkpoint instead of recomputing the lineage.
+writes each of them down once per session and state of the data folder, as files under
+the session's shared checkpoint folder, the way a team would write the verdict table
+once and point its reports at it. Later jobs read the files instead of recomputing the lineage.
 """
 
 from __future__ import annotations
@@ -17,11 +16,11 @@ from pyspark.sql import functions as F
 
 from ackrelay.functions.payload import OK
 from ackrelay.operators.decode import decode_acks
-from ackrelay.operators.dedup import label_acks, label_instants
+from ackrelay.operators.dedup import label_acks
 from ackrelay.operators.lookup import chosen_log_rows, lookup_requests
 from ackrelay.operators.updates import KIND_ACK, KIND_DUPLICATE, KIND_EXPIRED
 from ackrelay.schemas import DECODED_ACK_COLUMNS
-from ackrelay.session import checkpoint_dir
+from ackrelay.session import checkpoint_dir, stored
 from ackrelay.settings import AckSettings
 from ackrelay.sources import read_ack_records, read_machines, read_sync_log
 from ackrelay.sources.tables import table_path
@@ -44,7 +43,7 @@ class AckTables:
     def _memo(self, name: str, build) -> DataFrame:
         with _LOCK:
             if name not in self._frames:
-                self._frames[name] = build().checkpoint(eager=True)
+                self._frames[name] = stored(build(), f"ack-{name}")
             return self._frames[name]
 
     # Sources -----------------------------------------------------------------
@@ -80,20 +79,15 @@ class AckTables:
         return (self.decoded.where(F.col("status") == OK)
                 .select("req_id", "partition", "offset", "arrival_ms"))
 
-    @property
-    def instants(self) -> DataFrame:
-        """Deduplication verdict per distinct (req_id, arrival_ms)."""
-        return self._memo("instants", lambda: label_instants(self.valid, self.settings.ttl_ms))
-
     @property
     def verdicts(self) -> DataFrame:
         """Every valid ack with admitted (boolean) and admitted_ms."""
-        return self._memo("verdicts", lambda: label_acks(self.valid, self.settings.ttl_ms, self.instants))
+        return self._memo("verdicts", lambda: label_acks(self.valid, self.settings.ttl_ms))
 
     @property
     def admitted(self) -> DataFrame:
         """Admitted acks: req_id, partition, offset, arrival_ms, deadline_ms."""
-        return (self.instants.where("admitted")
+        return (self.verdicts.where("admitted")
                 .select("req_id", "partition", "offset", "arrival_ms",
                         (F.col("arrival_ms") + F.lit(self.settings.ttl_ms)).alias("deadline_ms")))
 
@@ -131,8 +125,8 @@ class AckTables:
 
     @property
     def acked_ids(self) -> DataFrame:
-        """Distinct req_id of valid acks."""
-        return self.instants.select("req_id").distinct()
+        """Distinct req_id of valid acks; the first ack of each is admitted."""
+        return self.admitted.select("req_id").distinct()
 
 
 def _files_state(spark: SparkSession, data_dir: str) -> tuple:

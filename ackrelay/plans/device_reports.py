@@ -46,7 +46,7 @@ def machine_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     t = ack_tables(spark, data_dir)
     machine = F.coalesce("machine_id", F.lit(0).cast("long")).alias("machine_id")
     requests = t.chosen.select("sync_id", machine, epoch_ms(F.col("cdt")).alias("start_ms"))
-    acks = t.instants.join(requests, F.col("req_id") == F.col("sync_id")).select("machine_id", "arrival_ms")
+    acks = t.verdicts.select("req_id", "arrival_ms").distinct().join(requests, F.col("req_id") == F.col("sync_id")).select("machine_id", "arrival_ms")
     end = t.decoded.agg(F.max("arrival_ms")).first()[0]
     silences = next_acks(requests, acks).groupBy("machine_id", "next_ms").agg(
         F.min("start_ms").alias("silent_from_ms"), F.count(F.lit(1)).alias("requests"))

@@ -67,7 +67,7 @@ def inverted_request_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _first_ack_latency(t) -> DataFrame:
-    first = t.instants.groupBy(F.col("req_id").alias("sync_id")).agg(F.min("arrival_ms").alias("first_ack_ms"))
+    first = t.admitted.groupBy(F.col("req_id").alias("sync_id")).agg(F.min("arrival_ms").alias("first_ack_ms"))
     return (_acknowledged(t).join(first, "sync_id")
             .select("sync_id", "cdt", "first_ack_ms",
                     (F.col("first_ack_ms") - epoch_ms(F.col("cdt"))).alias("latency_ms"), "trigger_type"))

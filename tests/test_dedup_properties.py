@@ -11,7 +11,8 @@ import random
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from ackrelay.operators.dedup import label_acks
+from ackrelay.operators import dedup
+from ackrelay.operators.dedup import SPAN_TTLS, label_acks
 
 TTL = 120_000
 
@@ -71,3 +72,21 @@ def test_random_arrivals(spark, arrivals_by_key):
     admissions = sorted((k[0], k[3]) for k, (ok, _) in got.items() if ok)
     for (k1, t1), (k2, t2) in zip(admissions, admissions[1:]):
         assert k1 != k2 or t2 - t1 >= TTL
+
+
+def test_sessions_over_the_end_of_a_span(spark):
+    # Made-up arrivals around the end of a span: a start just before it, a chain over it, and acks on the border.
+    end = TTL * SPAN_TTLS
+    rows = _rows({"start": [end - 60_000, end + 10_000, end + 59_999, end + 60_000], "chain": [end - 250_000 + 70_000 * i for i in range(9)],
+                  "border": [end - TTL, end, end + TTL - 1], "apart": [end - TTL - 1, end, end], "other": [5, 5, 3 * end]})
+    assert spark_verdicts(spark, rows) == fold(rows)
+
+
+def test_acks_of_short_sessions_skip_the_chains(spark, monkeypatch):
+    # Made-up acks: only the last one lies a TTL or more behind the start of its session.
+    chained = []
+    label_chains = dedup._label_chains
+    monkeypatch.setattr(dedup, "_label_chains", lambda valid, ttl_ms: chained.extend(valid.collect()) or label_chains(valid, ttl_ms))
+    rows = _rows({**{f"r{i}": [i, i + 1000, i + 10 * TTL] for i in range(50)}, "long": [0, 100_000, 200_000]})
+    assert spark_verdicts(spark, rows) == fold(rows)
+    assert sorted((row.req_id, row.arrival_ms) for row in chained) == [("long", 0), ("long", 200_000)]
