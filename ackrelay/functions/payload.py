@@ -14,6 +14,10 @@ with one parse per record:
 
 Numbers with a fraction, an exponent or very many digits, and payloads with inner braces
 or text behind the object, are rare; only they are looked at a second time.
+
+Most payloads need none of this. :func:`common_fields` reads just the known members as text,
+which takes a fraction of the time, and tells when that answers the rules above. Only the
+other payloads take the full way (:func:`decode_common_first`).
 """
 
 from __future__ import annotations
@@ -38,6 +42,10 @@ JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
 # A number, behind other tokens and whole strings since the last one. Group 2 is its text.
 NUMBER_OUTSIDE_TEXT = r'''\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*)'''
 
+# An object of up to 64 members that are strings without escapes, whole numbers but zero, or booleans: parsed
+# as text, they stay as written.
+PLAIN_OBJECT = r'^\{(?:\s*+"[^"\\}]*+"\s*+:\s*+(?:"[^"\\}]*+"|-?+[1-9][0-9]*+|true|false)\s*+,?+){1,64}+\}\z'
+
 MALFORMED = "malformed"
 MISSING_ID = "missing_id"
 OK = "ok"
@@ -143,3 +151,22 @@ def decode_payload(value_text: Column) -> Column:
                         *[as_text(acc[name], value_text, names).alias(name) for name, names in fields.items()])
 
     return F.aggregate(F.coalesce(entries, unparsed), init, step, finish)
+
+
+def common_fields(payload: Column) -> Column:
+    """The known members of a payload as a struct of texts, one field for each spelling; the last of equal names counts."""
+    names = [name for names in _picked_fields().values() for name in names]
+    return F.from_json(payload, ", ".join(f"`{name}` string" for name in names), JSON_OPTIONS)
+
+
+def decode_common_first(payload: Column, found: Column) -> Column:
+    """:func:`decode_payload`, by way of ``found``, its :func:`common_fields`, wherever that gives the same.
+
+    It does for a plain object with a request id and no field in both spellings. ``found`` should be a
+    column of its own, for it is read many times.
+    """
+    common = payload.rlike(PLAIN_OBJECT) & (found["req_id"].isNotNull() | found["reqId"].isNotNull())
+    for one, other in DUAL_SPELLED_FIELDS.values():
+        common = common & (found[one].isNull() | found[other].isNull())
+    texts = [F.coalesce(*[found[spelling] for spelling in names], F.lit(None)).alias(name) for name, names in _picked_fields().items()]
+    return F.when(common, F.struct(F.lit(OK).alias("status"), *texts)).otherwise(decode_payload(payload))

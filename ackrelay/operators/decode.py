@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ackrelay.functions.payload import DUAL_SPELLED_FIELDS, OK, decode_payload
+from ackrelay.functions.payload import DUAL_SPELLED_FIELDS, OK, common_fields, decode_common_first
 
 
 def allow_repeated_names(spark: SparkSession) -> None:
@@ -14,9 +14,11 @@ def allow_repeated_names(spark: SparkSession) -> None:
 
 
 def _decoded(records: DataFrame, *keep: str) -> DataFrame:
-    """Parse each payload once into the struct column ``_d`` (see :func:`decode_payload`)."""
+    """Decode each payload into the struct column ``_d`` (see :func:`decode_payload`)."""
     allow_repeated_names(records.sparkSession)
-    return records.select(*keep, decode_payload(F.col("value").cast("string")).alias("_d"))
+    payload = F.col("value").cast("string")
+    found = records.select(*keep, payload.alias("_payload"), common_fields(payload).alias("_found"))
+    return found.select(*keep, decode_common_first(F.col("_payload"), F.col("_found")).alias("_d"))
 
 
 def _keep_where(decoded: DataFrame, condition, columns: list) -> DataFrame:
