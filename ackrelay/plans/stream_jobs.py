@@ -12,6 +12,8 @@ folder's ack table, ``max_files_per_trigger`` cuts it into micro-batches.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ackrelay.operators.decode import quarantine_records
 from ackrelay.plans import duckdb_ctes, traffic_reports
-from ackrelay.session import scratch_path
+from ackrelay.session import scratch_path, side_by_side
 from ackrelay.settings import AckSettings
 from ackrelay.sources import read_machines, read_sync_log, table_path
 from ackrelay.sources.stream import read_ack_stream_files
@@ -49,14 +51,22 @@ class Replay:
     max_files_per_trigger: int | None
     end: bool
 
-    def events(self, sink) -> None:
-        """Deduplicate all new records and give ``sink(events, batch_id)`` each micro-batch's changes, written down once."""
-        def write(batch: DataFrame, batch_id: int) -> None:
-            events = state_tables.written(batch, f"{self.work}/changes", batch_id, self.spark)
-            if not events.isEmpty():  # else only timers were looked through
-                sink(events, batch_id)
+    def events(self, sink, prepare: Callable[[], object] = lambda: None) -> None:
+        """Deduplicate all new records and give ``sink(events, batch_id)`` each micro-batch's changes, written down once.
 
-        replay_events(self.spark, self.records_path, self.work, self.settings, write, self.max_files_per_trigger, self.end)
+        ``prepare`` readies what the sink needs. It runs while the first records are deduplicated.
+        """
+        with ThreadPoolExecutor(1) as pool:
+            ready = pool.submit(prepare)
+
+            def write(batch: DataFrame, batch_id: int) -> None:
+                events = state_tables.written(batch, f"{self.work}/changes", batch_id, self.spark)
+                ready.result()
+                if not events.isEmpty():  # else only timers were looked through
+                    sink(events, batch_id)
+
+            replay_events(self.spark, self.records_path, self.work, self.settings, write, self.max_files_per_trigger, self.end)
+            ready.result()
 
     def quarantine(self, sink) -> None:
         """Give ``sink(records, batch_id)`` the new records that cannot be used; a query of its own."""
@@ -83,7 +93,6 @@ def run_ack_sync(run: Replay) -> dict[str, DataFrame]:
     """The whole continuous job. Returns its stored tables: sync_log, machines, fleet, ack_outcomes and ack_quarantine."""
     spark, settings = run.spark, run.settings
     tables = state_tables.SyncTables(spark, run.work, settings)
-    tables.load(read_sync_log(spark, run.data_dir), read_machines(spark, run.data_dir))
     outcomes = state_tables.outcome_table(spark, f"{run.work}/outcomes")
 
     def apply(events: DataFrame, batch_id: int) -> None:
@@ -92,8 +101,9 @@ def run_ack_sync(run: Replay) -> dict[str, DataFrame]:
         tables.apply(requests, chosen, batch_id)
         outcomes.update(batch_id, state_tables.outcome_changes(events, chosen, settings.lock_type, batch_id), state_tables.add_outcomes)
 
-    run.events(apply)
-    run.quarantine(lambda records, batch_id: write_batch(records, f"{run.work}/quarantine", batch_id))
+    side_by_side(
+        lambda: run.events(apply, lambda: tables.load(read_sync_log(spark, run.data_dir), read_machines(spark, run.data_dir))),
+        lambda: run.quarantine(lambda records, batch_id: write_batch(records, f"{run.work}/quarantine", batch_id)))
     quarantine = spark.read.schema("partition int, offset long, arrival_ms long, key binary, value binary, reason string").parquet(
         f"{run.work}/quarantine").drop("batch_id")
     position = ["partition", "offset", "arrival_ms"]
@@ -112,13 +122,12 @@ def machine_status_stream(spark: SparkSession, data_dir: str, **options) -> Data
     """The fleet as the ack job sees it: each machine's lock, acknowledged and open requests, and last ack."""
     run = replay(spark, data_dir, "machine-status-stream", **options)
     tables = state_tables.SyncTables(spark, run.work, run.settings)
-    tables.load(read_sync_log(spark, data_dir), read_machines(spark, data_dir))
 
     def apply(events: DataFrame, batch_id: int) -> None:
         requests = state_tables.written(state_tables.request_changes(events), f"{run.work}/requests", batch_id)
         tables.apply(requests, tables.chosen(requests, batch_id), batch_id)
 
-    run.events(apply)
+    run.events(apply, lambda: tables.load(read_sync_log(spark, data_dir), read_machines(spark, data_dir)))
     return tables.fleet.rows().select("machine_id", "is_lock", "acknowledged",
                                       (F.col("requests") - F.col("acknowledged")).alias("open"), "last_ack_ms")
 
@@ -147,7 +156,6 @@ def outcome_counts_stream(spark: SparkSession, data_dir: str, **options) -> Data
     """Running totals of record outcomes, kept in a table while the stream runs."""
     run = replay(spark, data_dir, "outcome-counts-stream", **options)
     tables = state_tables.SyncTables(spark, run.work, run.settings)
-    tables.load_lookup(read_sync_log(spark, data_dir))
     usable, unusable = (KeyedTable(spark, f"{run.work}/{name}", "outcome string, records long", F.lit("all"))
                         for name in ("usable-totals", "unusable-totals"))
 
@@ -159,9 +167,10 @@ def outcome_counts_stream(spark: SparkSession, data_dir: str, **options) -> Data
         changes = state_tables.outcome_changes(events, chosen, run.settings.lock_type, batch_id)
         usable.update(batch_id, changes.groupBy("outcome").agg(F.sum("copies").alias("records")), add)
 
-    run.events(count)
-    run.quarantine(lambda records, batch_id: unusable.update(
-        batch_id, records.groupBy(F.col("reason").alias("outcome")).agg(F.count(F.lit(1)).alias("records")), add))
+    side_by_side(
+        lambda: run.events(count, lambda: tables.load_lookup(read_sync_log(spark, data_dir))),
+        lambda: run.quarantine(lambda records, batch_id: unusable.update(
+            batch_id, records.groupBy(F.col("reason").alias("outcome")).agg(F.count(F.lit(1)).alias("records")), add)))
     return usable.rows().unionByName(unusable.rows())
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,6 +71,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def side_by_side(*jobs: Callable[[], object]) -> None:
+    """Run independent jobs at once, so that one uses the cores that another leaves idle; fails if one of them does."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        for job in [pool.submit(job) for job in jobs]:
+            job.result()
+
+
 def stored(rows: DataFrame, name: str) -> DataFrame:
     """Write rows down in a fresh folder under the shared checkpoint folder and read them back from there.
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ackrelay.operators.lookup import chosen_log_rows, with_durations
 from ackrelay.operators.updates import KIND_ACK, KIND_EXPIRED, apply_log_changes
 from ackrelay.schemas import MACHINES_SCHEMA, SYNC_LOG_SCHEMA
+from ackrelay.session import side_by_side
 from ackrelay.settings import AckSettings
 from ackrelay.streaming.keyed_table import KeyedTable, hash_bucket
 
@@ -135,7 +136,7 @@ class SyncTables:
     """
 
     def __init__(self, spark: SparkSession, path: str, settings: AckSettings):
-        self.settings, self.path = settings, path
+        self.spark, self.settings, self.path = spark, settings, path
         self.log, self.machines = log_table(spark, f"{path}/sync_log"), machine_table(spark, f"{path}/machines")
         self.lookup = KeyedTable(spark, f"{path}/lookup", "sync_id string, trigger_type int, trigger_ref int, machine_id long, "
                                  "cdt timestamp, udt timestamp", hash_bucket(KEY_BUCKETS, "sync_id"))
@@ -147,9 +148,9 @@ class SyncTables:
 
     def load(self, sync_log: DataFrame, machines: DataFrame) -> None:
         """Take over the given tables as they are before the first micro-batch."""
-        self.log.update(-1, sync_log, lambda old, new: new)
-        self.machines.update(-1, machines, lambda old, new: new)
-        self.load_lookup(sync_log)
+        side_by_side(lambda: self.log.update(-1, sync_log, lambda old, new: new),
+                     lambda: self.machines.update(-1, machines, lambda old, new: new),
+                     lambda: self.load_lookup(sync_log))
         requests = (self.lookup.rows().groupBy(F.coalesce("machine_id", F.lit(0).cast("long")).alias("machine_id"))
                     .agg(F.count(F.lit(1)).alias("requests")))
         fleet = (machines.groupBy("machine_id").agg(F.min("is_lock").alias("is_lock")).join(requests, "machine_id", "left")
@@ -168,21 +169,24 @@ class SyncTables:
     def apply(self, requests: DataFrame, chosen: DataFrame, batch_id: int) -> None:
         """Mark the requests acknowledged in the log, then set their machines' locks and totals."""
         timed = chosen.where("cdt is not null and udt is not null")
-        self.log.update(batch_id, with_durations(timed), apply_log_changes)
         expired = F.col("last_expired") & F.lit(self.settings.replay_expired)
         is_lock = F.when(F.coalesce("trigger_type", F.lit(0)) == self.settings.lock_type, F.coalesce("trigger_ref", F.lit(0)))
-        changes = written(
+        contributed = (
             requests.join(timed, requests["req_id"] == timed["sync_id"]).select(
                 F.coalesce("machine_id", F.lit(0).cast("long")).alias("machine_id"), "req_id", is_lock.alias("is_lock"),
                 (F.col("last_admitted_ms") + F.when(expired, self.settings.ttl_ms).otherwise(0)).alias("event_ms"),
-                F.when(expired, 0).otherwise(1).alias("rank"), F.col("last_arrival_ms").alias("last_ack_ms")),
-            f"{self.path}/contributed", batch_id)
-        self.contributions.update(batch_id, changes, _replace_contributions)
+                F.when(expired, 0).otherwise(1).alias("rank"), F.col("last_arrival_ms").alias("last_ack_ms")))
+        # The machines follow once the log is marked.
+        side_by_side(lambda: self.log.update(batch_id, with_durations(timed), apply_log_changes),
+                     lambda: self._contribute(contributed, batch_id))
+        changes = self.spark.read.schema(contributed.schema).parquet(f"{self.path}/contributed/{batch_id}")
         touched = changes.select("machine_id").distinct()
         contributions = self.contributions.rows(self.contributions.buckets_of(touched)).join(touched, "machine_id", "left_semi")
         states = written(_machine_states(contributions), f"{self.path}/states", batch_id)
-        self.machines.update(batch_id, states, _set_locks)
-        self.fleet.update(batch_id, states, _set_fleet)
+        side_by_side(lambda: self.machines.update(batch_id, states, _set_locks), lambda: self.fleet.update(batch_id, states, _set_fleet))
+
+    def _contribute(self, contributed: DataFrame, batch_id: int) -> None:
+        self.contributions.update(batch_id, written(contributed, f"{self.path}/contributed", batch_id), _replace_contributions)
 
 
 def _replace_contributions(old: DataFrame, new: DataFrame) -> DataFrame:
