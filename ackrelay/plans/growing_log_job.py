@@ -9,6 +9,7 @@ from ackrelay.operators.growing_log import log_spans, span_lock_writes, updated_
 from ackrelay.operators.updates import KIND_DUPLICATE
 from ackrelay.plans.stream_jobs import Replay, replay
 from ackrelay.schemas import SYNC_LOG_SCHEMA
+from ackrelay.session import side_by_side
 from ackrelay.sources import read_machines, table_path
 from ackrelay.sources.stream import read_ack_stream_files
 from ackrelay.streaming.jobs import run_available, write_batch
@@ -62,10 +63,12 @@ def run_growing_log(run: Replay, log_path: str) -> dict[str, DataFrame]:
     """Take in all new log rows and acks, then set the machines' locks. Returns sync_log, machines and ack_quarantine."""
     tables = GrowingLog(run)
     rows = read_ack_stream_files(run.spark, log_path, run.max_files_per_trigger, SYNC_LOG_SCHEMA)
-    run_available(rows.writeStream.foreachBatch(tables.add_rows), f"{run.work}/checkpoint-log")
-    run.events(tables.add_events)
-    tables.set_locks(read_machines(run.spark, run.data_dir))
-    run.quarantine(lambda records, batch_id: write_batch(records, f"{run.work}/quarantine", batch_id))
+
+    def take_in() -> None:
+        run.events(tables.add_events, lambda: run_available(rows.writeStream.foreachBatch(tables.add_rows), f"{run.work}/checkpoint-log"))
+        tables.set_locks(read_machines(run.spark, run.data_dir))
+
+    side_by_side(take_in, lambda: run.quarantine(lambda records, batch_id: write_batch(records, f"{run.work}/quarantine", batch_id)))
     quarantine = run.spark.read.schema("partition int, offset long, arrival_ms long, key binary, value binary, reason string").parquet(
         f"{run.work}/quarantine")
     return {"sync_log": tables.log.rows(), "machines": tables.machines.rows(), "ack_quarantine": quarantine}
