@@ -46,11 +46,12 @@ def chosen_rows_for(sync_log: DataFrame, ids: DataFrame) -> DataFrame:
 
     Up to ``SENT_IDS`` distinct ids, counted first, are sent to the tasks that scan the log.
     These drop all other rows at once, and only a micro-batch's own log rows are moved. More
-    ids meet the log in a shuffle.
+    ids meet the log in a shuffle, repeats and all: grouping them first would also move a log
+    that lies in buckets by sync_id.
     """
-    wanted = ids.select(F.col("req_id").alias("sync_id")).distinct()
-    if wanted.limit(SENT_IDS + 1).count() <= SENT_IDS:
-        wanted = F.broadcast(wanted)
+    wanted = ids.select(F.col("req_id").alias("sync_id"))
+    if wanted.distinct().limit(SENT_IDS + 1).count() <= SENT_IDS:
+        wanted = F.broadcast(wanted.distinct())
     return chosen_log_rows(sync_log.join(wanted, "sync_id", "left_semi"))
 
 

@@ -1,10 +1,10 @@
 """The ack job as one batch run per UTC day, each going on from what the day before left.
 
-A run reads only its day's records. Between the runs lie the sync log and the machines, both
-updated in place, and the open windows: the admissions whose TTL has not ended. An open
-window suppresses acks of the next day and is applied again there when it ends. A run's
-tables are numbered by its day, so running the latest day again changes nothing and gives
-the same report.
+A run reads only its day's records. Between the runs lie the sync log, which stays in its
+buckets while the day's changes are sent to it, the machines, and the open windows: the
+admissions whose TTL has not ended. An open window suppresses acks of the next day and is
+applied again there when it ends. A run's tables are numbered by its day, so running the
+latest day again changes nothing and gives the same report.
 """
 
 from __future__ import annotations
@@ -26,11 +26,13 @@ from ackrelay.operators.updates import (
     lock_writes,
 )
 from ackrelay.plans import duckdb_ctes
+from ackrelay.schemas import SYNC_LOG_SCHEMA
 from ackrelay.session import scratch_path
 from ackrelay.settings import AckSettings
 from ackrelay.sources import read_ack_records, read_machines, read_sync_log
+from ackrelay.streaming.clustered_table import ClusteredTable
 from ackrelay.streaming.keyed_table import SharedFolder
-from ackrelay.streaming.state_tables import log_table, machine_table, written
+from ackrelay.streaming.state_tables import ddl, machine_table, written
 
 DAY_MS = 86_400_000
 
@@ -45,9 +47,10 @@ class DailyJob:
     def __init__(self, spark: SparkSession, data_dir: str, work: str, settings: AckSettings | None = None):
         self.spark, self.data_dir, self.work = spark, data_dir, work
         self.settings = (settings or AckSettings()).validate()
-        self.log, self.machines = log_table(spark, f"{work}/sync_log"), machine_table(spark, f"{work}/machines")
+        self.log = ClusteredTable(spark, f"{work}/sync_log", ddl(SYNC_LOG_SCHEMA), "sync_id")
+        self.machines = machine_table(spark, f"{work}/machines")
         # The tables as they are before the first day; a job that goes on has them already.
-        self.log.update(-1, read_sync_log(spark, data_dir), lambda old, new: new)
+        self.log.replace(-1, read_sync_log(spark, data_dir))
         self.machines.update(-1, read_machines(spark, data_dir), lambda old, new: new)
 
     def open_windows(self, day: int) -> DataFrame:
@@ -71,15 +74,19 @@ class DailyJob:
         written(windows.where(ends >= end), f"{self.work}/open", day)
         expired = windows.where(ends < end).select("req_id", F.lit(KIND_EXPIRED).alias("kind"), ends.alias("event_ms"))
         acks = admitted.select("req_id", F.lit(KIND_ACK).alias("kind"), F.col("arrival_ms").alias("event_ms"))
-        events = written(acks.unionByName(expired) if self.settings.replay_expired else acks, f"{self.work}/events", day)
+        events = acks.unionByName(expired) if self.settings.replay_expired else acks
 
-        requests = events.select("req_id", F.col("req_id").alias("sync_id")).distinct()
-        log = self.log.rows(self.log.buckets_of(requests), before=day)
+        # Requests and changes are written down, so that they go to the buckets of the log and the log need not move.
+        requests = written(events.select("req_id").distinct(), f"{self.work}/requests", day)
+        log = self.log.rows(before=day)
         chosen = written(chosen_rows_for(log, requests), f"{self.work}/chosen", day)
-        changes = acknowledged_changes(requests.select("req_id"), chosen)
+        changes = written(acknowledged_changes(requests, chosen).select("sync_id", "duration"), f"{self.work}/changes", day)
         marked = log.join(changes.select("sync_id", F.col("duration").alias("new")), "sync_id")
         log_rows_changed = marked.where((F.col("status") != 1) | ~F.col("duration").eqNullSafe(F.col("new"))).count()
-        self.log.update(day, changes, apply_log_changes)
+        if log_rows_changed:
+            self.log.replace(day, apply_log_changes(log, changes))
+        else:
+            self.log.keep(day)
 
         locks = written(final_lock_writes(lock_writes(lookup_requests(events, chosen), self.settings.lock_type)), f"{self.work}/locks", day)
         before = self.machines.rows(self.machines.buckets_of(locks), before=day)
@@ -126,7 +133,11 @@ def run_days(job: DailyJob) -> DataFrame:
 
 def ack_sync_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """What did each day's run of the ack job read, admit and change?"""
-    return run_days(DailyJob(spark, data_dir, scratch_path(spark, "ack-sync-daily")))
+    job = DailyJob(spark, data_dir, scratch_path(spark, "ack-sync-daily"))
+    try:
+        return run_days(job)
+    finally:
+        job.log.close()
 
 
 # DuckDB restatement: a log row changes on the day of its request's first ack, a machine whenever a day leaves another lock.

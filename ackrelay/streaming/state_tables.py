@@ -26,7 +26,7 @@ OFFSETS = 1_000_000
 _DAY_MS = 86_400_000
 
 
-def _ddl(schema) -> str:
+def ddl(schema) -> str:
     return ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in schema)
 
 
@@ -41,7 +41,7 @@ def written(batch: DataFrame, folder: str, batch_id: int, spark: SparkSession |
     through ``spark``, the job's session, is planned with it.
     """
     path = f"{folder}/{batch_id}"
-    batch.write.mode("overwrite").parquet(path)
+    batch.write.mode("overwrite").option("compression", "zstd").parquet(path)
     return (spark or batch.sparkSession).read.schema(batch.schema).parquet(path)
 
 
@@ -117,11 +117,11 @@ def add_requests(old: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def log_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, _ddl(SYNC_LOG_SCHEMA), hash_bucket(KEY_BUCKETS, "sync_id"))
+    return KeyedTable(spark, path, ddl(SYNC_LOG_SCHEMA), hash_bucket(KEY_BUCKETS, "sync_id"))
 
 
 def machine_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, _ddl(MACHINES_SCHEMA), hash_bucket(KEY_BUCKETS, "machine_id"))
+    return KeyedTable(spark, path, ddl(MACHINES_SCHEMA), hash_bucket(KEY_BUCKETS, "machine_id"))
 
 
 class SyncTables:

@@ -6,6 +6,8 @@ import datetime as dt
 
 import pytest
 
+from ackrelay.operators import lookup
+from ackrelay.operators.updates import apply_log_changes
 from ackrelay.plans import sync_jobs
 from ackrelay.plans.daily_job import ACK_SYNC_DAILY_SQL, DAY_MS, DailyJob, run_days
 from ackrelay.schemas import ACK_RECORD_SCHEMA, MACHINES_SCHEMA, SYNC_LOG_SCHEMA
@@ -48,3 +50,21 @@ def test_windows_and_expiries_cross_midnight(spark, scratch_dir):
     again = DailyJob(spark, scratch_dir, f"{scratch_dir}/work")
     assert again.run(DAY + 2) == want[2][1:]
     assert (spark_rows(again.log.rows()), spark_rows(again.machines.rows())) == tables
+
+
+def test_a_day_moves_its_changes_and_not_the_log(spark, root, scratch_dir, monkeypatch):
+    data_dir = f"{root}/sf0.001"
+    job = DailyJob(spark, data_dir, f"{scratch_dir}/work")
+    job.run(DAY)
+    changes = spark.read.parquet(f"{scratch_dir}/work/changes/{DAY}")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # Neither side fits into a broadcast, as with a large log, and more requests than are sent to every task.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(lookup, "SENT_IDS", 0)
+    try:
+        for rows in (apply_log_changes(job.log.rows(), changes),
+                     lookup.chosen_rows_for(job.log.rows(), changes.withColumnRenamed("sync_id", "req_id"))):
+            plan = rows._jdf.queryExecution().executedPlan().toString()
+            assert plan.count("Exchange hashpartitioning") == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
